@@ -159,7 +159,7 @@ def complete_years(panel: DataFrame, how: str = "any", year: str = "water_year",
     """Years in which every value is present ('any'), or at least one is ('all')."""
     stats = panel.groupBy(year).agg(F.count("*").alias("__n"), F.count(value).alias("__v"))
     keep = stats.filter(F.col("__v") == F.col("__n")) if how == "any" else stats.filter(F.col("__v") > 0)
-    return panel.join(keep.select(year), year, "left_semi")
+    return panel.join(keep.select(year), year, "left_semi").select(*panel.columns)
 
 
 def period_mean_se(panel: DataFrame, periods=None, entity: str = "river", by: str = "parameter",
