@@ -124,10 +124,10 @@ def dedupe_observations(obs: DataFrame, key=DEDUPE_KEY, order_cols=None) -> Data
     """Keep the first observation per site, characteristic, fraction, day and media.
 
     First means smallest by source rank, export time, activity id, time, unit,
-    value text and limit.  Time and unit are not in the key.
+    value text, limit and result (NULLs last).  Time and unit are not in the key.
     """
     order_cols = order_cols or ("source_rank", "retrieved_at", "activity_id", "sample_time", "unit",
-                                "value_text", "detection_limit")
+                                "value_text", "detection_limit", "result")
     order_cols = [c for c in order_cols if c in obs.columns]
     return first_by(obs, key, order_cols)
 
@@ -135,10 +135,12 @@ def dedupe_observations(obs: DataFrame, key=DEDUPE_KEY, order_cols=None) -> Data
 PAIR_KEY = ("site_id", "sample_date", "media", "unit")
 
 
-def _pair(left: DataFrame, right: DataFrame, key=PAIR_KEY) -> DataFrame:
+def _pair(left: DataFrame, right: DataFrame, key=PAIR_KEY, null_safe=("media",)) -> DataFrame:
+    """Inner self-join on the pairing key; only the ``null_safe`` columns match NULL to NULL."""
     cond = None
     for k in key:
-        c = F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}"))
+        lc, rc = F.col(f"l.{k}"), F.col(f"r.{k}")
+        c = lc.eqNullSafe(rc) if k in null_safe else lc == rc
         cond = c if cond is None else cond & c
     return left.alias("l").join(right.alias("r"), cond, "inner")
 
