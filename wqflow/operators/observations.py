@@ -116,7 +116,9 @@ def first_by(df: DataFrame, key, order_cols, payload=None) -> DataFrame:
     """
     key = list(key)
     payload = [c for c in (payload or df.columns) if c not in key]
-    picked = F.min_by(F.struct(*payload), nulls_last(*order_cols)).alias("__first")
+    # The remaining payload columns break full ties, so the pick never depends on row order.
+    order = list(order_cols) + [c for c in payload if c not in order_cols]
+    picked = F.min_by(F.struct(*payload), nulls_last(*order)).alias("__first")
     return df.groupBy(*key).agg(picked).select(*key, "__first.*")
 
 
