@@ -51,32 +51,47 @@ def _pairs(monthly: DataFrame, keys) -> DataFrame:
                     sign_int(F.col("x2") - F.col("x1")).alias("sgn")))
 
 
+def seasonal_statistics(monthly: DataFrame, keys) -> DataFrame:
+    """Sen slope, Kendall S, variance, z and p per series, from one pair join.
+
+    The within-month pairs are joined once and give the slope median, the pair
+    count and S together.  The tie-corrected variance needs each month's values
+    only: they are collected per (series, month) -- at most one per year -- and
+    the tie groups are counted with array functions, so no further shuffles.
+    """
+    keys = list(keys)
+    pair_stats = _pairs(monthly, keys).groupBy(*keys).agg(
+        F.percentile("slope", 0.5).alias("sen_slope"), F.count("*").alias("n_pairs"),
+        F.sum("sgn").cast("long").alias("mk_s"))
+    per_month = monthly.groupBy(*keys, "month").agg(F.collect_list("value").alias("vals"))
+    n = F.size("vals").cast("double")
+
+    def tie_term(acc, v):
+        t = F.size(F.filter("vals", lambda x: x == v)).cast("double")
+        return acc + t * (t - 1) * (t * 2 + 5)
+
+    ties = F.aggregate(F.array_distinct("vals"), F.lit(0.0), tie_term)
+    variance = (per_month.select(*keys, ((n * (n - 1) * (n * 2 + 5) - ties) / 18.0).alias("v"),
+                                 F.size("vals").alias("m"),
+                                 F.array_max(F.transform("vals", lambda x: F.abs(x))).alias("a"))
+                .groupBy(*keys).agg(F.sum("v").alias("mk_var"), F.sum("m").cast("long").alias("n_months"),
+                                    F.max("a").alias("max_abs_value")))
+    out = (variance.join(pair_stats, keys, "left")
+           .withColumns({"mk_s": F.coalesce("mk_s", F.lit(0)).cast("long"),
+                         "n_pairs": F.coalesce("n_pairs", F.lit(0)).cast("long")}))
+    z = F.when(F.col("mk_var") > 0, (F.col("mk_s") - F.signum("mk_s")) / F.sqrt("mk_var"))
+    out = out.withColumn("mk_z", z)
+    return out.withColumn("mk_p", F.when(F.col("mk_z").isNotNull(), erfc(F.abs("mk_z") / math.sqrt(2.0))))
+
+
 def seasonal_sen_slope(monthly: DataFrame, keys) -> DataFrame:
     """Median within-month slope per series (exact; mean of the two middle slopes for even counts)."""
-    keys = list(keys)
-    stats = _pairs(monthly, keys).groupBy(*keys).agg(
-        F.percentile("slope", 0.5).alias("sen_slope"), F.count("*").alias("n_pairs"))
-    series = monthly.select(*keys).distinct()
-    return (series.join(stats, keys, "left")
-            .withColumn("n_pairs", F.coalesce("n_pairs", F.lit(0)).cast("long")))
+    return seasonal_statistics(monthly, keys).select(*keys, "sen_slope", "n_pairs")
 
 
 def seasonal_mann_kendall(monthly: DataFrame, keys) -> DataFrame:
     """Seasonal Kendall S, its tie-corrected variance, z with continuity correction, two-sided p."""
-    keys = list(keys)
-    s = _pairs(monthly, keys).groupBy(*keys).agg(F.sum("sgn").cast("long").alias("mk_s"))
-    ties = monthly.groupBy(*keys, "month", "value").agg(F.count("*").alias("t"))
-    t = F.col("t").cast("double")
-    per_month = ties.groupBy(*keys, "month").agg(
-        F.sum("t").cast("double").alias("n"), F.sum(t * (t - 1) * (t * 2 + 5)).alias("tie"))
-    n = F.col("n")
-    var = per_month.groupBy(*keys).agg(
-        (F.sum(n * (n - 1) * (n * 2 + 5) - F.col("tie")) / 18.0).alias("mk_var"))
-    out = var.join(s, keys, "left").withColumn("mk_s", F.coalesce("mk_s", F.lit(0)).cast("long"))
-    z = F.when(F.col("mk_var") > 0,
-               (F.col("mk_s") - F.signum("mk_s")) / F.sqrt("mk_var"))
-    out = out.withColumn("mk_z", z)
-    return out.withColumn("mk_p", F.when(F.col("mk_z").isNotNull(), erfc(F.abs("mk_z") / math.sqrt(2.0))))
+    return seasonal_statistics(monthly, keys).select(*keys, "mk_s", "mk_var", "mk_z", "mk_p")
 
 
 def period_monthly(values: DataFrame, periods=DEFAULT_PERIODS, series=SERIES) -> DataFrame:
@@ -90,13 +105,8 @@ def trend_analysis(values: DataFrame, periods=DEFAULT_PERIODS, series=SERIES) ->
     A series whose monthly values are all zero keeps its count but gets NULL statistics.
     """
     keys = list(series) + list(PERIOD)
-    monthly = period_monthly(values, periods, series)
-    counts = monthly.groupBy(*keys).agg(F.count("*").alias("n_months"),
-                                        F.max(F.abs("value")).alias("__maxabs"))
-    sen = seasonal_sen_slope(monthly, keys).drop("n_pairs")
-    mk = seasonal_mann_kendall(monthly, keys).drop("mk_var")
-    out = counts.join(sen, keys, "left").join(mk, keys, "left")
-    zero = F.col("__maxabs") == 0
+    out = seasonal_statistics(period_monthly(values, periods, series), keys)
+    zero = F.col("max_abs_value") == 0
     stats = {c: F.when(~zero, F.col(c)) for c in ("sen_slope", "mk_s", "mk_z", "mk_p")}
     return (out.withColumns(stats)
             .select(F.col(series[0]).alias("site"), F.col(series[1]).alias("parameter"), "start_yr", "end_yr",
