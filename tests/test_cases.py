@@ -260,3 +260,29 @@ def test_sequence_within_a_hot_key(spark):
     for k, a, b in sorted(data, key=lambda r: (r[0], r[1], r[2])):
         expected[(k, a, b)] = len([1 for key in expected if key[0] == k]) + 1
     assert {(r["k"], r["a"], r["b"]): r["seq"] for r in got.collect()} == expected
+
+
+LAYOUT2 = ("station_code string, monitoring_program string, fraction string, analyte string, reporting_limit double, "
+           "censored_result double, result_value double, startdate date, starttime string, units string, "
+           "medium string, remark string")
+
+
+def test_legacy_layout_two_mappings(spark):
+    # Made-up rows in the alternate legacy layout.
+    df = spark.createDataFrame([("AA-01", "P", "Total", "Phosphorus", 0.05, 0.05, None, D, "09:00:00", "mg/l as P",
+                                 "Water", "<"),
+                                ("AA-01", "P", None, "Unknown", None, 2.0, 2.0, D, "00:05", "mg/l", None, None)],
+                               LAYOUT2)
+    xw = B.crosswalk(spark, (665, "Phosphorus", "Total", "mg/l as P"))
+    got = rows(ob.legacy2_to_legacy(df, xw), "param", "start_time", "result_value", "remark")
+    assert got == sorted([(665, "900", "0.05", "<"), (None, "5", "2.0", None)], key=repr)
+    obs = rows(ob.legacy2_to_observations(df), "site_id", "characteristic", "result", "detection_limit", "media")
+    assert obs == sorted([("AA-01", "Phosphorus", None, 0.05, "Water"), ("AA-01", "Unknown", 2.0, None, None)], key=repr)
+
+
+def test_complete_years_any_and_all(spark):
+    panel = spark.createDataFrame([("R1", 2000, "tp", 1.0), ("R2", 2000, "tp", 2.0), ("R1", 2001, "tp", None),
+                                   ("R2", 2001, "tp", 3.0), ("R1", 2002, "tp", None), ("R2", 2002, "tp", None)],
+                                  "river string, water_year int, parameter string, load_kg double")
+    assert {r[0] for r in ld.complete_years(panel).select("water_year").collect()} == {2000}
+    assert {r[0] for r in ld.complete_years(panel, "all").select("water_year").collect()} == {2000, 2001}

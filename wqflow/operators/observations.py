@@ -230,3 +230,42 @@ def sequence_within(df: DataFrame, key: str, order_cols, seq: str = "seq",
     return (numbered.join(runs.select(key, "__pid", "__start", "__offset"), [key, "__pid"], "inner")
             .withColumn(seq, F.col("__mid") - F.col("__start") + F.col("__offset") + 1)
             .drop("__pid", "__mid", "__start", "__offset"))
+
+
+def compact_clock(text) -> "F.Column":
+    """'HH:mm[:ss]' as the legacy HMM text: hour times 100 plus minute ('09:00:00' -> '900', '00:05' -> '5')."""
+    t = F.trim(F.col(text) if isinstance(text, str) else text)
+    hour = F.regexp_extract(t, r"^([0-9]{1,2}):([0-9]{1,2})(:[0-9]{1,2})?$", 1).try_cast("int")
+    minute = F.regexp_extract(t, r"^([0-9]{1,2}):([0-9]{1,2})(:[0-9]{1,2})?$", 2).try_cast("int")
+    valid = t.rlike(r"^[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$") & (hour <= 23) & (minute <= 59)
+    return F.when(valid, (hour * 100 + minute).cast("string"))
+
+
+def legacy2_to_legacy(df: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Legacy layout 2 (analyte triple, censored value, reporting limit) in the legacy archive layout.
+
+    The value is the censored result, the code comes from the (analyte, fraction,
+    units) triple, and the clock time is compacted to HMM.  The programme is not
+    carried over as the agency.
+    """
+    xw = F.broadcast(normalised_crosswalk(crosswalk).select("xw_characteristic", "xw_fraction", "xw_unit",
+                                                            F.col("parm_cd").alias("param")))
+    cond = ((F.col("analyte") == F.col("xw_characteristic"))
+            & (F.coalesce(F.col("fraction"), F.lit("")) == F.col("xw_fraction"))
+            & (F.col("units") == F.col("xw_unit")))
+    return df.join(xw, cond, "left").select(
+        F.col("station_code").alias("station"), F.col("startdate").alias("start_date"),
+        compact_clock("starttime").alias("start_time"), "param",
+        F.col("censored_result").cast("string").alias("result_value"), "remark")
+
+
+def legacy2_to_observations(df: DataFrame) -> DataFrame:
+    """Legacy layout 2 mapped directly into the observation layout (value and reporting limit kept apart)."""
+    return df.select(
+        F.col("station_code").alias("site_id"), F.col("monitoring_program").alias("org"),
+        F.col("startdate").alias("sample_date"), F.col("starttime").alias("sample_time"),
+        F.lit(None).cast("string").alias("tz"), F.col("medium").alias("media"),
+        F.col("analyte").alias("characteristic"), F.col("fraction"), F.col("units").alias("unit"),
+        F.col("result_value").alias("result"), F.col("reporting_limit").alias("detection_limit"),
+        F.lit(LEGACY).alias("source_rank"), F.lit(None).cast("timestamp").alias("retrieved_at"),
+        F.lit(None).cast("string").alias("activity_id"), F.lit(None).cast("string").alias("value_text"))

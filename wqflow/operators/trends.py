@@ -3,7 +3,8 @@
 A series is one site and analysis.  Daily values are thinned to the first value
 of each calendar month, so a series over Y years has at most 12*Y monthly values
 and at most 6*Y*(Y-1) within-month pairs: the pair join's size is bounded by the
-period length, not by the data volume, and work is linear in the number of series.
+period length, not by the data volume, and work is linear in the number of series.  Pairs are formed inside each
+(series, month) with array functions rather than by a self-join.
 The seasonal Kendall test and Sen slope follow Hirsch, Slack and Smith (1982) and
 Sen (1968).
 """
@@ -43,42 +44,47 @@ def monthly_first(values: DataFrame, series=SERIES, extra_keys=(), date: str = "
     return monthly.withColumn("n_months", F.count("*").over(Window.partitionBy(*keys)))
 
 
-def _pairs(monthly: DataFrame, keys) -> DataFrame:
-    a = monthly.select(*keys, "month", F.col("year").alias("y1"), F.col("value").alias("x1"))
-    b = monthly.select(*keys, "month", F.col("year").alias("y2"), F.col("value").alias("x2"))
-    return (a.join(b, list(keys) + ["month"], "inner").filter(F.col("y1") < F.col("y2"))
-            .select(*keys, ((F.col("x2") - F.col("x1")) / (F.col("y2") - F.col("y1"))).alias("slope"),
-                    sign_int(F.col("x2") - F.col("x1")).alias("sgn")))
-
-
 def seasonal_statistics(monthly: DataFrame, keys) -> DataFrame:
-    """Sen slope, Kendall S, variance, z and p per series, from one pair join.
+    """Sen slope, Kendall S, variance, z, p and month count per series, in two aggregations.
 
-    The within-month pairs are joined once and give the slope median, the pair
-    count and S together.  The tie-corrected variance needs each month's values
-    only: they are collected per (series, month) -- at most one per year -- and
-    the tie groups are counted with array functions, so no further shuffles.
+    Each (series, calendar month) has at most one value per year, so its values
+    are collected (at most Y of them) and the within-month pairs, their slopes and
+    signs, and the tie groups are formed with array functions -- no self-join.
+    The series' slopes (at most 12 * Y * (Y - 1) / 2, bounded by the period length)
+    are then sorted once for the exact median.  The monthly series is read once.
     """
     keys = list(keys)
-    pair_stats = _pairs(monthly, keys).groupBy(*keys).agg(
-        F.percentile("slope", 0.5).alias("sen_slope"), F.count("*").alias("n_pairs"),
-        F.sum("sgn").cast("long").alias("mk_s"))
-    per_month = monthly.groupBy(*keys, "month").agg(F.collect_list("value").alias("vals"))
-    n = F.size("vals").cast("double")
+    per_month = monthly.groupBy(*keys, "month").agg(
+        F.array_sort(F.collect_list(F.struct("year", "value"))).alias("pts"))
+
+    def later_slopes(p):
+        return F.transform(F.filter("pts", lambda q: q["year"] > p["year"]),
+                           lambda q: (q["value"] - p["value"]) / (q["year"] - p["year"]))
+
+    slopes = F.flatten(F.transform("pts", later_slopes))
+    vals = F.transform("pts", lambda p: p["value"])
+    n = F.size("pts").cast("double")
 
     def tie_term(acc, v):
-        t = F.size(F.filter("vals", lambda x: x == v)).cast("double")
+        t = F.size(F.filter(vals, lambda x: x == v)).cast("double")
         return acc + t * (t - 1) * (t * 2 + 5)
 
-    ties = F.aggregate(F.array_distinct("vals"), F.lit(0.0), tie_term)
-    variance = (per_month.select(*keys, ((n * (n - 1) * (n * 2 + 5) - ties) / 18.0).alias("v"),
-                                 F.size("vals").alias("m"),
-                                 F.array_max(F.transform("vals", lambda x: F.abs(x))).alias("a"))
-                .groupBy(*keys).agg(F.sum("v").alias("mk_var"), F.sum("m").cast("long").alias("n_months"),
-                                    F.max("a").alias("max_abs_value")))
-    out = (variance.join(pair_stats, keys, "left")
-           .withColumns({"mk_s": F.coalesce("mk_s", F.lit(0)).cast("long"),
-                         "n_pairs": F.coalesce("n_pairs", F.lit(0)).cast("long")}))
+    ties = F.aggregate(F.array_distinct(vals), F.lit(0.0), tie_term)
+    month_rows = per_month.select(
+        *keys, slopes.alias("slopes"), F.size("pts").alias("m"),
+        ((n * (n - 1) * (n * 2 + 5) - ties) / 18.0).alias("v"),
+        F.array_max(F.transform(vals, lambda x: F.abs(x))).alias("a"))
+    month_rows = month_rows.withColumn(
+        "s", F.aggregate("slopes", F.lit(0).cast("long"), lambda acc, x: acc + F.signum(x).cast("long")))
+    series = month_rows.groupBy(*keys).agg(
+        F.array_sort(F.flatten(F.collect_list("slopes"))).alias("__sl"), F.sum("s").cast("long").alias("mk_s"),
+        F.sum("v").alias("mk_var"), F.sum("m").cast("long").alias("n_months"), F.max("a").alias("max_abs_value"))
+    k = F.size("__sl")
+    lo = F.element_at("__sl", ((k + 1) / 2).cast("int"))
+    hi = F.element_at("__sl", (k / 2 + 1).cast("int"))
+    median = F.when(k == 0, F.lit(None).cast("double")).when(k % 2 == 1, lo).otherwise(lo * 0.5 + hi * 0.5)
+    out = series.select(*keys, median.alias("sen_slope"), k.cast("long").alias("n_pairs"), "mk_s", "mk_var",
+                        "n_months", "max_abs_value")
     z = F.when(F.col("mk_var") > 0, (F.col("mk_s") - F.signum("mk_s")) / F.sqrt("mk_var"))
     out = out.withColumn("mk_z", z)
     return out.withColumn("mk_p", F.when(F.col("mk_z").isNotNull(), erfc(F.abs("mk_z") / math.sqrt(2.0))))

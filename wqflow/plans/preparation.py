@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wqflow.functions.names import analysis_name, column_name, report_label
@@ -315,19 +315,26 @@ def harmonise_frame(spark: SparkSession, data_dir: str, deduped: DataFrame | Non
     return ob.prune_observations(allrows, _t(spark, data_dir, "crosswalk"), normalise_fraction=True)
 
 
+def _rank_counts():
+    names = {ob.PORTAL: "portal", ob.USGS: "usgs", ob.LEGACY: "legacy", ob.DERIVED: "derived"}
+    return [F.count(F.when(F.col("source_rank") == r, 1)).alias(n) for r, n in names.items()]
+
+
 def harmonise_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all sources into one cleaned, deduplicated observation table with derived nutrients; store it.
 
     The deduplicated rows are written once and read back, so the two pairing
     self-joins and the final union start from stored files rather than from the
-    raw sources.  Rerunning replaces the table and never doubles derived rows.
+    raw sources.  Row counts per source are observed while the tables are
+    written, without extra passes.  Each run writes a fresh table from the raw
+    sources, so derived rows are never doubled.
     """
     src = harmonised_sources(spark, data_dir)
-    union = ob.union_sources(src["portal"], src["usgs"], src["legacy"])
+    mapped, stored = Observation("mapped"), Observation("stored")
+    union = ob.union_sources(src["portal"], src["usgs"], src["legacy"]).observe(mapped, *_rank_counts())
     deduped = store(spark, ob.dedupe_observations(union), "observations_deduped")
-    out = store(spark, harmonise_frame(spark, data_dir, deduped).select(*HARMONISED_COLUMNS), "observations")
-    stages = (union.groupBy("source_rank").agg(F.count("*").alias("n")).withColumn("stage", F.lit("mapped"))
-              .unionByName(deduped.groupBy("source_rank").agg(F.count("*").alias("n")).withColumn("stage", F.lit("deduped")))
-              .unionByName(out.groupBy("source_rank").agg(F.count("*").alias("n")).withColumn("stage", F.lit("stored"))))
-    report("harmonise_observations", {f"{r['stage']}[{r['source_rank']}]": r["n"] for r in stages.collect()})
+    out = store(spark, harmonise_frame(spark, data_dir, deduped).select(*HARMONISED_COLUMNS).observe(
+        stored, *_rank_counts()), "observations")
+    report("harmonise_observations", {**{f"mapped_{k}": v for k, v in mapped.get.items()},
+                                      **{f"stored_{k}": v for k, v in stored.get.items()}})
     return out

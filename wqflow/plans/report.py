@@ -74,8 +74,9 @@ def period_mean_se(spark: SparkSession, data_dir: str, baseline=ld.BASELINE, stu
     return ld.period_mean_se(densify_panel(spark, data_dir), {"baseline": baseline, "study": study})
 
 
-def _mode_panel(spark, data_dir, mode):
-    totals = ld.statewide_totals(network_loads(spark, data_dir), _areas(spark, data_dir), mode)
+def _mode_panel(spark, data_dir, mode, river_loads=None):
+    river_loads = network_loads(spark, data_dir) if river_loads is None else river_loads
+    totals = ld.statewide_totals(river_loads, _areas(spark, data_dir), mode)
     return ld.densify_panel(totals, value="value")
 
 
@@ -97,10 +98,14 @@ def percent_above_baseline(spark: SparkSession, data_dir: str, baseline=ld.BASEL
 
 
 def report_frame(spark: SparkSession, data_dir: str, baseline=ld.BASELINE, study=ld.STUDY) -> DataFrame:
-    """The load report rows for the three modes, in report units (lb, lb/acre, cfs)."""
+    """The load report rows for the three modes, in report units (lb, lb/acre, cfs).
+
+    River loads feed two modes, so they are stored once and read by both.
+    """
     parts = []
+    river_loads = store(spark, network_loads(spark, data_dir), "river_loads")
     for mode, factor in (("load", 1.0 / KG_PER_LB), ("yield", 1.0 / KG_PER_LB)):
-        c = ld.change_by_basin(_mode_panel(spark, data_dir, mode), baseline, study)
+        c = ld.change_by_basin(_mode_panel(spark, data_dir, mode, river_loads), baseline, study)
         pct = F.when(F.col("study_mean").isNotNull() & (F.col("baseline_mean") != 0),
                      (F.col("study_mean") - F.col("baseline_mean")) / F.col("baseline_mean") * 100.0)
         parts.append(c.select("river", "parameter", F.lit(mode).alias("mode"),

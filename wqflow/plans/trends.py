@@ -75,5 +75,5 @@ def select_trend_results(spark: SparkSession, data_dir: str, start: int = 2008,
 
 def concentration_change(spark: SparkSession, data_dir: str, alpha: float | None = None) -> DataFrame:
     """Seasonal slope as the total change between the first and last sampled day of each period."""
-    values = daily_values(spark, data_dir)
+    values = store(spark, daily_values(spark, data_dir), "daily_values")
     return tr.concentration_change(tr.trend_analysis(values), values, alpha=alpha)
