@@ -3,12 +3,13 @@
 import datetime as dt
 import tempfile
 
-from wqflow.streaming.upsert import read_current, run_upsert
+from wqflow.streaming.upsert import compact, read_current, run_upsert
 
 import builders as B
 
 
 def _exports(spark, folder):
+    """Made-up export files: four batches with repeats, corrections, ties and a late row."""
     t0 = dt.datetime(2001, 1, 1)
     batches = [
         [{"activity_identifier": "A", "result_measure_value": "1", "retrieved_at": t0},
@@ -41,3 +42,13 @@ def test_upsert_survives_a_restart(spark):
            for r in read_current(spark, f"{base}/store").collect()}
     assert got == {("A", "Total"): "2", ("B", "Total"): "7", ("C", "Total"): "3", ("D", None): "6"}
     assert read_current(spark, f"{base}/store").count() == 4
+
+
+def test_compaction_keeps_the_current_table(spark):
+    base = tempfile.mkdtemp(prefix="wqflow-compact-")
+    schema = _exports(spark, f"{base}/exports")
+    run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema)
+    snapshot, through = compact(spark, f"{base}/store", f"{base}/base")
+    assert through == 3
+    after = read_current(spark, f"{base}/store", f"{base}/base", through)
+    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, read_current(spark, f"{base}/store").collect()))

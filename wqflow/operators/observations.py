@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wqflow.functions.times import clock_from_hhmm
+from wqflow.session import storage_root
 from wqflow.functions.values import nulls_last, parse_number
 from wqflow.operators.censoring import split_censored
 from wqflow.operators.lookup import code_to_analyte
@@ -223,6 +224,7 @@ def sequence_within(df: DataFrame, key: str, order_cols, seq: str = "seq",
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     numbered = ranged.withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
     # Pin the numbering: both branches below must see the same ids, also after a retry.
+    storage_root(df.sparkSession)
     numbered = numbered.checkpoint(eager=True)
     runs = numbered.groupBy(key, "__pid").agg(F.min("__mid").alias("__start"), F.count("*").alias("__n"))
     before = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)

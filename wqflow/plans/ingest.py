@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wqflow.functions.values import five_digit_code, parse_number
@@ -24,18 +24,22 @@ def _portal_typed(raw: DataFrame) -> DataFrame:
 
 
 def ingest_wqp_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Screen portal results, store them typed, and quarantine rows whose value text is not a number."""
-    raw = T.read_table(spark, data_dir, "wqp_results")
+    """Screen portal results, store them typed, and quarantine rows whose value text is not a number.
+
+    Counts are observed while the tables are written, so reporting costs no extra pass.
+    """
+    read_obs, kept_obs, quarantined_obs = Observation("read"), Observation("kept"), Observation("quarantined")
+    raw = T.read_table(spark, data_dir, "wqp_results").observe(read_obs, F.count("*").alias("rows"))
     screened = screen_wqp(raw)
     good = value_text_is_numeric_or_empty()
-    quarantine = screened.filter(~good).withColumn("reason", F.lit("value text is not a number"))
+    quarantine = (screened.filter(~good).withColumn("reason", F.lit("value text is not a number"))
+                  .observe(quarantined_obs, F.count("*").alias("rows")))
     write_table(quarantine, new_table_path(spark, "wqp_quarantine"))
-    typed = store(spark, _portal_typed(screened.filter(good)), "wqp_results")
-    counts = raw.agg(F.count("*").alias("read"),
-                     F.count(F.when(screen_wqp_flag(), 1)).alias("passed_screen")).first()
-    kept = typed.count()
-    report("ingest_wqp_results", {"read": counts["read"], "screened_out": counts["read"] - counts["passed_screen"],
-                                  "quarantined": counts["passed_screen"] - kept, "kept": kept})
+    typed = store(spark, _portal_typed(screened.filter(good)).observe(kept_obs, F.count("*").alias("rows")),
+                  "wqp_results")
+    n_read, kept, quarantined = read_obs.get["rows"], kept_obs.get["rows"], quarantined_obs.get["rows"]
+    report("ingest_wqp_results", {"read": n_read, "screened_out": n_read - kept - quarantined,
+                                  "quarantined": quarantined, "kept": kept})
     return typed
 
 

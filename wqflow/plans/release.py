@@ -47,6 +47,6 @@ def cut_release(spark: SparkSession, data_dir: str, blank_cells=(), first_year:
     wide = wide.join(table.select(*key, "mean_flow_cms"), key, "left")
     release = rl.to_release(wide)
     path = new_table_path(spark, "release_csv")
-    release.write.mode("overwrite").option("header", True).csv(path)
+    release.write.option("header", True).csv(path)
     report("cut_release", {"path": path})
     return release

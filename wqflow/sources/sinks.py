@@ -11,9 +11,9 @@ from wqflow.session import new_table_path
 log = logging.getLogger("wqflow")
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None,
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None,
                 fmt: str = "parquet") -> str:
-    """Write a DataFrame as a table folder and return its path."""
+    """Write a DataFrame as a new table folder and return its path (an existing folder is an error by default)."""
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))

@@ -1,11 +1,12 @@
 """Upserting portal result exports into a stored results table with Structured Streaming.
 
 Exports arrive as Parquet files in a folder.  A file stream reads them in
-batches; every micro-batch is reduced to one row per result key and written as
-its own partition ``batch_id=<n>`` of the stored table (overwriting that
-partition only, so a replayed batch after a restart rewrites the same files and
-never adds rows).  Structured Streaming's checkpoint records which files and
-batches were committed, so a stop and restart neither loses nor repeats a batch,
+batches; every micro-batch is reduced to one row per result key and appended as
+partition ``batch_id=<n>`` of the stored table.  Nothing is ever deleted or
+rewritten: if a batch is replayed after a crash between its write and its
+commit, its rows are appended again, and the resolution below treats such exact
+repeats as one row.  Structured Streaming's checkpoint records which files and
+batches were committed, so a stop and restart neither loses nor skips a batch,
 and a small progress table records the last applied export time of each batch.
 
 The current table is the winner per key over all batch partitions: the row with
@@ -43,11 +44,9 @@ def current_rows(rows: DataFrame, key=RESULT_KEY) -> DataFrame:
 def _merge_batch(store_dir: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         reduced = current_rows(batch.select(*RESULT_KEY, *PAYLOAD)).withColumn("batch_id", F.lit(batch_id))
-        (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(f"{store_dir}/batches"))
+        reduced.write.mode("append").partitionBy("batch_id").parquet(f"{store_dir}/batches")
         progress = batch.agg(F.max("retrieved_at").alias("applied_through"), F.count("*").alias("rows"))
-        (progress.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{store_dir}/progress"))
+        progress.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{store_dir}/progress")
     return merge
 
 
@@ -71,21 +70,31 @@ def run_upsert(spark: SparkSession, exports_dir: str, store_dir: str, checkpoint
     return len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0])
 
 
-def read_current(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The current results table: one winner row per key over the base and all batches."""
-    parts = spark.read.parquet(f"{store_dir}/batches").drop("batch_id")
-    try:
-        parts = spark.read.parquet(f"{store_dir}/base").unionByName(parts)
-    except Exception as err:  # no compaction yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+def read_current(spark: SparkSession, store_dir: str, base_dir: str | None = None,
+                 after_batch: int | None = None) -> DataFrame:
+    """The current results table: one winner row per key.
+
+    Reads every batch, or, given a compacted ``base_dir``, the base plus only the
+    batches after ``after_batch`` (the last batch the base includes).
+    """
+    parts = spark.read.parquet(f"{store_dir}/batches")
+    if after_batch is not None:
+        parts = parts.filter(F.col("batch_id") > after_batch)
+    parts = parts.drop("batch_id")
+    if base_dir is not None:
+        parts = spark.read.parquet(base_dir).unionByName(parts)
     return current_rows(parts)
 
 
-def compact(spark: SparkSession, store_dir: str, out_dir: str) -> DataFrame:
-    """Write the resolved current table as a base snapshot in ``out_dir`` and return it."""
-    read_current(spark, store_dir).write.mode("overwrite").parquet(out_dir)
-    return spark.read.parquet(out_dir)
+def compact(spark: SparkSession, store_dir: str, out_dir: str) -> tuple[DataFrame, int]:
+    """Write the resolved current table as a base snapshot in a new folder ``out_dir``.
+
+    Returns the snapshot and the last batch id it includes, for ``read_current``.
+    """
+    through = spark.read.parquet(f"{store_dir}/batches").agg(F.max("batch_id")).first()[0]
+    (current_rows(spark.read.parquet(f"{store_dir}/batches").filter(F.col("batch_id") <= through).drop("batch_id"))
+     .write.parquet(out_dir))
+    return spark.read.parquet(out_dir), through
 
 
 def applied_through(spark: SparkSession, store_dir: str):
