@@ -113,3 +113,27 @@ def test_statewide_total_is_the_sum_of_rivers(spark, data_root):
     assert set(sums) <= set(state)
     for k, v in state.items():
         assert (v is None and k not in sums) or v == pytest.approx(sums[k])
+
+
+def test_release_matches_a_brute_force_cut(spark, data_root):
+    from wqflow.plans import release
+
+    d = os.path.join(data_root, "sf0.001")
+    got = {(r["site"], r["year"]): r.asDict() for r in release.cut_release(spark, d).collect()}
+    table = T.read_table(spark, d, "annual_loads").toPandas()
+    expected = 0
+    for _, row in table.iterrows():
+        if row["year"] < 1976:
+            continue
+        measures = [c for c in table.columns if c.startswith("p") or c == "mean_flow_cms"]
+        if all(row[c] is None or (isinstance(row[c], float) and math.isnan(row[c])) for c in measures):
+            continue
+        expected += 1
+        r = got[(row["site_no"], row["year"])]
+        iron = row["p01045_kg"]
+        if iron is not None and not math.isnan(iron):
+            assert r["iron [kg]"] == pytest.approx(iron * 0.001)
+        tp = row["p00665_kg"]
+        assert (r["total phosphorus [kg]"] is None) == (tp is None or math.isnan(tp))
+        assert r["flow [cms]"] == pytest.approx(row["mean_flow_cms"], nan_ok=True) or r["flow [cms]"] is None
+    assert len(got) == expected
