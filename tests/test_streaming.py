@@ -52,3 +52,12 @@ def test_compaction_keeps_the_current_table(spark):
     assert through == 3
     after = read_current(spark, f"{base}/store", f"{base}/base", through)
     assert sorted(map(tuple, after.collect())) == sorted(map(tuple, read_current(spark, f"{base}/store").collect()))
+
+
+def test_progress_records_the_last_applied_export(spark):
+    from wqflow.streaming.upsert import applied_through
+
+    base = tempfile.mkdtemp(prefix="wqflow-progress-")
+    schema = _exports(spark, f"{base}/exports")
+    run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema)
+    assert applied_through(spark, f"{base}/store") == dt.datetime(2001, 1, 1) + dt.timedelta(days=3000)

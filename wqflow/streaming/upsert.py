@@ -18,7 +18,7 @@ step; ``compact`` folds all batches into a base snapshot when reads grow costly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 RESULT_KEY = ("monitoring_location_identifier", "activity_identifier", "characteristic_name",
@@ -43,10 +43,15 @@ def current_rows(rows: DataFrame, key=RESULT_KEY) -> DataFrame:
 
 def _merge_batch(store_dir: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
-        reduced = current_rows(batch.select(*RESULT_KEY, *PAYLOAD)).withColumn("batch_id", F.lit(batch_id))
+        # Progress metrics are observed while the batch is written, so the batch is read once.
+        seen = Observation(f"upsert_batch_{batch_id}")
+        observed = batch.observe(seen, F.max("retrieved_at").alias("applied_through"), F.count("*").alias("rows"))
+        reduced = current_rows(observed.select(*RESULT_KEY, *PAYLOAD)).withColumn("batch_id", F.lit(batch_id))
         reduced.write.mode("append").partitionBy("batch_id").parquet(f"{store_dir}/batches")
-        progress = batch.agg(F.max("retrieved_at").alias("applied_through"), F.count("*").alias("rows"))
-        progress.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(f"{store_dir}/progress")
+        m = seen.get
+        progress = batch.sparkSession.createDataFrame(
+            [(m["applied_through"], m["rows"], batch_id)], "applied_through timestamp_ntz, rows long, batch_id long")
+        progress.write.mode("append").parquet(f"{store_dir}/progress")
     return merge
 
 
