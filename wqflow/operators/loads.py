@@ -63,7 +63,9 @@ def network_rollup(values: DataFrame, network: DataFrame, site: str, year: str,
     """Roll gage values up to rivers: (gage - upstream gage) x scale factor, or gage x scale.
 
     The output is dense over members x every year (x every ``by`` value) present in
-    ``values``; a missing gage or upstream value gives NULL, never 0.
+    ``values``; a missing gage or upstream value gives NULL, never 0.  ``values`` is
+    read several times (year list, members present, gage and upstream joins), so
+    pass a stored table rather than a plan over the daily data.
     """
     by = list(by)
     m = members(network)

@@ -120,3 +120,18 @@ def archive_annual_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     if written != read:
         raise RuntimeError(f"archive round trip lost rows: wrote {written}, read {read}")
     return back
+
+
+def screen_wqp_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Portal results that pass the water-sample screen (media 'Water', no field measurement, not 'ND')."""
+    return screen_wqp(T.read_table(spark, data_dir, "wqp_results")).select(
+        F.col("monitoring_location_identifier").alias("site_id"), F.col("activity_identifier").alias("activity_id"),
+        F.col("activity_type_code").alias("activity_type"), F.col("activity_media_name").alias("media"),
+        F.col("activity_start_date").alias("sample_date"), F.col("characteristic_name").alias("characteristic"),
+        F.col("result_measure_value").alias("value_text"))
+
+
+def screen_nwis_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """USGS samples of surface water, of the listed codes, with a sample date."""
+    return screen_nwis(T.read_table(spark, data_dir, "nwis_samples")).select(
+        "site_no", "sample_dt", "medium_cd", "parm_cd", "remark_cd", "result_va")

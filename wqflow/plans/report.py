@@ -34,9 +34,19 @@ def annual_mean_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.annual_mean_flow(_series(spark, data_dir))
 
 
+def stored_annual_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual loads written once: the roll-up reads them several times, the daily table only once."""
+    return store(spark, annual_loads(spark, data_dir), "annual_loads_from_daily")
+
+
+def stored_annual_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual mean flow written once, for the same reason."""
+    return store(spark, annual_mean_flow(spark, data_dir), "annual_flow_from_daily")
+
+
 def network_loads(spark: SparkSession, data_dir: str, nested: bool = True) -> DataFrame:
     """River annual loads rolled up over the gage network."""
-    return ld.network_loads(annual_loads(spark, data_dir), _t(spark, data_dir, "gage_network"), nested)
+    return ld.network_loads(stored_annual_loads(spark, data_dir), _t(spark, data_dir, "gage_network"), nested)
 
 
 def _areas(spark, data_dir):
@@ -50,7 +60,7 @@ def basin_yields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flow_adjusted_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """River annual loads divided by the network-wide flow of the year."""
-    flow = ld.network_flow(annual_mean_flow(spark, data_dir), _t(spark, data_dir, "gage_network"))
+    flow = ld.network_flow(stored_annual_flow(spark, data_dir), _t(spark, data_dir, "gage_network"))
     return ld.flow_adjusted_loads(network_loads(spark, data_dir), flow)
 
 
@@ -113,7 +123,7 @@ def report_frame(spark: SparkSession, data_dir: str, baseline=ld.BASELINE, study
                               (F.col("study_mean") * factor).alias("study_mean"),
                               (F.col("change") * factor).alias("change"), (F.col("se") * factor).alias("se"),
                               pct.alias("pct")))
-    flow = ld.network_flow(annual_mean_flow(spark, data_dir), _t(spark, data_dir, "gage_network"))
+    flow = ld.network_flow(stored_annual_flow(spark, data_dir), _t(spark, data_dir, "gage_network"))
     flow = ld.statewide_totals(flow.withColumn("parameter", F.lit("flow")).withColumnRenamed("mean_flow", "load_kg"))
     c = ld.change_by_basin(ld.densify_panel(flow, value="value"), baseline, study)
     pct = F.when(F.col("study_mean").isNotNull() & (F.col("baseline_mean") != 0),
