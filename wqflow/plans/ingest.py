@@ -51,21 +51,22 @@ def screen_wqp_flag():
 
 
 def ingest_nwis_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep surface-water samples of the listed codes with a date, and store them typed."""
-    raw = T.read_table(spark, data_dir, "nwis_samples")
+    """Keep surface-water samples of the listed codes with a date, and store them typed.
+
+    Drop counts are observed while the table is written.
+    """
+    medium = F.coalesce(F.col("medium_cd") == "WS", F.lit(False))
+    code = F.coalesce(F.col("parm_cd").isin(*NWIS_CODES), F.lit(False))
+    seen = Observation("nwis_screen")
+    raw = T.read_table(spark, data_dir, "nwis_samples").observe(
+        seen, F.count("*").alias("read"), F.count(F.when(~medium, 1)).alias("dropped_medium"),
+        F.count(F.when(medium & ~code, 1)).alias("dropped_code"),
+        F.count(F.when(medium & code & F.col("sample_dt").isNull(), 1)).alias("dropped_date"))
     typed = screen_nwis(raw).select(
         "site_no", "sample_dt", "sample_tm", F.col("sample_start_time_datum_cd").alias("tz"),
         five_digit_code("parm_cd").alias("parm_cd"), "remark_cd", "result_va", "retrieved_at")
     out = store(spark, typed, "nwis_samples")
-    medium = F.col("medium_cd") == "WS"
-    code = F.col("parm_cd").isin(*NWIS_CODES)
-    c = raw.agg(F.count("*").alias("read"),
-                F.count(F.when(~F.coalesce(medium, F.lit(False)), 1)).alias("medium"),
-                F.count(F.when(F.coalesce(medium, F.lit(False)) & ~F.coalesce(code, F.lit(False)), 1)).alias("code"),
-                F.count(F.when(F.coalesce(medium & code, F.lit(False)) & F.col("sample_dt").isNull(), 1)).alias("date"),
-                ).first()
-    report("ingest_nwis_samples", {"read": c["read"], "dropped_medium": c["medium"], "dropped_code": c["code"],
-                                   "dropped_date": c["date"]})
+    report("ingest_nwis_samples", dict(seen.get))
     return out
 
 
@@ -80,12 +81,12 @@ def legacy_typed(raw: DataFrame) -> DataFrame:
 
 def ingest_legacy_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trim and type the legacy archive; keep rows with a numeric result and a start date."""
-    typed = legacy_typed(T.read_table(spark, data_dir, "legacy_results"))
+    seen = Observation("legacy_screen")
+    typed = legacy_typed(T.read_table(spark, data_dir, "legacy_results")).observe(
+        seen, F.count("*").alias("read"), F.count(F.when(F.col("result").isNull(), 1)).alias("dropped_no_result"),
+        F.count(F.when(F.col("result").isNotNull() & F.col("start_date").isNull(), 1)).alias("dropped_no_date"))
     out = store(spark, typed.filter(F.col("result").isNotNull() & F.col("start_date").isNotNull()), "legacy_staged")
-    c = typed.agg(F.count("*").alias("read"), F.count(F.when(F.col("result").isNull(), 1)).alias("no_result"),
-                  F.count(F.when(F.col("result").isNotNull() & F.col("start_date").isNull(), 1)).alias("no_date")).first()
-    report("ingest_legacy_archive", {"read": c["read"], "dropped_no_result": c["no_result"],
-                                     "dropped_no_date": c["no_date"]})
+    report("ingest_legacy_archive", dict(seen.get))
     return out
 
 
