@@ -20,6 +20,13 @@ def explain(df) -> str:
     return buf.getvalue()
 
 
+def _unpartitioned(arguments: str) -> bool:
+    """Window arguments list the expressions, then the partition keys, then the ordering, omitting empty
+    lists; the window is unpartitioned when the list after the expressions is already an ordering."""
+    parts = arguments.split("], [")
+    return len(parts) < 2 or " ASC" in parts[1] or " DESC" in parts[1]
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_no_python_udf_or_cartesian_product(spark, data_root, name):
     from wqflow.plans import preparation, trends
@@ -29,6 +36,11 @@ def test_no_python_udf_or_cartesian_product(spark, data_root, name):
     plan = explain(fn(spark, d) if name != "censor_limits" else fn(spark, d, 0.7))
     for bad in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct"):
         assert bad not in plan, f"{name} plans {bad}"
+    # Every window over fact rows is partitioned, so no window gathers a whole table into one task.
+    for block in plan.split("\n\n"):
+        if ") Window" in block.split("\n")[0]:
+            args = [line for line in block.split("\n") if line.startswith("Arguments:")]
+            assert args and not _unpartitioned(args[0]), f"{name}: {args}"
     # A nested-loop join may only test rows against a broadcast lookup (semi or anti join), never multiply them.
     for line in plan.splitlines():
         if "BroadcastNestedLoopJoin" in line and "(" in line and "+-" in line:
@@ -41,3 +53,10 @@ def test_scan_prunes_columns_and_pushes_filters(spark, data_root):
     assert "PushedFilters: [IsNotNull(sample_dt)" in plan
     read_schema = [line for line in plan.splitlines() if "ReadSchema" in line][0]
     assert "retrieved_at" not in read_schema and "medium_cd" not in read_schema
+
+
+def test_window_check_detects_an_unpartitioned_window(spark, data_root):
+    plan = explain(job("order_rivers_by_area")(spark, os.path.join(data_root, "sf0.001")))
+    args = [line for block in plan.split("\n\n") if ") Window" in block.split("\n")[0]
+            for line in block.split("\n") if line.startswith("Arguments:")]
+    assert args and _unpartitioned(args[0])

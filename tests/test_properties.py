@@ -137,3 +137,19 @@ def test_release_matches_a_brute_force_cut(spark, data_root):
         assert (r["total phosphorus [kg]"] is None) == (tp is None or math.isnan(tp))
         assert r["flow [cms]"] == pytest.approx(row["mean_flow_cms"], nan_ok=True) or r["flow [cms]"] is None
     assert len(got) == expected
+
+
+def test_model_input_and_trends_do_not_depend_on_partitioning(spark, data_root):
+    from wqflow.operators import matrices as mx
+
+    d = os.path.join(data_root, "odd")
+    raw = T.read_table(spark, d, "wqp_results")
+    xw, sites = T.read_table(spark, d, "crosswalk"), T.read_table(spark, d, "sites")
+    shuffled = raw.repartition(11, "retrieved_at").sortWithinPartitions(F.rand(3))
+    assert _sorted_rows(mx.pivot_model_input(raw.repartition(1), xw, sites)) == \
+        _sorted_rows(mx.pivot_model_input(shuffled, xw, sites))
+    a = tr.trend_analysis(mx.pivot_values_flags(raw.repartition(1)))
+    b = tr.trend_analysis(mx.pivot_values_flags(shuffled))
+    assert _sorted_rows(a.drop("sen_slope", "mk_z", "mk_p")) == _sorted_rows(b.drop("sen_slope", "mk_z", "mk_p"))
+    for x, y in zip(_sorted_rows(a), _sorted_rows(b)):
+        assert x == pytest.approx(y) if None not in x else x == y
