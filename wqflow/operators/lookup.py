@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wqflow.functions.values import five_digit_code
 from wqflow.sources.tables import STATION_PREFIX, normalised_crosswalk
 
 
@@ -106,7 +105,3 @@ def remap_stations(df: DataFrame, aliases: DataFrame, station: str = "station",
             .withColumn(out, F.coalesce(F.col("__to"), trimmed))
             .drop("__from", "__to"))
 
-
-def code_text(code: str = "parm_cd"):
-    """The integer parameter code as five characters."""
-    return five_digit_code(code)

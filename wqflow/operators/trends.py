@@ -2,11 +2,11 @@
 
 A series is one site and analysis.  Daily values are thinned to the first value
 of each calendar month, so a series over Y years has at most 12*Y monthly values
-and at most 6*Y*(Y-1) within-month pairs: the pair join's size is bounded by the
-period length, not by the data volume, and work is linear in the number of series.  Pairs are formed inside each
-(series, month) with array functions rather than by a self-join.
-The seasonal Kendall test and Sen slope follow Hirsch, Slack and Smith (1982) and
-Sen (1968).
+and at most 6*Y*(Y-1) within-month pairs: the work held per series is bounded by
+the period length, not by the data volume, and total work is linear in the number
+of series.  Pairs are formed inside each (series, month) with array functions
+rather than by a self-join.  The seasonal Kendall test and Sen slope follow
+Hirsch, Slack and Smith (1982) and Sen (1968).
 """
 
 from __future__ import annotations
