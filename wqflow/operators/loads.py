@@ -164,50 +164,62 @@ def complete_years(panel: DataFrame, how: str = "any", year: str = "water_year",
     return panel.join(keep.select(year), year, "left_semi").select(*panel.columns)
 
 
-def period_mean_se(panel: DataFrame, periods=None, entity: str = "river", by: str = "parameter",
+def _names(by) -> list:
+    """Grouping columns given as one name or a sequence of names."""
+    return [by] if isinstance(by, str) else list(by)
+
+
+def period_mean_se(panel: DataFrame, periods=None, entity: str = "river", by="parameter",
                    year: str = "water_year", value: str = "load_kg") -> DataFrame:
-    """Period mean, SE = population SD / sqrt(years on the axis, missing ones included), and 95% band."""
+    """Period mean, SE = population SD / sqrt(years on the axis, missing ones included), and 95% band.
+
+    ``by`` is one column name or several; the statistics are per entity, ``by`` and period.
+    """
     periods = periods or {"baseline": BASELINE, "study": STUDY}
+    by = _names(by)
     label = None
     for name, (start, end) in periods.items():
         cond = F.col(year).between(start, end)
         label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
     tagged = panel.withColumn("period", label).filter(F.col("period").isNotNull())
-    agg = tagged.groupBy(entity, by, "period").agg(
+    agg = tagged.groupBy(entity, *by, "period").agg(
         F.avg(value).alias("mean"), F.stddev_pop(value).alias("__sd"), F.count("*").alias("n_years"))
     se = F.col("__sd") / F.sqrt(F.col("n_years").cast("double"))
-    return agg.select(entity, by, "period", "mean", se.alias("se"), (F.col("mean") - 1.96 * se).alias("lower"),
+    return agg.select(entity, *by, "period", "mean", se.alias("se"), (F.col("mean") - 1.96 * se).alias("lower"),
                       (F.col("mean") + 1.96 * se).alias("upper"), "n_years")
 
 
-def _two_periods(stats: DataFrame, entity: str, by: str) -> DataFrame:
-    b = stats.filter(F.col("period") == "baseline").select(entity, by, F.col("mean").alias("baseline_mean"),
+def _two_periods(stats: DataFrame, entity: str, by) -> DataFrame:
+    by = _names(by)
+    b = stats.filter(F.col("period") == "baseline").select(entity, *by, F.col("mean").alias("baseline_mean"),
                                                             F.col("se").alias("__se1"))
-    s = stats.filter(F.col("period") == "study").select(entity, by, F.col("mean").alias("study_mean"),
+    s = stats.filter(F.col("period") == "study").select(entity, *by, F.col("mean").alias("study_mean"),
                                                          F.col("se").alias("__se2"))
-    return b.join(s, [entity, by], "full")
+    return b.join(s, [entity, *by], "full")
 
 
 def change_by_basin(panel: DataFrame, baseline=BASELINE, study=STUDY, entity: str = "river",
-                    by: str = "parameter", value: str = "value") -> DataFrame:
+                    by="parameter", value: str = "value") -> DataFrame:
     """Study mean - baseline mean per river, with SE sqrt(se1^2 + se2^2) and a 95% band."""
+    by = _names(by)
     stats = period_mean_se(panel, {"baseline": baseline, "study": study}, entity, by, value=value)
     j = _two_periods(stats, entity, by)
     ok = F.col("baseline_mean").isNotNull() & F.col("study_mean").isNotNull()
     change = F.when(ok, F.col("study_mean") - F.col("baseline_mean"))
     se = F.when(ok, F.sqrt(F.col("__se1") * F.col("__se1") + F.col("__se2") * F.col("__se2")))
-    return j.select(entity, by, "baseline_mean", "study_mean", change.alias("change"), se.alias("se"),
+    return j.select(entity, *by, "baseline_mean", "study_mean", change.alias("change"), se.alias("se"),
                     (change - 1.96 * se).alias("lower"), (change + 1.96 * se).alias("upper"))
 
 
 def period_percent_change(panel: DataFrame, baseline=BASELINE, study=STUDY, entity: str = "river",
-                          by: str = "parameter", value: str = "load_kg") -> DataFrame:
+                          by="parameter", value: str = "load_kg") -> DataFrame:
     """(study mean - baseline mean) / baseline mean x 100 per river."""
+    by = _names(by)
     stats = period_mean_se(panel, {"baseline": baseline, "study": study}, entity, by, value=value)
     j = _two_periods(stats, entity, by)
     pct = F.when(F.col("study_mean").isNotNull() & (F.col("baseline_mean") != 0),
                  (F.col("study_mean") - F.col("baseline_mean")) / F.col("baseline_mean") * 100.0)
-    return j.select(entity, by, "baseline_mean", "study_mean", pct.alias("pct"))
+    return j.select(entity, *by, "baseline_mean", "study_mean", pct.alias("pct"))
 
 
 def percent_above_baseline(river_loads: DataFrame, baseline=BASELINE) -> DataFrame:

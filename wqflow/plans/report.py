@@ -110,27 +110,29 @@ def percent_above_baseline(spark: SparkSession, data_dir: str, baseline=ld.BASEL
 def report_frame(spark: SparkSession, data_dir: str, baseline=ld.BASELINE, study=ld.STUDY) -> DataFrame:
     """The load report rows for the three modes, in report units (lb, lb/acre, cfs).
 
-    River loads feed two modes, so they are stored once and read by both.
+    River loads feed two modes, so they are stored once and read by both.  Each
+    mode's dense panel (river rows plus the statewide total) is built on its own
+    axis of rivers, parameters and years; the three panels are stored together,
+    tagged by mode, and the period statistics run once over all of them.  The
+    panels have one row per river, parameter and year, whatever the data volume.
     """
-    parts = []
     river_loads = store(spark, network_loads(spark, data_dir), "river_loads")
-    for mode, factor in (("load", 1.0 / KG_PER_LB), ("yield", 1.0 / KG_PER_LB)):
-        c = ld.change_by_basin(_mode_panel(spark, data_dir, mode, river_loads), baseline, study)
-        pct = F.when(F.col("study_mean").isNotNull() & (F.col("baseline_mean") != 0),
-                     (F.col("study_mean") - F.col("baseline_mean")) / F.col("baseline_mean") * 100.0)
-        parts.append(c.select("river", "parameter", F.lit(mode).alias("mode"),
-                              (F.col("baseline_mean") * factor).alias("baseline_mean"),
-                              (F.col("study_mean") * factor).alias("study_mean"),
-                              (F.col("change") * factor).alias("change"), (F.col("se") * factor).alias("se"),
-                              pct.alias("pct")))
     flow = ld.network_flow(stored_annual_flow(spark, data_dir), _t(spark, data_dir, "gage_network"))
     flow = ld.statewide_totals(flow.withColumn("parameter", F.lit("flow")).withColumnRenamed("mean_flow", "load_kg"))
-    c = ld.change_by_basin(ld.densify_panel(flow, value="value"), baseline, study)
+    panels = [_mode_panel(spark, data_dir, "load", river_loads).withColumn("mode", F.lit("load")),
+              _mode_panel(spark, data_dir, "yield", river_loads).withColumn("mode", F.lit("yield")),
+              ld.densify_panel(flow, value="value").withColumn("mode", F.lit("flow"))]
+    panel = store(spark, panels[0].unionByName(panels[1]).unionByName(panels[2]), "report_panels")
+    c = ld.change_by_basin(panel, baseline, study, by=["mode", "parameter"])
+    # Loads and yields are reported in pounds; flow keeps its unit.
+    factor = F.when(F.col("mode") == "flow", F.lit(1.0)).otherwise(F.lit(1.0 / KG_PER_LB))
     pct = F.when(F.col("study_mean").isNotNull() & (F.col("baseline_mean") != 0),
                  (F.col("study_mean") - F.col("baseline_mean")) / F.col("baseline_mean") * 100.0)
-    parts.append(c.select("river", "parameter", F.lit("flow").alias("mode"), "baseline_mean", "study_mean",
-                          "change", "se", pct.alias("pct")))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return c.select("river", "parameter", "mode",
+                    (F.col("baseline_mean") * factor).alias("baseline_mean"),
+                    (F.col("study_mean") * factor).alias("study_mean"),
+                    (F.col("change") * factor).alias("change"), (F.col("se") * factor).alias("se"),
+                    pct.alias("pct"))
 
 
 def load_report(spark: SparkSession, data_dir: str, baseline=ld.BASELINE, study=ld.STUDY) -> DataFrame:
