@@ -5,6 +5,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from jobs import job
 
@@ -60,3 +61,25 @@ def test_window_check_detects_an_unpartitioned_window(spark, data_root):
     args = [line for block in plan.split("\n\n") if ") Window" in block.split("\n")[0]
             for line in block.split("\n") if line.startswith("Arguments:")]
     assert args and _unpartitioned(args[0])
+
+
+def _join_kind(df):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "broadcast" if "BroadcastHashJoin" in plan else "shuffle" if "SortMergeJoin" in plan else plan
+
+
+def test_lookup_is_broadcast_only_under_its_row_bound(spark):
+    from wqflow.operators.lookup import small_lookup
+
+    facts = spark.range(1000).withColumn("k", F.col("id") % 7)
+    lookup = spark.range(7).withColumnRenamed("id", "k")
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    # Static plans without automatic broadcasts, so only the hint can make a join a broadcast.
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _join_kind(facts.join(small_lookup(lookup, max_rows=7), "k")) == "broadcast"
+        assert _join_kind(facts.join(small_lookup(lookup, max_rows=6), "k")) == "shuffle"
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wqflow.functions.values import five_digit_code, parse_number
 from wqflow.operators.clean import recode_column
+from wqflow.operators.lookup import small_lookup
 
 STATE_PROGRAM = "21STAMB"
 
@@ -41,7 +42,7 @@ def recover_mislabelled_stations(legacy: DataFrame, sites: DataFrame, aliases: D
                                  agency: str = STATE_PROGRAM) -> DataFrame:
     """Rows filed under a station code with blanks for the hyphen, or a retired alias, re-keyed to the gage."""
     rows = program_rows(legacy, agency).withColumn("__code", F.regexp_replace("station", " +", "-"))
-    state = F.broadcast(aliases.filter(F.col("id_kind") == "state")
+    state = small_lookup(aliases.filter(F.col("id_kind") == "state")
                         .select(F.col("from_id").alias("__from"), F.col("to_id").alias("__to")))
     rows = (rows.join(state, F.col("__code") == F.col("__from"), "left")
             .withColumn("__code", F.coalesce("__to", "__code")))

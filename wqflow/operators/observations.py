@@ -9,7 +9,7 @@ from wqflow.functions.times import clock_from_hhmm
 from wqflow.session import storage_root
 from wqflow.functions.values import nulls_last, parse_number
 from wqflow.operators.censoring import split_censored
-from wqflow.operators.lookup import code_to_analyte
+from wqflow.operators.lookup import code_to_analyte, small_lookup
 from wqflow.sources.tables import STATION_PREFIX, normalised_crosswalk
 
 OBS_COLUMNS = ("site_id", "org", "sample_date", "sample_time", "tz", "media", "characteristic",
@@ -200,7 +200,7 @@ def prune_observations(obs: DataFrame, crosswalk: DataFrame, characteristic: str
     else:
         vocab = crosswalk.select(F.col("characteristic_name").alias("xw_characteristic"),
                                  F.col("sample_fraction").alias("xw_fraction"))
-    vocab = F.broadcast(vocab.distinct())
+    vocab = small_lookup(vocab.distinct())
     cond = ((F.col(characteristic) == F.col("xw_characteristic"))
             & ((F.col(fraction) == F.col("xw_fraction")) | F.col(fraction).isNull()
                | F.col("xw_fraction").isNull()))
@@ -250,7 +250,7 @@ def legacy2_to_legacy(df: DataFrame, crosswalk: DataFrame) -> DataFrame:
     units) triple, and the clock time is compacted to HMM.  The programme is not
     carried over as the agency.
     """
-    xw = F.broadcast(normalised_crosswalk(crosswalk).select("xw_characteristic", "xw_fraction", "xw_unit",
+    xw = small_lookup(normalised_crosswalk(crosswalk).select("xw_characteristic", "xw_fraction", "xw_unit",
                                                             F.col("parm_cd").alias("param")))
     cond = ((F.col("analyte") == F.col("xw_characteristic"))
             & (F.coalesce(F.col("fraction"), F.lit("")) == F.col("xw_fraction"))
