@@ -49,6 +49,16 @@ def network_loads(spark: SparkSession, data_dir: str, nested: bool = True) -> Da
     return ld.network_loads(stored_annual_loads(spark, data_dir), _t(spark, data_dir, "gage_network"), nested)
 
 
+def stored_river_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """River loads written once, for the panel jobs that read them several times.
+
+    A dense panel reads its input for the river list, the year and parameter axes
+    and the values; reading a stored table keeps those reads from each repeating
+    the network roll-up.
+    """
+    return store(spark, network_loads(spark, data_dir), "river_loads")
+
+
 def _areas(spark, data_dir):
     return ld.river_areas(_t(spark, data_dir, "gage_network"), _t(spark, data_dir, "sites"))
 
@@ -71,7 +81,7 @@ def statewide_totals(spark: SparkSession, data_dir: str, mode: str = "load") ->
 
 def densify_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """River annual loads over every river x parameter x year present."""
-    return ld.densify_panel(network_loads(spark, data_dir))
+    return ld.densify_panel(stored_river_loads(spark, data_dir))
 
 
 def complete_years(spark: SparkSession, data_dir: str, how: str = "any") -> DataFrame:
@@ -85,7 +95,7 @@ def period_mean_se(spark: SparkSession, data_dir: str, baseline=ld.BASELINE, stu
 
 
 def _mode_panel(spark, data_dir, mode, river_loads=None):
-    river_loads = network_loads(spark, data_dir) if river_loads is None else river_loads
+    river_loads = stored_river_loads(spark, data_dir) if river_loads is None else river_loads
     totals = ld.statewide_totals(river_loads, _areas(spark, data_dir), mode)
     return ld.densify_panel(totals, value="value")
 
@@ -116,7 +126,7 @@ def report_frame(spark: SparkSession, data_dir: str, baseline=ld.BASELINE, study
     tagged by mode, and the period statistics run once over all of them.  The
     panels have one row per river, parameter and year, whatever the data volume.
     """
-    river_loads = store(spark, network_loads(spark, data_dir), "river_loads")
+    river_loads = stored_river_loads(spark, data_dir)
     flow = ld.network_flow(stored_annual_flow(spark, data_dir), _t(spark, data_dir, "gage_network"))
     flow = ld.statewide_totals(flow.withColumn("parameter", F.lit("flow")).withColumnRenamed("mean_flow", "load_kg"))
     panels = [_mode_panel(spark, data_dir, "load", river_loads).withColumn("mode", F.lit("load")),
