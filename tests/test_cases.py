@@ -118,6 +118,19 @@ def test_fill_legacy_particulate_p(spark):
     assert got == [("G", 0.0)]
 
 
+def test_fill_legacy_total_n_whole_output(spark):
+    d2 = dt.date(2000, 1, 6)
+    p = spark.createDataFrame([("G", D, "00625", 1.0), ("G", D, "00630", 0.5),
+                               ("G", d2, "00600", 4.0), ("G", d2, "00625", 1.0), ("G", d2, "00630", 0.5),
+                               ("H", D, "00625", 2.0), ("H", D, "00665", 0.25), ("H", D, "00667", 7.0)],
+                              "gage_id string, start_date date, parm_cd string, value double")
+    got = rows(lg.fill_legacy_nutrients(p), "gage_id", "start_date", "parm_cd", "value")
+    expected = [("G", D, "00600", 1.5), ("G", D, "00625", 1.0), ("G", D, "00630", 0.5),
+                ("G", d2, "00600", 4.0), ("G", d2, "00625", 1.0), ("G", d2, "00630", 0.5),
+                ("H", D, "00625", 2.0), ("H", D, "00665", 0.25)]
+    assert got == sorted(expected, key=repr)
+
+
 def _limits(spark, limits):
     return spark.createDataFrame([("S", "C", "", "mg/l", D, 1.0, x) for x in limits],
                                  "site_id string, characteristic string, fraction string, unit string, "

@@ -83,22 +83,28 @@ def fill_legacy_nutrients(pivoted: DataFrame) -> DataFrame:
     """Fill total nitrogen from its parts where missing; recompute particulate phosphorus.
 
     TN = TKN + NO23 only when TN is absent and both parts exist; PP = max(TP - DP, 0)
-    where both exist, and any measured PP is discarded.
+    where both exist, and any measured PP is discarded.  ``pivoted`` has one value
+    per gage, day and code, so each gage-day holds at most one row per code: the
+    day's rows are gathered in one aggregate and the kept, filled and recomputed
+    rows are emitted from it, reading ``pivoted`` once.
     """
     def code_value(code):
         return F.max(F.when(F.col("parm_cd") == code, F.col("value")))
 
     day = pivoted.groupBy("gage_id", "start_date").agg(
+        F.collect_list(F.struct("parm_cd", "value")).alias("__rows"),
         code_value(TN).alias("tn"), code_value(TKN).alias("tkn"), code_value(NO23).alias("no23"),
         code_value(TP).alias("tp"), code_value(DP).alias("dp"))
-    filled_tn = (day.filter(F.col("tn").isNull() & F.col("tkn").isNotNull() & F.col("no23").isNotNull())
-                 .select("gage_id", "start_date", F.lit(TN).alias("parm_cd"),
-                         (F.col("tkn") + F.col("no23")).alias("value")))
-    pp = (day.filter(F.col("tp").isNotNull() & F.col("dp").isNotNull())
-          .select("gage_id", "start_date", F.lit(PP).alias("parm_cd"),
-                  F.greatest(F.col("tp") - F.col("dp"), F.lit(0.0)).alias("value")))
-    kept = pivoted.filter(F.col("parm_cd") != PP).select("gage_id", "start_date", "parm_cd", "value")
-    return kept.unionByName(filled_tn).unionByName(pp)
+    kept = F.filter("__rows", lambda r: r["parm_cd"] != PP)
+    filled_tn = F.when(F.col("tn").isNull() & F.col("tkn").isNotNull() & F.col("no23").isNotNull(),
+                       F.array(F.struct(F.lit(TN).alias("parm_cd"), (F.col("tkn") + F.col("no23")).alias("value"))))
+    pp = F.when(F.col("tp").isNotNull() & F.col("dp").isNotNull(),
+                F.array(F.struct(F.lit(PP).alias("parm_cd"),
+                                 F.greatest(F.col("tp") - F.col("dp"), F.lit(0.0)).alias("value"))))
+    empty = F.array().cast("array<struct<parm_cd:string,value:double>>")
+    rows = F.concat(kept, F.coalesce(filled_tn, empty), F.coalesce(pp, empty))
+    return (day.select("gage_id", "start_date", F.explode(rows).alias("__r"))
+            .select("gage_id", "start_date", "__r.parm_cd", "__r.value"))
 
 
 def merge_legacy_modern(legacy: DataFrame, modern: DataFrame, merge: str = "row") -> DataFrame:
