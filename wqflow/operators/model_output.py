@@ -311,12 +311,18 @@ def component_correlation(comp: DataFrame, est: DataFrame, network: DataFrame, y
                     & F.col("parameter_cd").isin(*codes))
          .groupBy("site_no", "parameter_cd").agg(F.avg("percent").alias("m"))
          .filter(F.col("m").isNotNull()))
-    a = m.select("site_no", F.col("parameter_cd").alias("p1"), F.col("m").alias("x"))
-    b = m.select("site_no", F.col("parameter_cd").alias("p2"), F.col("m").alias("y"))
-    pairs = a.join(b, "site_no", "inner").filter(F.col("p1") < F.col("p2"))
-    agg = pairs.groupBy("p1", "p2").agg(
-        F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
-        F.count("*").alias("n_sites"))
+    # One row per gage with a column per code; every code pair is then a pair of columns of one
+    # aggregate (pairwise complete: a gage counts for a pair only where both means exist).
+    codes = sorted(set(codes))
+    wide = m.groupBy("site_no").pivot("parameter_cd", codes).agg(F.first("m"))
+    stats = []
+    for i, p1 in enumerate(codes):
+        for p2 in codes[i + 1:]:
+            x, y = F.col(f"`{p1}`"), F.col(f"`{p2}`")
+            stats.append(F.struct(F.lit(p1).alias("p1"), F.lit(p2).alias("p2"), F.regr_sxy(y, x).alias("sxy"),
+                                  F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
+                                  F.count(F.when(x.isNotNull() & y.isNotNull(), 1)).alias("n_sites")))
+    agg = wide.select(F.inline(F.array(*stats))).filter(F.col("n_sites") > 0)
     ok = (F.col("n_sites") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     return agg.select("p1", "p2", F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("r"),
                       "n_sites")
