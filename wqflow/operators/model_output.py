@@ -210,9 +210,10 @@ def baseline_flux(est: DataFrame, network: DataFrame, sites: DataFrame, yr_start
     return rows.unionByName(totals.withColumn("site_no", F.lit("Total")))
 
 
-def network_components(comp: DataFrame, network: DataFrame, yr_start: int) -> DataFrame:
-    """Distinct component rows of network gages for one period start."""
-    return (distinct_components(comp).filter(F.col("yr_start") == yr_start)
+def network_components(comp: DataFrame, network: DataFrame, yr_start) -> DataFrame:
+    """Distinct component rows of network gages for one period start (or several)."""
+    starts = [yr_start] if isinstance(yr_start, int) else list(yr_start)
+    return (distinct_components(comp).filter(F.col("yr_start").isin(*starts))
             .join(member_gages(network), "site_no", "left_semi"))
 
 
@@ -247,17 +248,24 @@ def component_totals(comp: DataFrame, network: DataFrame, sites: DataFrame, yr_s
     flux: sums; conc: unweighted means; yield: flux * 1e6 / (258.999 * area), the
     total using the summed area of the gages in it.
     """
+    return totals_by_start(comp, network, sites, [yr_start], kind, total_label).drop("yr_start")
+
+
+def totals_by_start(comp: DataFrame, network: DataFrame, sites: DataFrame, starts, kind: str = "flux",
+                    total_label: str = "1") -> DataFrame:
+    """``component_totals`` for several period starts in one pass, with a ``yr_start`` column."""
     p = "c" if kind == "conc" else "f"
-    rows = network_components(comp, network, yr_start).filter(F.col("iboot") >= 1)
+    rows = network_components(comp, network, starts).filter(F.col("iboot") >= 1)
     reps = renumber_replicates(rows).select(*KEY, "iboot", "rep")
     rows = rows.join(reps, [*KEY, "iboot"], "inner").select(
-        "site_no", "parameter_cd", "rep", F.col(f"{p}_tc").alias("wt"), F.col(f"{p}_cqtc").alias("cqtc"),
-        F.col(f"{p}_qtc").alias("qtc"))
+        "yr_start", "site_no", "parameter_cd", "rep", F.col(f"{p}_tc").alias("wt"),
+        F.col(f"{p}_cqtc").alias("cqtc"), F.col(f"{p}_qtc").alias("qtc"))
     comps = ("wt", "cqtc", "qtc")
+    group = ["yr_start", "parameter_cd", "rep"]
     if kind == "yield":
         areas = gage_areas(sites).select(F.col("gage_id").alias("site_no"), "area_sq_mi")
         rows = rows.join(areas, "site_no", "left")
-        totals = rows.groupBy("parameter_cd", "rep").agg(
+        totals = rows.groupBy(*group).agg(
             *[F.sum(c).alias(c) for c in comps], F.sum("area_sq_mi").alias("area_sq_mi"),
             F.countDistinct("site_no").alias("n_sites"))
         totals = totals.withColumn("site_no", F.lit(total_label))
@@ -269,11 +277,11 @@ def component_totals(comp: DataFrame, network: DataFrame, sites: DataFrame, yr_s
         totals = to_yield(totals)
     else:
         agg = F.sum if kind == "flux" else F.avg
-        totals = (rows.groupBy("parameter_cd", "rep")
+        totals = (rows.groupBy(*group)
                   .agg(*[agg(c).alias(c) for c in comps], F.countDistinct("site_no").alias("n_sites"))
                   .withColumn("site_no", F.lit(total_label)))
         gage_rows = rows.withColumn("n_sites", F.lit(1).cast("long"))
-    cols = ["site_no", "parameter_cd", "rep", *comps, "n_sites"]
+    cols = ["yr_start", "site_no", "parameter_cd", "rep", *comps, "n_sites"]
     return gage_rows.select(*cols).unionByName(totals.select(*cols))
 
 
@@ -288,10 +296,8 @@ def compare_components(comp: DataFrame, network: DataFrame, sites: DataFrame,
     """Replicate percentiles of flux components for two trend periods side by side, by family."""
     families = families or FAMILIES
     family = F.create_map(*[x for kv in families.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])
-    tagged = None
-    for start in periods:
-        t = component_totals(comp, network, sites, start, "flux").withColumn("period", F.lit(str(start)))
-        tagged = t if tagged is None else tagged.unionByName(t)
+    tagged = totals_by_start(comp, network, sites, periods, "flux").withColumn(
+        "period", F.col("yr_start").cast("string"))
     tagged = tagged.filter(F.col("parameter_cd").isin(*families)).withColumn("family", family[F.col("parameter_cd")])
     scale = F.when(F.col("family") == "solids", F.lit(1000.0)).otherwise(F.lit(1.0))
     long = (tagged.select("site_no", "family", "parameter_cd", "period", "rep",
