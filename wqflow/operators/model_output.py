@@ -256,8 +256,10 @@ def totals_by_start(comp: DataFrame, network: DataFrame, sites: DataFrame, start
     """``component_totals`` for several period starts in one pass, with a ``yr_start`` column."""
     p = "c" if kind == "conc" else "f"
     rows = network_components(comp, network, starts).filter(F.col("iboot") >= 1)
-    reps = renumber_replicates(rows).select(*KEY, "iboot", "rep")
-    rows = rows.join(reps, [*KEY, "iboot"], "inner").select(
+    # The replicate number is the rank of iboot among the series' distinct surviving replicates
+    # (as in renumber_replicates); a window holds one series' replicates, bounded by the replicate count.
+    rep = F.dense_rank().over(Window.partitionBy(*KEY).orderBy("iboot")).cast("int")
+    rows = rows.withColumn("rep", rep).select(
         "yr_start", "site_no", "parameter_cd", "rep", F.col(f"{p}_tc").alias("wt"),
         F.col(f"{p}_cqtc").alias("cqtc"), F.col(f"{p}_qtc").alias("qtc"))
     comps = ("wt", "cqtc", "qtc")
