@@ -299,3 +299,16 @@ def test_complete_years_any_and_all(spark):
                                   "river string, water_year int, parameter string, load_kg double")
     assert {r[0] for r in ld.complete_years(panel).select("water_year").collect()} == {2000}
     assert {r[0] for r in ld.complete_years(panel, "all").select("water_year").collect()} == {2000, 2001}
+
+
+def test_percent_above_baseline_window_keeps_null_keys_unmatched(spark):
+    loads = spark.createDataFrame(
+        [("R", 1980, "no3", 2.0), ("R", 1981, "no3", 4.0), ("R", 2017, "no3", 6.0), ("R", 2017, "total_p", 1.0),
+         (None, 1980, "no3", 2.0), (None, 2017, "no3", 3.0)],
+        "river string, water_year int, parameter string, load_kg double")
+    got = rows(ld.percent_above_baseline(loads, baseline=(1980, 1996)), "river", "water_year", "parameter", "pct")
+    expected = [("R", 1980, "no3", -100.0 / 3), ("R", 1981, "no3", 100.0 / 3), ("R", 2017, "no3", 100.0),
+                ("R", 2017, "total_p", None), (None, 1980, "no3", None), (None, 2017, "no3", None)]
+    assert len(got) == len(expected)
+    for g, e in zip(got, sorted(expected, key=repr)):
+        assert g[:3] == e[:3] and (g[3] == e[3] if e[3] is None else math.isclose(g[3], e[3]))

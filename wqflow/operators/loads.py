@@ -223,10 +223,16 @@ def period_percent_change(panel: DataFrame, baseline=BASELINE, study=STUDY, enti
 
 
 def percent_above_baseline(river_loads: DataFrame, baseline=BASELINE) -> DataFrame:
-    """Each year's value as a percentage above or below the river's baseline-period mean."""
-    base = (river_loads.filter(F.col("water_year").between(*baseline))
-            .groupBy("river", "parameter").agg(F.avg("load_kg").alias("__m")))
-    j = river_loads.join(base, ["river", "parameter"], "left")
+    """Each year's value as a percentage above or below the river's baseline-period mean.
+
+    The baseline mean is a window average over the river's own years (one row per
+    year), so the loads are read once rather than joined to their own aggregate.
+    A row with no river or parameter has no baseline mean (NULL keys match nothing).
+    """
+    in_base = F.col("water_year").between(*baseline)
+    keyed = F.col("river").isNotNull() & F.col("parameter").isNotNull()
+    mean = F.when(keyed, F.avg(F.when(in_base, F.col("load_kg"))).over(Window.partitionBy("river", "parameter")))
+    j = river_loads.withColumn("__m", mean)
     pct = F.when(F.col("__m") != 0, F.col("load_kg") / F.col("__m") * 100.0 - 100.0)
     return j.select("river", "water_year", "parameter", pct.alias("pct"))
 
