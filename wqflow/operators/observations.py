@@ -220,7 +220,9 @@ def sequence_within(df: DataFrame, key: str, order_cols, seq: str = "seq",
     order = [F.col(key)]
     for c in order_cols:
         order += [F.col(c).isNull(), F.col(c)]
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    # As many ranges as the session's shuffle partitions (the setting sized to the data), and at least one per core.
+    spark = df.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     numbered = ranged.withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
     # Pin the numbering: both branches below must see the same ids, also after a retry.
