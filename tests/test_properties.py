@@ -153,3 +153,19 @@ def test_model_input_and_trends_do_not_depend_on_partitioning(spark, data_root):
     assert _sorted_rows(a.drop("sen_slope", "mk_z", "mk_p")) == _sorted_rows(b.drop("sen_slope", "mk_z", "mk_p"))
     for x, y in zip(_sorted_rows(a), _sorted_rows(b)):
         assert x == pytest.approx(y) if None not in x else x == y
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_scan_rekeying_equals_the_union_of_both_routes(spark, data_root, folder):
+    from wqflow.functions.values import five_digit_code
+    from wqflow.operators import legacy as lg
+    from wqflow.operators.clean import recode_column
+
+    d = os.path.join(data_root, folder)
+    legacy, sites = T.read_table(spark, d, "legacy_results"), T.read_table(spark, d, "sites")
+    aliases = T.read_table(spark, d, "station_aliases")
+    cols = ["gage_id", "start_date", "parm_cd", "result"]
+    both = (lg.legacy_to_gage(legacy, sites).select(*cols)
+            .unionByName(lg.recover_mislabelled_stations(legacy, sites, aliases).select(*cols)))
+    expected = both.withColumn("parm_cd", five_digit_code(recode_column("parm_cd", lg.LEGACY_RECODES)))
+    assert _sorted_rows(lg.rekeyed_legacy(legacy, sites, aliases).select(*cols)) == _sorted_rows(expected)

@@ -52,12 +52,45 @@ def recover_mislabelled_stations(legacy: DataFrame, sites: DataFrame, aliases: D
             .select("gage_id", "station", F.col("param").alias("parm_cd"), "start_date", "result"))
 
 
+def route_keys(sites: DataFrame, aliases: DataFrame) -> DataFrame:
+    """(route, station key, gage) for the three re-keying routes, built from the registry and aliases.
+
+    Each key appears as often as the route's own join would match it: a gage once
+    (the at-gage route is a semi join), a sampling site once per registry row that
+    moves it to a different gage, and a repaired station code once per gage its
+    alias target (or the code itself, when it is no alias) leads to.
+    """
+    gaged = sites.filter(F.col("usgs_gage").isNotNull())
+    at_gage = gaged.select(F.lit("gage").alias("route"), F.col("usgs_gage").alias("key"),
+                           F.col("usgs_gage").alias("gage_id")).distinct()
+    moved = gaged.filter(F.col("usgs_code").isNotNull() & (F.col("usgs_gage") != F.col("usgs_code"))).select(
+        F.lit("site").alias("route"), F.col("usgs_code").alias("key"), F.col("usgs_gage").alias("gage_id"))
+    codes = gaged.select(F.col("station_code"), F.col("usgs_gage").alias("gage_id"))
+    state = aliases.filter(F.col("id_kind") == "state").select("from_id", "to_id")
+    via_alias = (state.join(codes, F.coalesce(F.col("to_id"), F.col("from_id")) == F.col("station_code"), "inner")
+                 .select(F.lit("code").alias("route"), F.col("from_id").alias("key"), "gage_id"))
+    direct = (codes.join(state, F.col("station_code") == F.col("from_id"), "left_anti")
+              .select(F.lit("code").alias("route"), F.col("station_code").alias("key"), "gage_id"))
+    return at_gage.unionByName(moved).unionByName(via_alias).unionByName(direct)
+
+
 def rekeyed_legacy(legacy: DataFrame, sites: DataFrame, aliases: DataFrame,
                    agency: str = STATE_PROGRAM) -> DataFrame:
-    """Both re-keying routes together, with the archive's chloride recode and five-character codes."""
-    cols = ["gage_id", "start_date", "parm_cd", "result"]
-    both = (legacy_to_gage(legacy, sites, agency).select(*cols)
-            .unionByName(recover_mislabelled_stations(legacy, sites, aliases, agency).select(*cols)))
+    """Both re-keying routes together, with the archive's chloride recode and five-character codes.
+
+    Gives the rows of ``legacy_to_gage`` plus those of ``recover_mislabelled_stations``
+    while reading the archive once: each row offers its station (for the at-gage and
+    moved-site routes) and its repaired code (for the mislabelled route) as keys, and
+    one join against the small route table keeps every match.
+    """
+    rows = program_rows(legacy, agency)
+    keys = F.array(F.struct(F.lit("gage").alias("route"), F.col("station").alias("key")),
+                   F.struct(F.lit("site").alias("route"), F.col("station").alias("key")),
+                   F.struct(F.lit("code").alias("route"),
+                            F.regexp_replace("station", " +", "-").alias("key")))
+    offered = rows.select("start_date", F.col("param").alias("parm_cd"), "result", F.inline(keys))
+    both = offered.join(small_lookup(route_keys(sites, aliases)), ["route", "key"], "inner").select(
+        "gage_id", "start_date", "parm_cd", "result")
     return both.withColumn("parm_cd", five_digit_code(recode_column("parm_cd", LEGACY_RECODES)))
 
 
