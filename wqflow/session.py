@@ -39,17 +39,19 @@ def build_session(app_name: str = "wqflow", master: str | None = None,
 def storage_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
-    On a cluster this is ``spark.checkpoint.dir``, a folder every executor can
-    reach.  Only when the session names none (a local run) is a fresh local
-    folder created and registered as the checkpoint directory.
+    On a cluster this is ``spark.checkpoint.dir``, a folder that the driver and
+    every executor can reach; a cluster session without it is refused, because a
+    machine-local folder would lose the tables.  A local session that names none
+    gets a fresh temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
         root = tempfile.mkdtemp(prefix="wqflow-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
