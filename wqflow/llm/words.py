@@ -14,6 +14,7 @@ import pyarrow as pa
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+NOT_ALPHANUMERIC = np.array([i < 128 and not chr(i).isalnum() for i in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -82,13 +83,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def find_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split a batch of texts into words and hash them; ``lower`` first lower-cases A-Z."""
+def find_words(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE) -> Words:
+    """Split a batch of texts into words and hash them.
+
+    ``lower`` first lower-cases A-Z; ``between`` marks the bytes that part words.
+    """
     data, offsets = text_bytes(texts)
     if lower:
         data = LOWER[data]
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~between[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
