@@ -134,6 +134,16 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int")
 
 
+def keep_good(documents: DataFrame, model: QualityModel) -> DataFrame:
+    """The rows of ``documents``, with all their columns, whose text scores at least ``THRESHOLD``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            yield batch.filter(pa.array(model.score(style_features(batch.column("text"))) >= THRESHOLD))
+
+    return documents.mapInArrow(run, documents.schema)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality scores of all ``documents``; labels of a quarter of them are held out to measure the model."""
     documents = read_table(spark, data_dir, "documents")
