@@ -163,7 +163,8 @@ def confirmed_links(documents: DataFrame, groups: DataFrame, shingle: int, perce
         a, b = spanning_edges(linked(shingles, first, percent), table.column("doc_id").to_numpy())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    return documents.select("doc_id", "text").join(dealt, "doc_id").groupBy("component", "i", "j").applyInArrow(
+    # The groups grow with the corpus, so the join has the same plan at every size.
+    return documents.select("doc_id", "text").join(dealt.hint("merge"), "doc_id").groupBy("component", "i", "j").applyInArrow(
         run, "a long, b long")
 
 
