@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from wqflow.session import new_table_path
+from wqflow.sources.sinks import store
 from wqflow.sources.tables import read_table
 
 #: Bytes in a record's block and in an HTTP chunk, and records in a file, at most.
@@ -92,6 +93,7 @@ def write_archives(pages: DataFrame, path: str, segment: int = SEGMENT, least_by
     rows = pages.select("page_id", "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("digest"))
     origins = rows.where(F.octet_length("html") >= least_bytes).groupBy("digest").agg(
         F.max("page_id").alias("origin"), F.min("page_id").alias("least")).where("least < origin").drop("least")
+    origins = store(pages.sparkSession, origins, "payload-origins")  # its size is then known when pages are joined to it
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
