@@ -284,11 +284,11 @@ def test_legacy_layout_two_mappings(spark):
     # Made-up rows in the alternate legacy layout.
     df = spark.createDataFrame([("AA-01", "P", "Total", "Phosphorus", 0.05, 0.05, None, D, "09:00:00", "mg/l as P",
                                  "Water", "<"),
-                                ("AA-01", "P", None, "Unknown", None, 2.0, 2.0, D, "00:05", "mg/l", None, None)],
+                                ("AA-01", "P", None, "Unknown", None, 2.0, 2.0, D, "00:05:00", "mg/l", None, None)],
                                LAYOUT2)
     xw = B.crosswalk(spark, (665, "Phosphorus", "Total", "mg/l as P"))
-    got = rows(ob.legacy2_to_legacy(df, xw), "param", "start_time", "result_value", "remark")
-    assert got == sorted([(665, "900", "0.05", "<"), (None, "5", "2.0", None)], key=repr)
+    got = rows(ob.legacy2_to_legacy(df, xw), "parm_cd", "start_time", "result", "remark")
+    assert got == sorted([(665, "900", 0.05, "<"), (None, "05", 2.0, None)], key=repr)
     obs = rows(ob.legacy2_to_observations(df), "site_id", "characteristic", "result", "detection_limit", "media")
     assert obs == sorted([("AA-01", "Phosphorus", None, 0.05, "Water"), ("AA-01", "Unknown", 2.0, None, None)], key=repr)
 
@@ -312,3 +312,33 @@ def test_percent_above_baseline_window_keeps_null_keys_unmatched(spark):
     assert len(got) == len(expected)
     for g, e in zip(got, sorted(expected, key=repr)):
         assert g[:3] == e[:3] and (g[3] == e[3] if e[3] is None else math.isclose(g[3], e[3]))
+
+
+def test_statewide_yield_counts_the_area_of_rivers_without_loads(spark):
+    loads = spark.createDataFrame([("A", 2000, "no3", 10.0)], "river string, water_year int, parameter string, load_kg double")
+    areas = spark.createDataFrame([("A", 2.0), ("B", 3.0)], "river string, area_acres double")
+    got = rows(ld.statewide_totals(loads, areas, "yield"), "river", "value")
+    assert got == [("A", 5.0), ("Statewide", 2.0)]
+
+
+def test_site_info_keeps_stations_without_results(spark):
+    from wqflow.operators.lookup import attach_site_info
+
+    sites = spark.createDataFrame([("AA-01", 1.0, 2.0, "h", "s", "l"), ("AA-02", 3.0, 4.0, "h", "s", "l")],
+                                  "station_code string, lat_dd double, long_dd double, huc8 string, stream_name string, location string")
+    results = spark.createDataFrame([("ST_WQX-AA-01", "x"), ("ST_WQX-AA-01", "x"), ("other", "y"), (None, "z")],
+                                    "monitoring_location_identifier string, value string")
+    got = rows(attach_site_info(results, sites), "station_code", "value", "lat_dd")
+    assert got == [("AA-01", "x", 1.0), ("AA-01", "x", 1.0), ("AA-02", None, 3.0)]
+
+
+def test_numbering_keeps_rows_without_a_key(spark):
+    df = spark.createDataFrame([("A", 1), (None, 2), (None, 1)], "site string, day int")
+    assert sorted(rows(ob.sequence_within(df, "site", ["day"], "n"), "site", "day", "n"), key=repr) == sorted(
+        [("A", 1, 1), (None, 1, 1), (None, 2, 2)], key=repr)
+
+
+def test_labels_of_names_that_differ_in_case():
+    from wqflow.operators.matrices import distinct_labels
+
+    assert distinct_labels(["Iron", "iron", "IRON"]) == {"Iron": "Iron", "iron": "iron (2)", "IRON": "IRON (3)"}

@@ -68,18 +68,15 @@ def _join_kind(df):
     return "broadcast" if "BroadcastHashJoin" in plan else "shuffle" if "SortMergeJoin" in plan else plan
 
 
-def test_lookup_is_broadcast_only_under_its_row_bound(spark):
-    from wqflow.operators.lookup import small_lookup
-
-    facts = spark.range(1000).withColumn("k", F.col("id") % 7)
-    lookup = spark.range(7).withColumnRenamed("id", "k")
-    saved = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
-    # Static plans without automatic broadcasts, so only the hint can make a join a broadcast.
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert _join_kind(facts.join(small_lookup(lookup, max_rows=7), "k")) == "broadcast"
-        assert _join_kind(facts.join(small_lookup(lookup, max_rows=6), "k")) == "shuffle"
-    finally:
-        for k, v in saved.items():
-            spark.conf.set(k, v)
+def test_crosswalk_is_broadcast_by_the_planner(spark, data_root):
+    """No hint is set, yet the small lookup is broadcast and the samples aren't shuffled."""
+    from wqflow.plans.preparation import code_to_analyte
+
+    plan = explain(code_to_analyte(spark, f"{data_root}/sf0.01"))
+    assert "BroadcastHashJoin" in plan and "ResolvedHint" not in plan
+
+
+def test_busy_stations_can_be_split_when_site_info_is_attached(spark, data_root):
+    from wqflow.plans.preparation import attach_site_info
+
+    assert "RightOuter" not in explain(attach_site_info(spark, f"{data_root}/sf0.01"))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wqflow.sources.sinks import store
+
 
 def split_censored(df: DataFrame, value: str = "result_va", remark: str = "remark_cd",
                    codes=("<",)) -> DataFrame:
@@ -56,8 +58,13 @@ def censor_limits(obs: DataFrame, quantile: float | None = None, group=GROUP,
 
 
 def with_common_limit(obs: DataFrame, limits: DataFrame, group=GROUP) -> DataFrame:
-    """Attach the group's common limit (NULL when the group has none)."""
-    return obs.join(limits.select(*group, "common_limit"), list(group), "left")
+    """Attach the group's common limit (NULL when the group has none).
+
+    The limits are written first: the planner then knows how small they are, and
+    broadcasts them instead of shuffling every row.
+    """
+    limits = store(obs.sparkSession, limits.select(*group, "common_limit"), "common_limits")
+    return obs.join(limits, list(group), "left")
 
 
 def cull_high_limits(obs: DataFrame, limits: DataFrame, group=GROUP,

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from wqflow.functions.values import five_digit_code, parse_number
 from wqflow.operators.clean import recode_column
-from wqflow.operators.lookup import small_lookup
 
 STATE_PROGRAM = "21STAMB"
 
@@ -42,8 +41,8 @@ def recover_mislabelled_stations(legacy: DataFrame, sites: DataFrame, aliases: D
                                  agency: str = STATE_PROGRAM) -> DataFrame:
     """Rows filed under a station code with blanks for the hyphen, or a retired alias, re-keyed to the gage."""
     rows = program_rows(legacy, agency).withColumn("__code", F.regexp_replace("station", " +", "-"))
-    state = small_lookup(aliases.filter(F.col("id_kind") == "state")
-                        .select(F.col("from_id").alias("__from"), F.col("to_id").alias("__to")))
+    state = (aliases.filter(F.col("id_kind") == "state")
+             .select(F.col("from_id").alias("__from"), F.col("to_id").alias("__to")))
     rows = (rows.join(state, F.col("__code") == F.col("__from"), "left")
             .withColumn("__code", F.coalesce("__to", "__code")))
     gaged = sites.filter(F.col("usgs_gage").isNotNull()).select(
@@ -89,7 +88,7 @@ def rekeyed_legacy(legacy: DataFrame, sites: DataFrame, aliases: DataFrame,
                    F.struct(F.lit("code").alias("route"),
                             F.regexp_replace("station", " +", "-").alias("key")))
     offered = rows.select("start_date", F.col("param").alias("parm_cd"), "result", F.inline(keys))
-    both = offered.join(small_lookup(route_keys(sites, aliases)), ["route", "key"], "inner").select(
+    both = offered.join(route_keys(sites, aliases), ["route", "key"], "inner").select(
         "gage_id", "start_date", "parm_cd", "result")
     return both.withColumn("parm_cd", five_digit_code(recode_column("parm_cd", LEGACY_RECODES)))
 

@@ -132,7 +132,7 @@ def flow_adjusted_loads(river_loads: DataFrame, river_flow: DataFrame) -> DataFr
 
 def statewide_totals(river_loads: DataFrame, areas: DataFrame | None = None, mode: str = "load",
                      label: str = STATEWIDE) -> DataFrame:
-    """River rows plus a yearly all-rivers total; in yield mode, total load over the total area."""
+    """River rows plus a yearly all-rivers total; in yield mode, total load over the area of all rivers, with loads or not."""
     rows = river_loads.select("river", "water_year", "parameter", F.col("load_kg").alias("value"))
     totals = rows.groupBy("water_year", "parameter").agg(F.sum("value").alias("value"))
     if mode == "yield":
@@ -140,8 +140,7 @@ def statewide_totals(river_loads: DataFrame, areas: DataFrame | None = None, mod
         rows = (rows.join(acres, "river", "left")
                 .withColumn("value", F.when(F.col("area_acres") != 0, F.col("value") / F.col("area_acres")))
                 .drop("area_acres"))
-        present = river_loads.select("river").distinct()
-        total_area = acres.join(present, "river", "left_semi").agg(F.sum("area_acres")).scalar()
+        total_area = acres.agg(F.sum("area_acres")).scalar()
         totals = totals.withColumn("value", F.when(total_area != 0, F.col("value") / total_area))
     elif mode != "load":
         raise ValueError("mode must be 'load' or 'yield'")
@@ -284,10 +283,3 @@ def select_network_members(network: DataFrame, annual_table: DataFrame, nested:
     return (annual_table.join(m.select("gage_id", "label"), F.col("site_no") == F.col("gage_id"), "inner")
             .select("gage_id", "label", "year", F.col("p00665_kg").alias("tp_kg"),
                     F.col("p00630_kg").alias("no3_kg")))
-
-
-def daily_series_loads(daily_flow: DataFrame) -> DataFrame:
-    """Annual loads straight from the raw daily table."""
-    return annual_loads(daily_loads(read_daily_series(daily_flow)))
-
-

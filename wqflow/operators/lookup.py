@@ -1,11 +1,7 @@
 """Joins to the lookup tables: unit conversions, the parameter crosswalk, station aliases and the registry.
 
-The crosswalk, unit table and alias table are small lookups, so they are
-broadcast -- but only after ``small_lookup`` has proven their row count under a
-bound; a lookup that has grown past it is joined the ordinary way.  The station
-registry grows (slowly) with the network, so its joins are left to the optimizer,
-which broadcasts it while its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold`` and shuffles otherwise.
+None of these joins carries a hint: the planner broadcasts a table while its size is
+under ``spark.sql.autoBroadcastJoinThreshold``, and shuffles both sides beyond it.
 """
 
 from __future__ import annotations
@@ -15,30 +11,11 @@ from pyspark.sql import functions as F
 
 from wqflow.sources.tables import STATION_PREFIX, normalised_crosswalk
 
-# Largest lookup (in rows) that is broadcast to every task.  Lookup rows are a few
-# short columns, so this keeps a broadcast side to a few tens of MB at most.
-BROADCAST_ROWS = 200_000
-
-
-def small_lookup(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    The bound is checked by counting at most ``max_rows + 1`` rows, so a large
-    table is never read in full for the check.  Beyond the bound no hint is set and
-    the planner chooses the join (a shuffle join, or a broadcast that adaptive
-    execution picks from runtime sizes).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def convert_sample_units(samples: DataFrame, units: DataFrame, code: str = "parm_cd",
                          value: str = "result_va") -> DataFrame:
     """Switch converted codes to their target code and multiply the value by the factor."""
-    u = small_lookup(units.select(F.col("parm_cd_nwis").alias("__from"),
-                                 F.col("parm_cd_storet").alias("__to"),
-                                 F.col("conversion").alias("__factor")))
+    u = units.select(F.col("parm_cd_nwis").alias("__from"), F.col("parm_cd_storet").alias("__to"),
+                     F.col("conversion").alias("__factor"))
     joined = samples.join(u, F.col(code) == F.col("__from"), "left")
     return (joined.withColumns({
         code: F.coalesce(F.col("__to"), F.col(code)),
@@ -48,11 +25,11 @@ def convert_sample_units(samples: DataFrame, units: DataFrame, code: str = "parm
 
 def code_to_analyte(samples: DataFrame, crosswalk: DataFrame, code: str = "parm_cd") -> DataFrame:
     """Attach (characteristic, fraction, unit) for each integer code; NULL when unmapped."""
-    xw = small_lookup(normalised_crosswalk(crosswalk).select(
+    xw = normalised_crosswalk(crosswalk).select(
         F.col("parm_cd").alias("__code"),
         F.col("xw_characteristic").alias("characteristic"),
         F.col("xw_fraction").alias("fraction"),
-        F.col("xw_unit").alias("unit")))
+        F.col("xw_unit").alias("unit"))
     return samples.join(xw, F.col(code) == F.col("__code"), "left").drop("__code")
 
 
@@ -60,8 +37,8 @@ def analyte_to_code(results: DataFrame, crosswalk: DataFrame, characteristic: st
                     fraction: str = "result_sample_fraction_text",
                     unit: str = "result_measure_unit_code") -> DataFrame:
     """Attach the five-character parameter code for each exact (characteristic, fraction, unit)."""
-    xw = small_lookup(normalised_crosswalk(crosswalk).select(
-        "xw_characteristic", "xw_fraction", "xw_unit", F.col("code5").alias("parm_cd")))
+    xw = normalised_crosswalk(crosswalk).select(
+        "xw_characteristic", "xw_fraction", "xw_unit", F.col("code5").alias("parm_cd"))
     cond = ((F.col(characteristic) == F.col("xw_characteristic"))
             & (F.coalesce(F.col(fraction), F.lit("")) == F.col("xw_fraction"))
             & (F.coalesce(F.col(unit), F.lit("")) == F.col("xw_unit")))
@@ -70,7 +47,7 @@ def analyte_to_code(results: DataFrame, crosswalk: DataFrame, characteristic: st
 
 def crosswalk_coverage(samples: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Distinct sample codes with their row count and whether the crosswalk can translate them."""
-    codes = small_lookup(crosswalk.select(F.col("parm_cd").alias("__code")).distinct())
+    codes = crosswalk.select(F.col("parm_cd").alias("__code")).distinct()
     counted = samples.filter(F.col("parm_cd").isNotNull()).groupBy("parm_cd").agg(F.count("*").alias("n_rows"))
     return (counted.join(codes, F.col("parm_cd") == F.col("__code"), "left")
             .select("parm_cd", F.col("__code").isNotNull().alias("translatable"), "n_rows"))
@@ -104,21 +81,25 @@ def translate_site_ids(results: DataFrame, sites: DataFrame, gage: bool = False,
 
 def attach_site_info(results: DataFrame, sites: DataFrame, site: str = "monitoring_location_identifier",
                      prefix: str = STATION_PREFIX) -> DataFrame:
-    """Registry position, basin, stream and location for each result (a right join on the registry).
+    """Registry position, basin, stream and location for each result.
 
     Every registry station appears, with NULL result columns when it has no result;
-    results at unknown sites drop out.
+    results at unknown sites drop out.  The stations without results are added after
+    an inner join, so that a busy station's results can be split over tasks.
     """
     info = sites.select("station_code", F.concat(F.lit(prefix), F.col("station_code")).alias("__sid"),
                         "lat_dd", "long_dd", "huc8", "stream_name", "location")
-    return results.join(info, F.col(site) == F.col("__sid"), "right").drop("__sid")
+    matched = results.join(info, F.col(site) == F.col("__sid"), "inner")
+    seen = results.select(F.col(site).alias("__seen")).distinct()
+    return matched.unionByName(info.join(seen, F.col("__sid") == F.col("__seen"), "left_anti"),
+                               allowMissingColumns=True).drop("__sid")
 
 
 def remap_stations(df: DataFrame, aliases: DataFrame, station: str = "station",
                    out: str = "station_id", kinds=None) -> DataFrame:
     """File rows of retired station ids under their current id (one hop, exact match)."""
     a = aliases if kinds is None else aliases.filter(F.col("id_kind").isin(*kinds))
-    a = small_lookup(a.select(F.col("from_id").alias("__from"), F.col("to_id").alias("__to")))
+    a = a.select(F.col("from_id").alias("__from"), F.col("to_id").alias("__to"))
     trimmed = F.trim(F.col(station))
     return (df.join(a, trimmed == F.col("__from"), "left")
             .withColumn(out, F.coalesce(F.col("__to"), trimmed))

@@ -96,6 +96,18 @@ def align_wide_schema(model_input: DataFrame) -> DataFrame:
     return fixed.unionByName(cols)
 
 
+def distinct_labels(names: list[str]) -> dict[str, str]:
+    """A column label per name: the name itself, numbered where an earlier name differs from it in case only."""
+    labels, used = {}, set()
+    for name in names:
+        label, n = name, 2
+        while label.lower() in used:
+            label, n = f"{name} ({n})", n + 1
+        used.add(label.lower())
+        labels[name] = label
+    return labels
+
+
 def to_wide(long_df: DataFrame, key, name: str, values: dict, names: list) -> DataFrame:
     """Spread a long matrix into one column per name and value kind (a display pivot at the sink).
 

@@ -330,7 +330,7 @@ def component_correlation(comp: DataFrame, est: DataFrame, network: DataFrame, y
             stats.append(F.struct(F.lit(p1).alias("p1"), F.lit(p2).alias("p2"), F.regr_sxy(y, x).alias("sxy"),
                                   F.regr_sxx(y, x).alias("sxx"), F.regr_syy(y, x).alias("syy"),
                                   F.count(F.when(x.isNotNull() & y.isNotNull(), 1)).alias("n_sites")))
-    agg = wide.select(F.inline(F.array(*stats))).filter(F.col("n_sites") > 0)
+    agg = wide.select(F.inline(F.array(*stats)))
     ok = (F.col("n_sites") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     return agg.select("p1", "p2", F.when(ok, F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))).alias("r"),
                       "n_sites")

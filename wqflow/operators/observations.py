@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wqflow.functions.times import clock_from_hhmm
 from wqflow.session import storage_root
 from wqflow.functions.values import nulls_last, parse_number
 from wqflow.operators.censoring import split_censored
-from wqflow.operators.lookup import code_to_analyte, small_lookup
+from wqflow.operators.lookup import code_to_analyte
 from wqflow.sources.tables import STATION_PREFIX, normalised_crosswalk
 
 OBS_COLUMNS = ("site_id", "org", "sample_date", "sample_time", "tz", "media", "characteristic",
@@ -200,7 +200,7 @@ def prune_observations(obs: DataFrame, crosswalk: DataFrame, characteristic: str
     else:
         vocab = crosswalk.select(F.col("characteristic_name").alias("xw_characteristic"),
                                  F.col("sample_fraction").alias("xw_fraction"))
-    vocab = small_lookup(vocab.distinct())
+    vocab = vocab.distinct()
     cond = ((F.col(characteristic) == F.col("xw_characteristic"))
             & ((F.col(fraction) == F.col("xw_fraction")) | F.col(fraction).isNull()
                | F.col("xw_fraction").isNull()))
@@ -231,36 +231,32 @@ def sequence_within(df: DataFrame, key: str, order_cols, seq: str = "seq",
     runs = numbered.groupBy(key, "__pid").agg(F.min("__mid").alias("__start"), F.count("*").alias("__n"))
     before = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
-    return (numbered.join(runs.select(key, "__pid", "__start", "__offset"), [key, "__pid"], "inner")
+    runs = runs.select(F.col(key).alias("__key"), F.col("__pid").alias("__run"), "__start", "__offset")
+    return (numbered.join(runs, F.col(key).eqNullSafe(F.col("__key")) & (F.col("__pid") == F.col("__run")), "inner")
             .withColumn(seq, F.col("__mid") - F.col("__start") + F.col("__offset") + 1)
-            .drop("__pid", "__mid", "__start", "__offset"))
+            .drop("__pid", "__mid", "__start", "__offset", "__key", "__run"))
 
 
-def compact_clock(text) -> "F.Column":
-    """'HH:mm[:ss]' as the legacy HMM text: hour times 100 plus minute ('09:00:00' -> '900', '00:05' -> '5')."""
-    t = F.trim(F.col(text) if isinstance(text, str) else text)
-    hour = F.regexp_extract(t, r"^([0-9]{1,2}):([0-9]{1,2})(:[0-9]{1,2})?$", 1).try_cast("int")
-    minute = F.regexp_extract(t, r"^([0-9]{1,2}):([0-9]{1,2})(:[0-9]{1,2})?$", 2).try_cast("int")
-    valid = t.rlike(r"^[0-9]{1,2}:[0-9]{1,2}(:[0-9]{1,2})?$") & (hour <= 23) & (minute <= 59)
-    return F.when(valid, (hour * 100 + minute).cast("string"))
+def compact_clock(text: str) -> Column:
+    """'HH:mm:ss' as the legacy HMM text, without hour 0: '09:00:00' -> '900', '00:05:00' -> '05'; else NULL."""
+    hour = F.substring(text, 1, 2).try_cast("int")
+    valid = F.col(text).rlike(r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$")
+    return F.when(valid, F.concat(F.when(hour > 0, hour.cast("string")).otherwise(""), F.substring(text, 4, 2)))
 
 
 def legacy2_to_legacy(df: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    """Legacy layout 2 (analyte triple, censored value, reporting limit) in the legacy archive layout.
+    """Results of the alternate archive layout in the legacy archive layout.
 
-    The value is the censored result, the code comes from the (analyte, fraction,
-    units) triple, and the clock time is compacted to HMM.  The programme is not
-    carried over as the agency.
+    The result is the censored one, the code comes from the exact (analyte, fraction,
+    units) triple, where NULL equals '', and the clock time is compacted to HMM.  A
+    triple with two codes gives two rows, an unknown one a row without a code.
     """
-    xw = small_lookup(normalised_crosswalk(crosswalk).select("xw_characteristic", "xw_fraction", "xw_unit",
-                                                            F.col("parm_cd").alias("param")))
-    cond = ((F.col("analyte") == F.col("xw_characteristic"))
-            & (F.coalesce(F.col("fraction"), F.lit("")) == F.col("xw_fraction"))
-            & (F.col("units") == F.col("xw_unit")))
-    return df.join(xw, cond, "left").select(
-        F.col("station_code").alias("station"), F.col("startdate").alias("start_date"),
-        compact_clock("starttime").alias("start_time"), "param",
-        F.col("censored_result").cast("string").alias("result_value"), "remark")
+    names = {"characteristic_name": "analyte", "sample_fraction": "fraction", "measure_unit": "units"}
+    xw = crosswalk.select("parm_cd", *[F.coalesce(F.col(c), F.lit("")).alias(f"__{c}") for c in names])
+    same = [F.coalesce(F.col(own), F.lit("")) == F.col(f"__{c}") for c, own in names.items()]
+    return df.join(xw, same, "left").select(
+        F.col("station_code").alias("station"), "parm_cd", F.col("startdate").alias("start_date"),
+        compact_clock("starttime").alias("start_time"), F.col("censored_result").alias("result"), "remark")
 
 
 def legacy2_to_observations(df: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def correct_annual_loads(long_loads: DataFrame, blank_cells=(), iron_code: str =
         cells = long_loads.sparkSession.createDataFrame(
             [(s, int(y), c) for s, y, c in blank_cells], "__s string, __y int, __c string")
         long_loads = long_loads.join(
-            F.broadcast(cells).withColumn("__blank", F.lit(True)),
+            cells.withColumn("__blank", F.lit(True)),
             (F.col("site_no") == F.col("__s")) & (F.col("year") == F.col("__y")) & (F.col("parameter_cd") == F.col("__c")),
             "left").drop("__s", "__y", "__c")
         value = F.when(is_mass & F.coalesce(F.col("__blank"), F.lit(False)), F.lit(None).cast("double")).otherwise(value)

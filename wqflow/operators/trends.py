@@ -161,7 +161,7 @@ def concentration_change(trends: DataFrame, values: DataFrame, periods=DEFAULT_P
     span = (period_rows(values.filter(F.col("value").isNotNull()), periods)
             .groupBy(F.col("site_id").alias("site"), F.col("analysis_name").alias("parameter"), *PERIOD)
             .agg(F.min("sample_date").alias("first_date"), F.max("sample_date").alias("last_date"),
-                 F.countDistinct("sample_date").alias("n_days")))
+                 F.count("sample_date").alias("n_days")))
     t = trends if alpha is None else trends.filter(F.col("mk_p") <= alpha)
     out = t.join(span, ["site", "parameter", "start_yr", "end_yr"], "inner")
     return out.select("site", "parameter", "start_yr", "end_yr", "first_date", "last_date", "n_days",

@@ -43,13 +43,6 @@ def ingest_wqp_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed
 
 
-def screen_wqp_flag():
-    """The portal screen as a boolean column (for counting)."""
-    return ((F.col("activity_media_name") == "Water")
-            & ~F.coalesce(F.col("activity_type_code") == "Field Msr/Obs", F.lit(False))
-            & ~F.coalesce(F.trim(F.col("result_measure_value")) == "ND", F.lit(False)))
-
-
 def ingest_nwis_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep surface-water samples of the listed codes with a date, and store them typed.
 

@@ -47,7 +47,9 @@ def build_matrices(spark: SparkSession, data_dir: str, quantile: float = 0.7) ->
     model = store(spark, model_input(spark, data_dir), "model_input_long")
     names = sorted(r[0] for r in values.select("analysis_name").distinct().collect())
     codes = sorted(r[0] for r in model.select("parm_cd").distinct().collect())
-    write_table(mx.to_wide(values, ["site_id", "sample_date"], "analysis_name", {"v": "value", "f": "flag"}, names)
+    labels = mx.distinct_labels(names)
+    names = [labels[n] for n in names]
+    write_table(mx.to_wide(values.replace(labels, subset="analysis_name"), ["site_id", "sample_date"], "analysis_name", {"v": "value", "f": "flag"}, names)
                 .withColumnsRenamed({f"v{n}": n for n in names}),
                 new_table_path(spark, "values_flags_wide"))
     write_table(mx.to_wide(model, ["gage", "sample_date"], "parm_cd", {"p": "value", "r": "remark"}, codes),

@@ -168,6 +168,17 @@ def attach_site_info(spark: SparkSession, data_dir: str) -> DataFrame:
                     "lat_dd", "long_dd", "huc8", "stream_name", "location")
 
 
+def legacy2_to_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State results of the alternate archive layout in the legacy archive layout."""
+    return ob.legacy2_to_legacy(_t(spark, data_dir, "legacy2_results"), _t(spark, data_dir, "crosswalk"))
+
+
+def legacy2_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State results of the alternate archive layout in the common observation layout."""
+    return ob.legacy2_to_observations(_t(spark, data_dir, "legacy2_results")).select(
+        "site_id", "org", "sample_date", "sample_time", "media", "characteristic", "fraction", "unit", "result", "detection_limit")
+
+
 def nwis_to_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """USGS samples in the common observation layout."""
     o = ob.nwis_to_observations(_t(spark, data_dir, "nwis_samples"), _t(spark, data_dir, "crosswalk"),

@@ -154,7 +154,7 @@ def load_report(spark: SparkSession, data_dir: str, baseline=ld.BASELINE, study=
 
 def supplement_network(spark: SparkSession, data_dir: str, sites=None) -> DataFrame:
     """Daily-derived annual loads supplemented with other sites' series from the annual table."""
-    a = annual_loads(spark, data_dir).select("site_no", F.col("water_year").alias("year"), "parameter", "load_kg")
+    a = stored_annual_loads(spark, data_dir).select("site_no", F.col("water_year").alias("year"), "parameter", "load_kg")
     table = _t(spark, data_dir, "annual_loads")
     b = table.select("site_no", "year", F.inline(F.array(
         F.struct(F.lit("total_p").alias("parameter"), F.col("p00665_kg").alias("load_kg")),

@@ -22,8 +22,9 @@ m AS (
   SELECT site_no, parameter_cd, avg(percent) AS m FROM pct
   WHERE site_no <> 'Total' AND component = 'CQTC' AND iboot >= 1
     AND parameter_cd IN ('00600', '00630', '00625', '00610', '00665', '00666', '00667', '00530', '99220')
-  GROUP BY ALL HAVING avg(percent) IS NOT NULL)
-SELECT p1, p2, CASE WHEN n_sites >= 2 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS r, n_sites
-FROM (SELECT a.parameter_cd AS p1, b.parameter_cd AS p2, regr_sxy(b.m, a.m) AS sxy, regr_sxx(b.m, a.m) AS sxx,
+  GROUP BY ALL HAVING avg(percent) IS NOT NULL),
+codes AS (SELECT unnest(['00600', '00630', '00625', '00610', '00665', '00666', '00667', '00530', '99220']) AS p)
+SELECT c1.p AS p1, c2.p AS p2, CASE WHEN n_sites >= 2 AND sxx > 0 AND syy > 0 THEN sxy / sqrt(sxx * syy) END AS r, coalesce(n_sites, 0) AS n_sites
+FROM codes c1 JOIN codes c2 ON c1.p < c2.p LEFT JOIN (SELECT a.parameter_cd AS p1, b.parameter_cd AS p2, regr_sxy(b.m, a.m) AS sxy, regr_sxx(b.m, a.m) AS sxx,
              regr_syy(b.m, a.m) AS syy, count(*) AS n_sites
-      FROM m a JOIN m b ON a.site_no = b.site_no AND a.parameter_cd < b.parameter_cd GROUP BY ALL)
+      FROM m a JOIN m b ON a.site_no = b.site_no AND a.parameter_cd < b.parameter_cd GROUP BY ALL) s ON s.p1 = c1.p AND s.p2 = c2.p
