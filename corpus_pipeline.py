@@ -30,7 +30,7 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each group of near-duplicates."""
-    dropped = near_duplicate_groups(docs).where("not kept").select("doc_id")
+    dropped = store(spark, near_duplicate_groups(docs).where("not kept").select("doc_id").distinct(), "near-duplicates")
     return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
 
 
