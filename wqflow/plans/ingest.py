@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from wqflow.functions.values import five_digit_code, parse_number
 from wqflow.operators.clean import NWIS_CODES, screen_nwis, screen_wqp, value_text_is_numeric_or_empty
 from wqflow.sources import tables as T
-from wqflow.sources.sinks import report, store, write_table
-from wqflow.session import new_table_path
+from wqflow.sources.sinks import publish, report
 
 
 def _portal_typed(raw: DataFrame) -> DataFrame:
@@ -34,9 +33,9 @@ def ingest_wqp_results(spark: SparkSession, data_dir: str) -> DataFrame:
     good = value_text_is_numeric_or_empty()
     quarantine = (screened.filter(~good).withColumn("reason", F.lit("value text is not a number"))
                   .observe(quarantined_obs, F.count("*").alias("rows")))
-    write_table(quarantine, new_table_path(spark, "wqp_quarantine"))
-    typed = store(spark, _portal_typed(screened.filter(good)).observe(kept_obs, F.count("*").alias("rows")),
-                  "wqp_results")
+    publish(spark, quarantine, "wqp_quarantine")
+    typed = publish(spark, _portal_typed(screened.filter(good)).observe(kept_obs, F.count("*").alias("rows")),
+                    "wqp_results")
     n_read, kept, quarantined = read_obs.get["rows"], kept_obs.get["rows"], quarantined_obs.get["rows"]
     report("ingest_wqp_results", {"read": n_read, "screened_out": n_read - kept - quarantined,
                                   "quarantined": quarantined, "kept": kept})
@@ -58,7 +57,7 @@ def ingest_nwis_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = screen_nwis(raw).select(
         "site_no", "sample_dt", "sample_tm", F.col("sample_start_time_datum_cd").alias("tz"),
         five_digit_code("parm_cd").alias("parm_cd"), "remark_cd", "result_va", "retrieved_at")
-    out = store(spark, typed, "nwis_samples")
+    out = publish(spark, typed, "nwis_samples")
     report("ingest_nwis_samples", dict(seen.get))
     return out
 
@@ -78,7 +77,7 @@ def ingest_legacy_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = legacy_typed(T.read_table(spark, data_dir, "legacy_results")).observe(
         seen, F.count("*").alias("read"), F.count(F.when(F.col("result").isNull(), 1)).alias("dropped_no_result"),
         F.count(F.when(F.col("result").isNotNull() & F.col("start_date").isNull(), 1)).alias("dropped_no_date"))
-    out = store(spark, typed.filter(F.col("result").isNotNull() & F.col("start_date").isNotNull()), "legacy_staged")
+    out = publish(spark, typed.filter(F.col("result").isNotNull() & F.col("start_date").isNotNull()), "legacy_staged")
     report("ingest_legacy_archive", dict(seen.get))
     return out
 
@@ -108,7 +107,7 @@ def archive_annual_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     long = (T.read_annual_loads(T.read_table(spark, data_dir, "annual_loads"))
             .filter(F.col("measure") == "kg")
             .select("site_no", "year", "parameter_cd", "value", F.lit("kg").alias("unit")))
-    back = store(spark, long, "annual_load_archive", partition_by="parameter_cd")
+    back = publish(spark, long, "annual_load_archive", partition_by="parameter_cd")
     written, read = long.count(), back.count()
     report("archive_annual_loads", {"written": written, "read_back": read})
     if written != read:

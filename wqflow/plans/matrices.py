@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wqflow.operators import legacy as lg
 from wqflow.operators import matrices as mx
 from wqflow.sources import tables as T
-from wqflow.sources.sinks import report, store, write_table
-from wqflow.session import new_table_path
+from wqflow.sources.sinks import publish, report, scratch_tables, store
 
 
 def _t(spark, data_dir, name):
@@ -49,11 +48,11 @@ def build_matrices(spark: SparkSession, data_dir: str, quantile: float = 0.7) ->
     codes = sorted(r[0] for r in model.select("parm_cd").distinct().collect())
     labels = mx.distinct_labels(names)
     names = [labels[n] for n in names]
-    write_table(mx.to_wide(values.replace(labels, subset="analysis_name"), ["site_id", "sample_date"], "analysis_name", {"v": "value", "f": "flag"}, names)
-                .withColumnsRenamed({f"v{n}": n for n in names}),
-                new_table_path(spark, "values_flags_wide"))
-    write_table(mx.to_wide(model, ["gage", "sample_date"], "parm_cd", {"p": "value", "r": "remark"}, codes),
-                new_table_path(spark, "model_input_wide"))
+    publish(spark, mx.to_wide(values.replace(labels, subset="analysis_name"), ["site_id", "sample_date"], "analysis_name", {"v": "value", "f": "flag"}, names)
+            .withColumnsRenamed({f"v{n}": n for n in names}),
+            "values_flags_wide")
+    publish(spark, mx.to_wide(model, ["gage", "sample_date"], "parm_cd", {"p": "value", "r": "remark"}, codes),
+            "model_input_wide")
     v = values.select(F.lit("values").alias("matrix"), F.col("site_id").alias("id"), "sample_date",
                       F.col("analysis_name").alias("name"), "value",
                       F.when(F.col("flag"), "true").otherwise("false").alias("mark"))
@@ -111,14 +110,17 @@ def backfill_legacy(spark: SparkSession, data_dir: str, merge: str = "row") -> D
     """Back-fill the model input with legacy data and store the merged table.
 
     The modern matrix is written first and reused by the gap test, the merge and
-    the overlap report.
+    the overlap report.  Rows are counted while the tables are written.
     """
-    modern = store(spark, model_input(spark, data_dir), "model_input_modern")
-    staged = store(spark, _rekeyed(spark, data_dir), "legacy_staged_gage")
-    gaps = lg.legacy_gap_rows(staged, modern)
-    legacy = store(spark, lg.fill_legacy_nutrients(lg.pivot_legacy(gaps)), "legacy_filled")
-    merged = store(spark, lg.merge_legacy_modern(legacy, modern, merge), "model_input_merged")
-    report("backfill_legacy", {"staged_legacy_rows": staged.count(), "gap_rows": gaps.count(),
-                               "overlapping_gage_days": lg.overlapping_site_days(legacy, modern).count(),
-                               "merged_rows": merged.count()})
+    staged, gap, stored = Observation("staged"), Observation("gap"), Observation("merged")
+    rows = F.count("*").alias("rows")
+    with scratch_tables(spark) as scratch:
+        modern = scratch(model_input(spark, data_dir), "modern")
+        rekeyed = scratch(_rekeyed(spark, data_dir).observe(staged, rows), "rekeyed")
+        gaps = lg.legacy_gap_rows(rekeyed, modern).observe(gap, rows)
+        legacy = scratch(lg.fill_legacy_nutrients(lg.pivot_legacy(gaps)), "filled")
+        merged = publish(spark, lg.merge_legacy_modern(legacy, modern, merge).observe(stored, rows), "model_input_merged")
+        overlap = lg.overlapping_site_days(legacy, modern).count()
+    report("backfill_legacy", {"staged_legacy_rows": staged.get["rows"], "gap_rows": gap.get["rows"],
+                               "overlapping_gage_days": overlap, "merged_rows": stored.get["rows"]})
     return merged

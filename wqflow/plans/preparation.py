@@ -14,7 +14,7 @@ from wqflow.operators import lookup as lk
 from wqflow.operators import observations as ob
 from wqflow.operators.matrices import cleaned_portal_values
 from wqflow.sources import tables as T
-from wqflow.sources.sinks import report, store
+from wqflow.sources.sinks import publish, report, scratch_tables
 
 
 def _t(spark, data_dir, name):
@@ -337,15 +337,16 @@ def harmonise_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     The deduplicated rows are written once and read back, so the two pairing
     self-joins and the final union start from stored files rather than from the
     raw sources.  Row counts per source are observed while the tables are
-    written, without extra passes.  Each run writes a fresh table from the raw
-    sources, so derived rows are never doubled.
+    written, without extra passes.  Each run replaces the stored table
+    ``observations`` from the raw sources, so derived rows are never doubled.
     """
     src = harmonised_sources(spark, data_dir)
     mapped, stored = Observation("mapped"), Observation("stored")
     union = ob.union_sources(src["portal"], src["usgs"], src["legacy"]).observe(mapped, *_rank_counts())
-    deduped = store(spark, ob.dedupe_observations(union), "observations_deduped")
-    out = store(spark, harmonise_frame(spark, data_dir, deduped).select(*HARMONISED_COLUMNS).observe(
-        stored, *_rank_counts()), "observations")
+    with scratch_tables(spark) as scratch:
+        deduped = scratch(ob.dedupe_observations(union), "deduped")
+        out = publish(spark, harmonise_frame(spark, data_dir, deduped).select(*HARMONISED_COLUMNS).observe(
+            stored, *_rank_counts()), "observations")
     report("harmonise_observations", {**{f"mapped_{k}": v for k, v in mapped.get.items()},
                                       **{f"stored_{k}": v for k, v in stored.get.items()}})
     return out

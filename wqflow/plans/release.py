@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from wqflow.operators import loads as ld
 from wqflow.operators import release as rl
 from wqflow.sources import tables as T
-from wqflow.sources.sinks import report
-from wqflow.session import new_table_path
+from wqflow.sources.sinks import publish
 
 
 def _t(spark, data_dir, name):
@@ -38,7 +37,7 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cut_release(spark: SparkSession, data_dir: str, blank_cells=(), first_year: int = 1976) -> DataFrame:
-    """Correct, keep years from ``first_year``, rename, and write the release CSV."""
+    """Correct, keep years from ``first_year``, rename, write the release CSV and return it read back."""
     table = _t(spark, data_dir, "annual_loads").filter(F.col("year") >= first_year)
     long = rl.correct_annual_loads(T.read_annual_loads(table), blank_cells)
     key = ["site_no", "year"]
@@ -46,7 +45,4 @@ def cut_release(spark: SparkSession, data_dir: str, blank_cells=(), first_year:
             .groupBy(*key).pivot("__c", [c for c, _, _ in T.load_columns(table.columns)]).agg(F.first("value")))
     wide = wide.join(table.select(*key, "mean_flow_cms"), key, "left")
     release = rl.to_release(wide)
-    path = new_table_path(spark, "release_csv")
-    release.write.option("header", True).csv(path)
-    report("cut_release", {"path": path})
-    return release
+    return publish(spark, release, "release_csv", fmt="csv", header="true")

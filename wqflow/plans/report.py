@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wqflow.functions.values import KG_PER_LB
 from wqflow.operators import loads as ld
 from wqflow.sources import tables as T
-from wqflow.sources.sinks import report, store
+from wqflow.sources.sinks import publish, report, store
 
 
 def _t(spark, data_dir, name):
@@ -147,7 +147,7 @@ def report_frame(spark: SparkSession, data_dir: str, baseline=ld.BASELINE, study
 
 def load_report(spark: SparkSession, data_dir: str, baseline=ld.BASELINE, study=ld.STUDY) -> DataFrame:
     """How much each river's and the state's load, yield and flow changed; stored as report tables."""
-    out = store(spark, report_frame(spark, data_dir, baseline, study), "load_report", partition_by="mode")
+    out = publish(spark, report_frame(spark, data_dir, baseline, study), "load_report", partition_by="mode")
     report("load_report", {"rows": out.count()})
     return out
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wqflow.operators import matrices as mx
 from wqflow.operators import trends as tr
 from wqflow.sources import tables as T
-from wqflow.sources.sinks import report, store
+from wqflow.sources.sinks import publish, report, store
 
 
 def daily_values(spark: SparkSession, data_dir: str, quantile: float = 0.7) -> DataFrame:
@@ -47,7 +47,7 @@ def seasonal_mann_kendall(spark: SparkSession, data_dir: str, start: int = 1978,
 
 def trend_analysis(spark: SparkSession, data_dir: str, periods=tr.DEFAULT_PERIODS) -> DataFrame:
     """Seasonal slope, p-value and month count for every site, analysis and period; stored."""
-    out = store(spark, trend_frame(spark, data_dir, periods), "trends")
+    out = publish(spark, trend_frame(spark, data_dir, periods), "trends")
     report("trend_analysis", {"rows": out.count()})
     return out
 

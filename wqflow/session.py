@@ -49,7 +49,8 @@ def storage_root(spark: SparkSession) -> str:
     if not root:
         if context.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the driver and all executors")
-        root = tempfile.mkdtemp(prefix="wqflow-")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wqflow-"))
+        root = context.getCheckpointDir()
     if not context.getCheckpointDir():
         context.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,20 +1,30 @@
-"""Writing tables to the shared store and reading them back."""
+"""Writing tables to the shared store and reading them back.
+
+``publish`` writes a result under a stable name, and ``read_published`` reads its newest version.  ``store`` writes
+an intermediate table that a returned plan still reads; ``scratch_tables`` does so for tables that a job needs only
+while it runs, and removes them.
+"""
 
 from __future__ import annotations
 
+import json
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from wqflow.session import new_table_path
+from wqflow.session import new_table_path, storage_root
 
 log = logging.getLogger("wqflow")
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None,
-                fmt: str = "parquet") -> str:
+                fmt: str = "parquet", **options) -> str:
     """Write a DataFrame as a new table folder and return its path (an existing folder is an error by default)."""
-    writer = df.write.mode(mode).format(fmt)
+    writer = df.write.mode(mode).format(fmt).options(**options)
     if partition_by:
         writer = writer.partitionBy(*([partition_by] if isinstance(partition_by, str) else partition_by))
     writer.save(path)
@@ -33,6 +43,51 @@ def store(spark: SparkSession, df: DataFrame, name: str, partition_by=None) -> D
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def publish(spark: SparkSession, df: DataFrame, name: str, partition_by=None, fmt: str = "parquet",
+            **options) -> DataFrame:
+    """Write ``df`` as the newest version of the stored table ``name`` and return it read back.
+
+    Every version has a folder of its own and is entered in the table's list of versions once it is complete.  So a
+    rerun replaces the table in one step, a failed write leaves the previous version in place, and plans that still
+    read that version, even the one being written, are not disturbed.
+    """
+    path = write_table(df, new_table_path(spark, name), partition_by=partition_by, fmt=fmt, **options)
+    spark.range(0, 1, 1, 1).select(
+        F.lit(path.rsplit("/", 1)[1]).alias("version"), F.lit(df.schema.json()).alias("columns"), F.lit(fmt).alias("format"),
+        F.lit(json.dumps(options)).alias("options"), F.current_timestamp().alias("written_at"),
+    ).write.mode("append").parquet(_versions(spark, name))
+    log.info("published %s as %s", name, path)
+    return read_published(spark, name)
+
+
+def _versions(spark: SparkSession, name: str) -> str:
+    return f"{storage_root(spark)}/wqflow/{name}/versions"
+
+
+def read_published(spark: SparkSession, name: str) -> DataFrame:
+    """The newest complete version of the stored table ``name``."""
+    newest = spark.read.parquet(_versions(spark, name)).orderBy(F.desc("written_at"), "version").first()
+    schema = StructType.fromJson(json.loads(newest["columns"]))
+    return (spark.read.format(newest["format"]).options(**json.loads(newest["options"])).schema(schema)
+            .load(f"{storage_root(spark)}/wqflow/{name}/{newest['version']}").select(*(F.col("`" + c.replace("`", "``") + "`") for c in schema.names)))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function (df, name) that writes an intermediate table and reads it back, for use inside the block.
+
+    The tables lie in a folder that is made here, and removed with them when the block ends.
+    """
+    folder = new_table_path(spark, "scratch")
+    made = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = made.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(made)
+    try:
+        yield lambda df, name: spark.read.schema(df.schema).parquet(write_table(df, f"{folder}/{name}"))
+    finally:
+        files.delete(made, True)
+
+
 def report(name: str, counts: dict) -> dict:
     """Log a job's row counts and return them."""
     log.info("%s: %s", name, ", ".join(f"{k}={v}" for k, v in counts.items()))
