@@ -3,6 +3,8 @@
 import datetime as dt
 import tempfile
 
+import pytest
+
 from wqflow.streaming.upsert import compact, read_current, run_upsert
 
 import builders as B
@@ -35,7 +37,7 @@ def _exports(spark, folder):
 def test_upsert_survives_a_restart(spark):
     base = tempfile.mkdtemp(prefix="wqflow-upsert-")
     schema = _exports(spark, f"{base}/exports")
-    run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema, stop_after_batches=1)
+    run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema, most=1)
     run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema)
     run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema)
     got = {(r["activity_identifier"], r["result_sample_fraction_text"]): r["result_measure_value"]
@@ -61,3 +63,36 @@ def test_progress_records_the_last_applied_export(spark):
     schema = _exports(spark, f"{base}/exports")
     run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema)
     assert applied_through(spark, f"{base}/store") == dt.datetime(2001, 1, 1) + dt.timedelta(days=3000)
+
+
+def test_exports_of_many_files_are_applied_in_order(spark):
+    from wqflow.streaming.upsert import applied_through
+
+    base, t0 = tempfile.mkdtemp(prefix="wqflow-order-"), dt.datetime(2001, 1, 1)
+    for export in (3, 1, 2):  # written out of order, so that the files' own times mislead
+        rows = [{"activity_identifier": str(i), "result_measure_value": str(export),
+                 "retrieved_at": t0 + dt.timedelta(days=export)} for i in range(6)]
+        B.wqp(spark, *rows).repartition(4).write.parquet(f"{base}/exports/export={export:03d}")
+    schema = B.wqp(spark, {}).schema.add("export", "integer")
+    for export in (1, 2, 3):
+        assert run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema, most=1) == 1
+        assert applied_through(spark, f"{base}/store") == t0 + dt.timedelta(days=export)
+        assert {r["result_measure_value"] for r in read_current(spark, f"{base}/store").collect()} == {str(export)}
+    assert run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema) == 0
+
+
+def test_an_export_cut_off_before_its_entry_is_applied_again(spark, monkeypatch):
+    from wqflow.streaming import upsert
+
+    base = tempfile.mkdtemp(prefix="wqflow-cut-")
+    schema = _exports(spark, f"{base}/exports")
+
+    def cut_off(*_):
+        raise RuntimeError("made up for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(upsert, "record_progress", cut_off)
+        with pytest.raises(Exception):
+            run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema)
+    assert run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema) == 4
+    assert read_current(spark, f"{base}/store").count() == 4

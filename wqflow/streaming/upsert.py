@@ -1,25 +1,25 @@
 """Upserting portal result exports into a stored results table with Structured Streaming.
 
-Exports arrive as Parquet files in a folder.  A file stream reads them in
-batches; every micro-batch is reduced to one row per result key and appended as
-partition ``batch_id=<n>`` of the stored table.  Nothing is ever deleted or
-rewritten: if a batch is replayed after a crash between its write and its
-commit, its rows are appended again, and the resolution below treats such exact
-repeats as one row.  Structured Streaming's checkpoint records which files and
-batches were committed, so a stop and restart neither loses nor skips a batch,
-and a small progress table records the last applied export time of each batch.
-
-The current table is the winner per key over all batch partitions: the row with
-the latest export time, then the greatest value text (NULL lowest).  Because that
-choice is associative and commutative, the result does not depend on batch sizes,
-batch order or restarts.  Resolving is one hash aggregate with a map-side partial
-step; ``compact`` folds all batches into a base snapshot when reads grow costly.
+Exports arrive in order of export time as numbered folders of Parquet files,
+``export=001`` and so on.  Each is applied as one
+stream of its own, in the order of the numbers: its rows are reduced to one per result key and appended as partition
+``batch_id=<n>`` of the stored table, then its last export time is entered in a small progress table.  A restart goes
+on with the first export that has no entry there.
+
+Nothing is ever deleted or rewritten.  If a run ends between the two writes, the export's stream is run again from its
+checkpoint and its rows may be appended twice; the resolution below treats such exact repeats as one row.
+
+The current table is the winner per key over all batch partitions: the row with the latest export time, then the
+greatest value text (NULL lowest).  That choice is associative and commutative, so the result does not depend on how
+rows are split into exports, or on restarts.  Resolving is one aggregate with a map-side partial step; ``compact``
+folds all batches into a base snapshot when reads grow costly.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 RESULT_KEY = ("monitoring_location_identifier", "activity_identifier", "characteristic_name",
               "result_sample_fraction_text", "result_measure_unit_code")
@@ -41,38 +41,45 @@ def current_rows(rows: DataFrame, key=RESULT_KEY) -> DataFrame:
             .select(*key, *[F.col(f"__w.{c}").alias(c) for c in cols]))
 
 
-def _merge_batch(store_dir: str):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        # Progress metrics are observed while the batch is written, so the batch is read once.
-        seen = Observation(f"upsert_batch_{batch_id}")
+def _append_batch(store_dir: str, export: int):
+    def append(batch: DataFrame, _: int) -> None:
+        # The last export time is observed while the batch is written, so the batch is read once.
+        seen = Observation(f"export_{export}")
         observed = batch.observe(seen, F.max("retrieved_at").alias("applied_through"), F.count("*").alias("rows"))
-        reduced = current_rows(observed.select(*RESULT_KEY, *PAYLOAD)).withColumn("batch_id", F.lit(batch_id))
+        reduced = current_rows(observed.select(*RESULT_KEY, *PAYLOAD)).withColumn("batch_id", F.lit(export))
         reduced.write.mode("append").partitionBy("batch_id").parquet(f"{store_dir}/batches")
-        m = seen.get
-        progress = batch.sparkSession.createDataFrame(
-            [(m["applied_through"], m["rows"], batch_id)], "applied_through timestamp_ntz, rows long, batch_id long")
-        progress.write.mode("append").parquet(f"{store_dir}/progress")
-    return merge
+        record_progress(batch.sparkSession, store_dir, export, seen.get)
+    return append
 
 
-def run_upsert(spark: SparkSession, exports_dir: str, store_dir: str, checkpoint_dir: str, schema,
-               files_per_batch: int = 1, stop_after_batches: int | None = None) -> int:
-    """Apply all exports not yet applied; returns the number of batches run in this call.
+def record_progress(spark: SparkSession, store_dir: str, export: int, seen: dict) -> None:
+    """Enter an export as applied, with its last export time and number of rows."""
+    spark.createDataFrame([(seen["applied_through"], seen["rows"], export)],
+                          "applied_through timestamp_ntz, rows long, batch_id long").write.mode("append").parquet(
+        f"{store_dir}/progress")
 
-    ``stop_after_batches`` stops the stream early (as an interrupted load would);
-    a later call resumes from the checkpoint.
-    """
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-              .parquet(exports_dir))
-    query = (stream.writeStream.foreachBatch(_merge_batch(store_dir))
-             .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start())
-    if stop_after_batches is None:
-        query.awaitTermination()
-    else:
-        while query.isActive and len(query.recentProgress) < stop_after_batches:
-            query.awaitTermination(0.2)
-        query.stop()
-    return len([p for p in query.recentProgress if p.get("numInputRows", 0) > 0])
+
+def pending_exports(spark: SparkSession, exports_dir: str, store_dir: str, schema) -> list[int]:
+    """Numbers of the exports that the progress table doesn't list, in order."""
+    arrived = spark.read.schema(schema).parquet(exports_dir).select("export").distinct()
+    # An empty frame in append mode makes the progress table exist before the first export is applied.
+    progress = "applied_through timestamp_ntz, rows long, batch_id long"
+    spark.createDataFrame([], progress).write.mode("append").parquet(f"{store_dir}/progress")
+    applied = spark.read.schema(progress).parquet(f"{store_dir}/progress").select(F.col("batch_id").alias("export"))
+    return [r["export"] for r in arrived.join(applied, "export", "left_anti").orderBy("export").collect()]
+
+
+def run_upsert(spark: SparkSession, exports_dir: str, store_dir: str, checkpoint_dir: str, schema,
+               most: int | None = None) -> int:
+    """Apply the exports not yet applied, at most ``most`` of them, in order; returns how many were applied."""
+    exports = pending_exports(spark, exports_dir, store_dir, schema)[:most]
+    columns = StructType([field for field in schema if field.name != "export"])
+    for export in exports:
+        stream = spark.readStream.schema(columns).parquet(f"{exports_dir}/export={export:03d}")
+        (stream.writeStream.foreachBatch(_append_batch(store_dir, export))
+         .option("checkpointLocation", f"{checkpoint_dir}/export={export:03d}")
+         .trigger(availableNow=True).start().awaitTermination())
+    return len(exports)
 
 
 def read_current(spark: SparkSession, store_dir: str, base_dir: str | None = None,
