@@ -88,6 +88,41 @@ def test_leaks_with_and_without_edits(spark):
     assert all(r.first_word == 30 and r.distance == 0 for r in got if r.doc_id % 4 == 0)
 
 
+def test_leaks_at_the_limit_of_edits(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(5))
+    items = [(i, " ".join(word() for _ in range(rng.randint(10, 80)))) for i in range(300)]
+    texts = []
+    for i, item in items:
+        words = item.split()
+        for _ in range(len(words) // 5):
+            place, change = rng.randrange(len(words)), i % 4 if i % 4 < 3 else rng.randrange(3)
+            words[place:place + (change != 0)] = [] if change == 1 else [word()]
+        around = [[word() for _ in range(rng.choice([0, 20]))] for _ in range(2)]
+        texts.append((i, " ".join(around[0] + words + around[1])))
+    got = decontamination.benchmark_leaks(
+        documents(spark, texts), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert all(r.doc_id == r.item_id and r.distance <= len(items[r.item_id][1].split()) // 5 for r in got)
+    assert len(got) >= 0.98 * len(items)
+
+
+def test_nearest_run_matches_a_plain_search():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            row, above = [i], row
+            for j, y in enumerate(b, 1):
+                row.append(min(above[j] + 1, row[-1] + 1, above[j - 1] + (x != y)))
+        return row[-1]
+
+    rng = random.Random(3)
+    for _ in range(150):
+        item, words = ([rng.randrange(4) for _ in range(rng.randint(low, 9))] for low in (1, 0))
+        least = min(distance(item, words[i:j]) for i in range(len(words) + 1) for j in range(i, len(words) + 1))
+        found, start, length = decontamination.nearest_run(item, words)
+        assert found == least == distance(item, words[start:start + length])
+
+
 def test_site_lines(spark):
     texts = [(i, f"menu\nown {i}\n\n menu ") for i in range(20)] + [(50 + i, "menu\nrare") for i in range(2)] + [(90, None), (91, "menu")]
     sources = {i: "b" for i in range(50, 52)} | {90: None}

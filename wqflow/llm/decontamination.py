@@ -11,7 +11,7 @@ words inserted, deleted or replaced.
    edit, so a small edit distance becomes a small Hamming distance.
 3. Random positions of the embedding are sampled into a key, again and again; a window that shares a key with an item
    of its length is a candidate.  The number of keys follows from the recall that is aimed at.
-4. The edit distance of each candidate is computed exactly.
+4. Around each candidate, the run of words with the smallest edit distance to the item is searched exactly.
 """
 
 from __future__ import annotations
@@ -30,10 +30,10 @@ from wqflow.sources.tables import read_table
 EDITS, RECALL = 0.2, 0.99
 
 #: Positions in a key, and the share of equal positions that is expected in embeddings at the limit of edits.
-POSITIONS, AGREEMENT = 3, 0.5
+POSITIONS, AGREEMENT = 3, 0.4
 
-#: Random walks; each serves an equal share of the keys.
-WALKS = 4
+#: Random walks; each serves an equal share of the keys.  One walk may fall out of step for good, so many are taken.
+WALKS = 16
 
 #: Items with fewer words are too short to tell a leak from common speech.
 LEAST_WORDS = 8
@@ -46,11 +46,16 @@ def allowed_edits(n: int) -> int:
     return int(EDITS * n)
 
 
+def steps(size: np.ndarray) -> np.ndarray:
+    """Steps of a walk over ``size`` words: few enough that it rarely runs past them, where all windows would agree."""
+    return 3 * size // 2
+
+
 def embed(words: np.ndarray, start: np.ndarray, size: np.ndarray, walk: int) -> np.ndarray:
-    """CGK embedding, of three steps per word, of the windows of ``size`` words that begin at ``start``."""
+    """CGK embedding of the windows of ``size`` words that begin at ``start``, one row per step."""
     padded = np.append(words, np.uint64(0))
     at, end = start.copy(), start + size
-    out = np.empty((3 * int(size.max(initial=0)), len(start)), np.uint64)
+    out = np.empty((int(steps(size).max(initial=0)), len(start)), np.uint64)
     for step in range(len(out)):
         out[step] = padded[np.where(at < end, at, len(words))]
         at += (mix(out[step], 1000 * walk + step) >> np.uint64(63)).astype(np.int64)
@@ -66,25 +71,38 @@ def sampled_keys(words: np.ndarray, start: np.ndarray, size: np.ndarray, recall:
         for turn, places in enumerate(np.random.default_rng(walk).random((repeats, POSITIONS))):
             key = size.astype(np.uint64) * np.uint64(WALKS * repeats) + np.uint64(walk * repeats + turn)
             for place in places:
-                key = mix(key ^ embedded[(place * 3 * size).astype(np.int64), np.arange(len(start))], 5)
+                key = mix(key ^ embedded[(place * steps(size)).astype(np.int64), np.arange(len(start))], 5)
             keys.append(key)
     return np.array(keys)
 
 
-def edit_distance(a: list[int], b: list[int]) -> int:
-    """Words to insert, delete or replace to turn ``a`` into ``b``; a column of the table is two numbers' bits."""
+def edit_distances(a: list[int], b: list[int], anywhere: bool = False) -> list[int]:
+    """Words to insert, delete or replace to turn ``a`` into ``b[:j]``, for every ``j`` from 0.
+
+    With ``anywhere``, into the run that ends before ``j`` and is nearest to ``a``.  A column of the table of distances
+    is held as the bits of two numbers.
+    """
     full, last, places = (1 << len(a)) - 1, 1 << len(a) >> 1, {}
     for i, x in enumerate(a):
         places[x] = places.get(x, 0) | 1 << i
-    up, down, distance = full, 0, len(a)
+    up, down, distances = full, 0, [len(a)]
     for y in b:
         same = places.get(y, 0)
         level = (((same & up) + up) ^ up) | same
         rise, fall = (down | ~(level | up)) & full, up & level
-        distance += bool(rise & last) - bool(fall & last)
-        rise = (rise << 1 | 1) & full
+        distances.append(distances[-1] + bool(rise & last) - bool(fall & last))
+        rise = (rise << 1 | (not anywhere)) & full
         up, down = (fall << 1 | ~(same | down | rise)) & full, rise & (same | down)
-    return distance if a else len(b)
+    return distances
+
+
+def nearest_run(item: list[int], words: list[int]) -> tuple[int, int, int]:
+    """Edit distance, start and length of the first and shortest run of ``words`` that is nearest to ``item``."""
+    ends = edit_distances(item, words, anywhere=True)
+    distance = min(ends)
+    end = ends.index(distance)
+    length = edit_distances(item[::-1], words[:end][::-1]).index(distance)
+    return distance, end - length, length
 
 
 class Items:
@@ -147,24 +165,35 @@ def window_pairs(hashes: np.ndarray) -> np.ndarray:
     return slice_hashes(hashes, start, start + 2, WORD_POWERS)
 
 
-def found_items(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int]]:
-    """(text number, item number, first word, edit distance) of the best place of each item in each text."""
-    words = find_words(texts, lower=True)
-    best: dict[tuple[int, int], tuple[int, int]] = {}
+def spaced(words: Words, gap: int) -> Words:
+    """The words with ``gap`` empty places after each text, so that a window may reach past the text's end."""
+    hashes = np.zeros(len(words.hashes) + gap * (len(words.first) - 1), np.uint64)
+    hashes[np.arange(len(words.hashes)) + gap * words.texts_of()] = words.hashes
+    return words._replace(hashes=hashes, first=words.first + gap * np.arange(len(words.first)))
+
+
+def found_items(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int, int]]:
+    """(text number, item number, edit distance, first word, words) of the best place of each item in each text."""
+    words = spaced(find_words(texts, lower=True), allowed_edits(int(items.sizes.max(initial=0))))
+    best: dict[tuple[int, int], tuple[int, int, int]] = {}
     for start, item in items.candidates(words):
         text = int(np.searchsorted(words.first, start, "right")) - 1
-        if best.get((text, item), (1, 0))[0]:
+        if best.get((text, item), (1,))[0]:
             size = len(items.words[item])
-            distance = edit_distance(words.hashes[start:start + size].tolist(), items.words[item].tolist())
-            if distance <= allowed_edits(size):
-                here = distance, start - int(words.first[text])
+            edits, first = allowed_edits(size), int(words.first[text])
+            low, high = max(first, start - edits), min(int(words.first[text + 1]), start + size + edits)
+            distance, at, length = nearest_run(items.words[item].tolist(), words.hashes[low:high].tolist())
+            if distance <= edits:
+                here = distance, low + at - first, length
                 best[text, item] = min(here, best.get((text, item), here))
-    return [(text, item, start, distance) for (text, item), (distance, start) in sorted(best.items())]
+    return [(*pair, *place) for pair, place in sorted(best.items())]
 
 
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items in documents: ``doc_id``, ``item_id``, ``first_word`` (from 0), ``n_words``, ``distance``.
 
+    ``n_words`` is the length of the run found, which differs from the item's where words were inserted or deleted.
+
     One row per row of ``documents`` and item, for the place with the fewest edits.  Null or blank texts hold nothing,
     and null, blank or very short items are found nowhere.  The benchmark is read in blocks of ``BLOCK`` items, with
     one pass over the documents for each, so what a task holds is bounded whatever its size.
@@ -180,8 +209,8 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                 ) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, limit=3 << 20):
                 ids = batch.column("doc_id")
-                found = [(ids[text].as_py(), items.ids[item], start, len(items.words[item]), distance)
-                         for text, item, start, distance in found_items(batch.column("text"), items)]
+                found = [(ids[text].as_py(), items.ids[item], start, length, distance)
+                         for text, item, distance, start, length in found_items(batch.column("text"), items)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(list(c), pa.int64()) for c in (zip(*found) if found else [()] * 5)],
                     ["doc_id", "item_id", "first_word", "n_words", "distance"])
