@@ -58,16 +58,17 @@ def _distinct_array(df: DataFrame, col: str):
     return df.select(F.array_sort(F.collect_set(col))).scalar()
 
 
-def network_rollup(values: DataFrame, network: DataFrame, site: str, year: str, value: str,
+def network_rollup(values: DataFrame, network: DataFrame, site: str, year: str, value: str | list[str],
                    by=(), nested: bool = True, require_present: bool = True) -> DataFrame:
     """Roll gage values up to rivers: (gage - upstream gage) x scale factor, or gage x scale.
 
     The output is dense over members x every year (x every ``by`` value) present in
-    ``values``; a missing gage or upstream value gives NULL, never 0.  ``values`` is
+    ``values``; a missing gage or upstream value gives NULL, never 0.  ``value`` names one
+    column or several, which are rolled up side by side.  ``values`` is
     read several times (year list, members present, gage and upstream joins), so
     pass a stored table rather than a plan over the daily data.
     """
-    by = list(by)
+    by, measures = list(by), _names(value)
     m = members(network)
     if require_present:
         m = m.join(values.select(F.col(site).alias("gage_id")).distinct(), "gage_id", "left_semi")
@@ -75,22 +76,20 @@ def network_rollup(values: DataFrame, network: DataFrame, site: str, year: str,
     for b in by:
         grid = grid.withColumn(b, F.explode(_distinct_array(values, b)))
     v = values.select(F.col(site).alias("__s"), F.col(year).alias("__y"), *[F.col(b).alias(f"__{b}") for b in by],
-                      F.col(value).alias("__v"))
+                      *[F.col(c).alias(f"__v_{c}") for c in measures])
     up = v.select(F.col("__s").alias("__us"), F.col("__y").alias("__uy"),
-                  *[F.col(f"__{b}").alias(f"__u{b}") for b in by], F.col("__v").alias("__uv"))
+                  *[F.col(f"__{b}").alias(f"__u{b}") for b in by],
+                  *[F.col(f"__v_{c}").alias(f"__uv_{c}") for c in measures])
     cond = (F.col("gage_id") == F.col("__s")) & (F.col(year) == F.col("__y"))
     ucond = (F.col("upstream_gage") == F.col("__us")) & (F.col(year) == F.col("__uy"))
     for b in by:
         cond = cond & (F.col(b) == F.col(f"__{b}"))
         ucond = ucond & (F.col(b) == F.col(f"__u{b}"))
     joined = grid.join(v, cond, "left").join(up, ucond, "left")
-    if nested:
-        rolled = F.when(F.col("upstream_gage").isNotNull(),
-                        (F.col("__v") - F.col("__uv")) * F.col("scale_factor")).otherwise(
-            F.col("__v") * F.col("scale_factor"))
-    else:
-        rolled = F.col("__v") * F.col("scale_factor")
-    return joined.select("river", "gage_id", year, *by, rolled.alias(value))
+    has_upstream = F.col("upstream_gage").isNotNull() if nested else F.lit(False)
+    rolled = [(F.when(has_upstream, F.col(f"__v_{c}") - F.col(f"__uv_{c}")).otherwise(F.col(f"__v_{c}"))
+               * F.col("scale_factor")).alias(c) for c in measures]
+    return joined.select("river", "gage_id", year, *by, *rolled)
 
 
 def network_loads(annual: DataFrame, network: DataFrame, nested: bool = True) -> DataFrame:
@@ -283,3 +282,18 @@ def select_network_members(network: DataFrame, annual_table: DataFrame, nested:
     return (annual_table.join(m.select("gage_id", "label"), F.col("site_no") == F.col("gage_id"), "inner")
             .select("gage_id", "label", "year", F.col("p00665_kg").alias("tp_kg"),
                     F.col("p00630_kg").alias("no3_kg")))
+
+
+def running_mean_loads(totals: DataFrame, years: int = 5, baseline=BASELINE) -> DataFrame:
+    """Mean over each row's water year and those before it, ``years`` in all, compared with the baseline mean.
+
+    The window counts calendar years, so a year without a row is missing rather than replaced by an earlier one.
+    """
+    series = Window.partitionBy("river", "parameter")
+    recent = series.orderBy("water_year").rangeBetween(1 - years, 0)
+    rows = totals.select(
+        "river", "water_year", "parameter", F.avg("value").over(recent).alias("running_mean"),
+        F.count("value").over(recent).alias("n_values"),
+        F.avg(F.when(F.col("water_year").between(*baseline), F.col("value"))).over(series).alias("baseline_mean"))
+    return rows.withColumn("pct", F.when(F.col("baseline_mean") != 0,
+                                         F.col("running_mean") / F.col("baseline_mean") * 100.0 - 100.0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wqflow.operators import agreement as ag
 from wqflow.operators import legacy as lg
 from wqflow.operators import matrices as mx
 from wqflow.sources import tables as T
@@ -124,3 +125,8 @@ def backfill_legacy(spark: SparkSession, data_dir: str, merge: str = "row") -> D
     report("backfill_legacy", {"staged_legacy_rows": staged.get["rows"], "gap_rows": gap.get["rows"],
                                "overlapping_gage_days": overlap, "merged_rows": stored.get["rows"]})
     return merged
+
+
+def assess_model_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which gage and parameter series have enough samples, values and daily flow for the load model."""
+    return ag.assess_series(model_input(spark, data_dir), T.read_daily_series(_t(spark, data_dir, "daily_flow")))

@@ -12,6 +12,7 @@ from wqflow.operators import censoring as cen
 from wqflow.operators import clean as cl
 from wqflow.operators import lookup as lk
 from wqflow.operators import observations as ob
+from wqflow.operators.agreement import source_differences
 from wqflow.operators.matrices import cleaned_portal_values
 from wqflow.sources import tables as T
 from wqflow.sources.sinks import publish, report, scratch_tables
@@ -350,3 +351,9 @@ def harmonise_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     report("harmonise_observations", {**{f"mapped_{k}": v for k, v in mapped.get.items()},
                                       **{f"stored_{k}": v for k, v in stored.get.items()}})
     return out
+
+
+def source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the sources agree where they report the same analyte at the same site on the same day."""
+    src = harmonised_sources(spark, data_dir)
+    return source_differences(ob.union_sources(src["portal"], src["usgs"], src["legacy"]))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wqflow.functions.values import KG_PER_LB
+from wqflow.operators import flow as fl
 from wqflow.operators import loads as ld
 from wqflow.sources import tables as T
 from wqflow.sources.sinks import publish, report, store
@@ -185,3 +186,21 @@ def order_rivers_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_network_members(spark: SparkSession, data_dir: str, nested: bool = False) -> DataFrame:
     """Annual loads of the network members selected by their nested flag."""
     return ld.select_network_members(_t(spark, data_dir, "gage_network"), _t(spark, data_dir, "annual_loads"), nested)
+
+
+def running_mean_loads(spark: SparkSession, data_dir: str, years: int = 5) -> DataFrame:
+    """River and statewide loads as running means, so that single wet or dry years don't mislead."""
+    return ld.running_mean_loads(ld.statewide_totals(stored_river_loads(spark, data_dir)), years)
+
+
+def load_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At which flows each gage carries its nutrient load: days and load share per zone of its flow-duration curve."""
+    return fl.load_duration(_series(spark, data_dir))
+
+
+def gap_filled_river_loads(spark: SparkSession, data_dir: str, longest: int = 31) -> DataFrame:
+    """River annual loads with short gaps in flow and concentration filled, beside the loads without filling."""
+    annual = store(spark, fl.gap_filled_annual_loads(_series(spark, data_dir), longest), "gap_filled_annual_loads")
+    rolled = ld.network_rollup(annual, _t(spark, data_dir, "gage_network"), "site_no", "water_year",
+                               ["load_kg", "unfilled_kg"], ["parameter"])
+    return rolled.select("river", "water_year", "parameter", "load_kg", "unfilled_kg")
