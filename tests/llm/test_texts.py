@@ -130,6 +130,12 @@ def test_site_lines(spark):
     assert got == {i: f"own {i}\n" for i in range(20)} | {50: "menu\nrare", 51: "menu\nrare", 90: None, 91: ""}
 
 
+def test_copies_of_a_page_are_no_boilerplate(spark):
+    texts = [(i, f"menu\nown {i}") for i in range(40)] + [(100 + i, "menu\nclean text\nin two lines") for i in range(20)]
+    got = {r.doc_id: r.text for r in site_lines.drop_site_lines(documents(spark, texts)).collect()}
+    assert got == {i: f"own {i}" for i in range(40)} | {100 + i: "clean text\nin two lines" for i in range(20)}
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     sources = {i: rng.choice(["a", "b", "b", "b", "c", None]) for i in range(900)}

@@ -25,13 +25,14 @@ def boilerplate_lines(documents: DataFrame, site: str = "source", ratio: float =
                       least_pages: int = LEAST_PAGES) -> DataFrame:
     """Per site, the keys of the lines on more than ``ratio`` of its pages: ``site``, ``keys``.
 
-    A site's list holds at most (distinct lines per page) / ``ratio`` keys, however many pages the site has.  A page
-    counts once per line.  Pages without a site count as one site.
+    Pages with the same lines count as one, in a line's pages and in the site's: copies of a text say nothing about
+    which of its lines are boilerplate.  A site's list holds at most (distinct lines per page) / ``ratio`` keys, however
+    many pages the site has.  A page counts once per line.  Pages without a site count as one site.
     """
     keys = F.array_distinct(F.filter(F.transform(F.split("text", "\n"), line_key), lambda key: key.isNotNull()))
-    pages = documents.select(F.col(site).alias("site"), "text")
-    lines = pages.select("site", F.explode(keys).alias("key")).groupBy("site", "key").agg(F.count("*").alias("pages"))
-    totals = documents.groupBy(F.col(site).alias("own_site")).agg(F.count("*").alias("all_pages"))
+    pages = documents.select(F.col(site).alias("site"), keys.alias("page")).distinct()
+    lines = pages.select("site", F.explode("page").alias("key")).groupBy("site", "key").agg(F.count("*").alias("pages"))
+    totals = pages.groupBy(F.col("site").alias("own_site")).agg(F.count("*").alias("all_pages"))
     return (lines.where(F.col("pages") >= least_pages)
             .join(totals, F.col("site").eqNullSafe(F.col("own_site")))
             .where(F.col("pages") > ratio * F.col("all_pages")).groupBy("site").agg(F.collect_list("key").alias("keys")))
