@@ -54,6 +54,12 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_duplicates_among_many_short_texts(spark):
+    texts = documents(spark, [(i, f"short text {i // 2}") for i in range(5000)]).coalesce(1)
+    got = near_duplicates.near_duplicate_groups(texts, 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(5000)}
+
+
 def test_repeated_passages_match_a_direct_search(spark):
     texts, size = word_lists(), 6
     seen, expected = {}, {}

@@ -48,7 +48,7 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
                                                   WORD_POWERS)])
     keys = np.unique((owner.astype(np.uint64) << np.uint64(52)) | (hashes >> np.uint64(12)))
     return keys & np.uint64(2**52 - 1), np.searchsorted(
-        keys, np.arange(len(texts) + 1, dtype=np.uint64) << np.uint64(52))
+        keys >> np.uint64(52), np.arange(len(texts) + 1, dtype=np.uint64))
 
 
 def sketches(shingles: np.ndarray, first: np.ndarray, bins: int = BINS) -> np.ndarray:
