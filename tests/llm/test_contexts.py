@@ -11,3 +11,13 @@ def test_context_of_known_addresses_finds_an_unknown_form(spark):
     assert found[0]["spans"] == found[0]["base"] == "email:17:32"
     assert found[8]["base"] == "" and found[8]["spans"] == "context:17:31"
     assert found[9]["spans"] == found[10]["spans"] == ""
+
+
+def test_context_of_known_phones_finds_national_numbers_and_accounts(spark):
+    # Made-up numbers; the card number fails its check digit.
+    unknown = ["555-123-4567", "(555) 123-4567", "123-45-6789", "12345678", "DE00 1234 5678 9012 3456 00"]
+    texts = [f"call me on +1 (212) 555-01{i} tonight" for i in range(10, 22)] + [f"call me on {x} tonight" for x in unknown]
+    texts += ["call me on 4111 1111 1111 1112 tonight", "lot 12345678 of 2019"]
+    found = [r["spans"] for r in personal_data(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()]
+    assert found == ["phone:11:28"] * 12 + [f"context:11:{11 + len(x)}" for x in unknown] + ["", ""]

@@ -1,8 +1,8 @@
 """Personal data by patterns, and by the contexts in which known data stand.
 
 Addresses, card and phone numbers with a fixed form are found by expressions.  They are then seeds for a bootstrap:
-each identifier-like word, one with several digits or an @, is an instance, and the word before it together with its
-shape is a lexical pattern.  Spark scores the graph of patterns and instances in rounds: a pattern is as good as the
+each of them, and each identifier-like word with several digits or an @, is an instance, and the words around it are its
+lexical patterns, whatever it looks like itself.  Spark scores the graph of patterns and instances in rounds: a pattern is as good as the
 instances that it meets, and an instance as good as its patterns.  Patterns that score high and were met by several
 different instances mark further identifiers, which the expressions don't know.
 """
@@ -30,7 +30,11 @@ EMAIL_DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-IDENTIFIER = re.compile(r"[^\s@]*@[^\s]+|[^\s0-9]*[0-9]\S*")
+SPACE = re.compile(r"\s")
+PUNCTUATION = ".,;:!?\"'()[]{}<>"
+
+#: A word with an @ or a digit; groups of digits that follow after single blanks belong to it.
+IDENTIFIER = re.compile(r"(?<!\S)(?:[^\s@]*+@\S+|[^\s0-9]*+[0-9]\S*+(?:(?<=[0-9)]) \(?[0-9]{2}[0-9().-]*+(?!\w)){0,8}+)")
 
 
 def digits(text: str) -> str:
@@ -65,29 +69,54 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def contexts(text: str, start: int, end: int) -> list[str]:
+    """Patterns of what stands at ``start:end``: the two words before it, and one word on either side."""
+    before, after = ([bare for word in part.lower().split() if (bare := word.strip(PUNCTUATION))]
+                     for part in (text[max(0, start - 60):start], text[end:end + 60]))
+    second, first, following = *["^", "^", *before][-2:], [*after, "$"][0]
+    return [f"{second} {first} _"] * (first != "^") + [f"{first} _ {following}"] * (first != "^" or following != "$")
+
+
+def failed_its_check(word: str) -> bool:
+    """Whether a word has the full form of an address, a card or a phone number, and yet isn't known as one."""
+    return bool(IP.fullmatch(word) or PHONE.fullmatch(word) or CARD.fullmatch(word) and 13 <= len(digits(word)) <= 19)
+
+
+def unknown_spans(text: str, known: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Identifier-like words apart from the ``known`` spans, which are in order.
+
+    Words with fewer than four digits and no @ are no identifiers, and neither are numbers of a fixed form that failed
+    its check, such as a card number with a wrong check digit.
+    """
+    at = 0
+    for low, high in [*known, (len(text) + 1, 0)]:
+        for match in IDENTIFIER.finditer(text, at, max(at, low)):
+            word = match[0].strip(PUNCTUATION)
+            start = match.start() + match[0].index(word)
+            if ")" in word and "(" not in word and text[start - 1:start] == "(":
+                start, word = start - 1, f"({word}"
+            if match.end() != low and ("@" in word or len(digits(word)) >= 4) and not failed_its_check(word):
+                yield start, start + len(word)
+        if high > at:
+            space = SPACE.search(text, high)
+            at = space.start() if space else len(text)
+
+
 def identifiers(text: str, known: list[tuple[str, int, int]]) -> list[dict]:
-    """Identifier-like words with their context: ``start``, ``end``, ``pattern``, ``instance``, ``seed``.
+    """Known data and identifier-like words, once per context: ``start``, ``end``, ``pattern``, ``instance``, ``seed``.
 
-    A word that overlaps known data is a seed.  Words with fewer than four digits and no @ are no identifiers, and
-    neither are numbers of a fixed form that failed its check, such as a card number with a wrong check digit.
+    Known data are seeds; those that overlap count as one.
     """
-    found, spans, at = [], sorted((start, end) for _, start, end in known), 0
-    for match in IDENTIFIER.finditer(text):
-        word = match[0].strip(".,;:!?\"'()[]{}<>")
-        if "@" not in word and len(digits(word)) < 4:
-            continue
-        start = match.start() + match[0].index(word)
-        end = start + len(word)
-        while at < len(spans) and spans[at][1] <= start:
-            at += 1
-        seed = at < len(spans) and spans[at][0] < end
-        if not seed and any(form.fullmatch(word) for form in (IP, CARD, PHONE)):
-            continue
-        before = text[max(0, start - 60):start].split()
-        shape = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "9", word))[:40]
-        found.append({"start": start, "end": end, "pattern": f"{before[-1].lower() if before else ''} {shape}",
-                      "instance": hashlib.md5(word.encode()).hexdigest(), "seed": seed})
-    return found
+    seeds: list[tuple[int, int]] = []
+    for start, end in sorted((start, end) for _, start, end in known):
+        if seeds and start < seeds[-1][1]:
+            first, last = seeds.pop()
+            start, end = first, max(last, end)
+        seeds.append((start, end))
+    return [{"start": start, "end": end, "pattern": pattern, "instance": hashlib.md5(text[start:end].encode()).hexdigest(),
+             "seed": seed}
+            for seed, spans in ((True, seeds), (False, unknown_spans(text, seeds)))
+            for start, end in spans for pattern in contexts(text, start, end)]
 
 
 def scan(documents: DataFrame) -> DataFrame:
