@@ -204,3 +204,21 @@ def test_empty_tables(spark):
                    decontamination.benchmark_leaks(none, items), site_lines.drop_site_lines(none), source_mixing.with_copies(none),
                    fingerprints.fingerprint_edits(none), personal_data.personal_data(none)):
         assert result.count() == 0
+
+
+def test_targets_follow_the_weights_also_beside_a_source_without_words(spark):
+    # Sources a to f weigh 5, 2, 1, 5, 2, 1; b has no words, and c and d are too small for their shares.
+    sizes = {"a": 4000, "b": 0, "c": 30, "d": 200, "e": 3000, "f": 5000}
+    texts = [(i, "w " * 10 if size else " \n", source) for source, size in sizes.items() for i in range(max(size // 10, 3))]
+    rows = documents(spark, [(i, text) for i, (_, text, _) in enumerate(texts)], {i: source for i, (_, _, source) in enumerate(texts)})
+    weights, left, targets = dict(zip("abcdef", (5, 2, 1, 5, 2, 1))), float(sum(sizes.values())), {}
+    while len(targets) < 6:
+        open_ = {s: left * weights[s] / sum(weights[o] for o in sizes if o not in targets) for s in sizes if s not in targets}
+        full = {s: 3.0 * sizes[s] for s in open_ if open_[s] > 3 * sizes[s]} or open_
+        targets |= full
+        left -= sum(full.values())
+    got = source_mixing.with_copies(rows).groupBy("source").agg(F.first("target").alias("target"), F.sum("copies").alias("copies")).collect()
+    assert {r.source: r.target for r in got} == pytest.approx(targets)
+    assert {r.source: 10.0 * r.copies for r in got if r.source != "b"} == pytest.approx({s: t for s, t in targets.items() if s != "b"}, abs=10)
+    blank = source_mixing.with_copies(documents(spark, [(1, None), (2, "")])).collect()
+    assert [(r.copies, r.target) for r in blank] == [(0, 0.0), (0, 0.0)]

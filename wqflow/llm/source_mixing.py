@@ -36,7 +36,7 @@ def source_targets(sized: DataFrame, weights: Sequence[float], most: float) -> D
     can't give is shared again by weight.  There is one row per source, so one task can order them.
     """
     totals = sized.groupBy("source").agg(
-        F.sum("size").alias("source_size"), (F.sum(F.col("size") * F.col("weight")) / F.sum("size")).alias("mean_weight"))
+        F.sum("size").alias("source_size"), F.try_divide(F.sum(F.col("size") * F.col("weight")), F.sum("size")).alias("mean_weight"))
     named = Window.orderBy(F.col("source").asc_nulls_last())
     turn = (F.row_number().over(named) - 1) % len(weights) + 1
     totals = totals.withColumn("share", F.element_at(F.array(*map(F.lit, map(float, weights))), turn)).withColumn(
@@ -52,10 +52,15 @@ def source_targets(sized: DataFrame, weights: Sequence[float], most: float) -> D
         "source", "source_size", "mean_weight", "target")
 
 
+def copies_for(target: Column, source_size: Column, weight: Column, mean_weight: Column, most: float) -> Column:
+    """Copies of a document on average; none in a source without words or weight."""
+    even = F.try_divide(F.try_divide(target, source_size) * weight, mean_weight)
+    return F.least(F.lit(float(most)), F.coalesce(even, F.lit(0.0)))
+
+
 def expected_copies(most: float) -> Column:
     """Copies of a document on average, from its source's target and its own weight."""
-    even = F.col("target") / F.col("source_size") * F.col("weight") / F.col("mean_weight")
-    return F.least(F.lit(float(most)), F.coalesce(even, F.lit(0.0)))
+    return copies_for(F.col("target"), F.col("source_size"), F.col("weight"), F.col("mean_weight"), most)
 
 
 def pareto_rank(copies: Column, seed: int) -> Column:
@@ -114,8 +119,9 @@ def with_copies(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most:
                 weight: str | None = None, seed: int = 17) -> DataFrame:
     """``documents`` with ``copies``, the times that the mix takes each, and its source's ``source_size``, ``target``.
 
-    Sources are ordered by code point, a null source last.  Empty and null texts count no words; a document without
-    an id is drawn like any other.  Reruns agree, and rows that repeat an id within a source are taken alike.
+    Sources are ordered by code point, a null source last.  Empty and null texts count no words, and a source without
+    words has a target of 0; a document without an id is drawn like any other.  The three new columns replace input
+    columns of the same names.  Reruns agree, and rows that repeat an id within a source are taken alike.
     """
     spark = documents.sparkSession
     plan = store(spark, mixing_plan(documents, weights, most, weight, seed), "mixing-plan")
@@ -123,8 +129,8 @@ def with_copies(documents: DataFrame, weights: Sequence[float] = WEIGHTS, most:
     own = F.lit(1.0) if weight is None else F.coalesce(F.col(weight).cast("double"), F.lit(1.0))
     kept = [F.col(f"`{name}`") for name in documents.columns if name not in ("copies", "source_size", "target")]
     joined = documents.join(plan, F.col("source").eqNullSafe(F.col("mixed source")), "left")
-    each = F.col("mixing plan.target") / F.col("mixing plan.source_size") * own / F.col("mixing plan.mean_weight")
-    copies = F.least(F.lit(float(most)), F.coalesce(each, F.lit(0.0)))
+    plan_of = {name: F.col(f"mixing plan.{name}") for name in ("target", "source_size", "mean_weight")}
+    copies = copies_for(weight=own, most=most, **plan_of)
     rank = pareto_rank(copies, seed)
     drawn = (rank <= F.col("mixing plan.last_rank")) | ((rank > F.col("mixing plan.last_rank"))
                                                         & F.array_contains("mixing plan.fillers", F.col("doc_id")))
