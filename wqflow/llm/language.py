@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wqflow.llm.labelled import id_remainder
-from wqflow.llm.words import LOWER, small_batches, text_bytes
+from wqflow.llm.words import CHUNK_BYTES, LOWER, small_batches, text_bytes
 from wqflow.sources.tables import read_table
 
 #: Lengths of the letter runs in bytes, and the number of buckets (as a power of two) that they are hashed to.
@@ -58,19 +58,24 @@ def codewords(n: int, seed: int = 5) -> np.ndarray:
 
 
 def letter_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length: the buckets of all runs in a batch of texts, and where each text's begin."""
+    """The buckets of all runs in a batch of texts, and where each text's begin, in parts of bounded size.
+
+    Every length comes in a part of its own, and so does each stretch of ``CHUNK_BYTES``.
+    """
     data, offsets = text_bytes(texts)
-    letters = LETTERS[data]
-    for size in SIZES:
-        total = max(0, len(letters) - size + 1)
-        runs = np.full(total, size, np.uint32)
-        for i in range(size):
-            runs = (runs ^ letters[i:total + i]) * np.uint32(0x9E3779B1)
-        inside = np.ones(total, bool)
-        for i in range(1, size):  # runs that would begin in one text and end in the next
-            inside[np.clip(offsets[1:-1] - i, 0, total)[offsets[1:-1] - i < total]] = False
-        kept = np.concatenate([[0], np.cumsum(inside)])
-        yield (runs >> np.uint32(32 - BITS))[inside], kept[np.minimum(offsets, total)]
+    for low in range(0, len(data), CHUNK_BYTES):
+        letters, bounds = LETTERS[data[low:low + CHUNK_BYTES + max(SIZES) - 1]], offsets - low
+        for size in SIZES:
+            total = max(0, min(len(letters) - size + 1, CHUNK_BYTES))
+            runs = np.full(total, size, np.uint32)
+            for i in range(size):
+                runs = (runs ^ letters[i:total + i]) * np.uint32(0x9E3779B1)
+            inside = np.ones(total, bool)
+            for i in range(1, size):  # runs that would begin in one text and end in the next
+                across = bounds[1:-1] - i
+                inside[across[(across >= 0) & (across < total)]] = False
+            kept = np.concatenate([[0], np.cumsum(inside)])
+            yield (runs >> np.uint32(32 - BITS))[inside], kept[np.clip(bounds, 0, total)]
 
 
 def run_counts(documents: DataFrame) -> DataFrame:
@@ -79,12 +84,11 @@ def run_counts(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             names = batch.column("lang").dictionary_encode()
-            owner, keys = names.indices.to_numpy(zero_copy_only=False).astype(np.int64), []
+            owner = names.indices.to_numpy(zero_copy_only=False).astype(np.int64)
             for runs, first in letter_runs(batch.column("text")):
-                keys.append(np.repeat(owner << BITS, np.diff(first)) | runs)
-            found, n = np.unique(np.concatenate(keys), return_counts=True)
-            yield pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(found >> BITS)), pa.array(found & (1 << BITS) - 1), pa.array(n)],
-                                             ["lang", "run", "n"])
+                found, n = np.unique(np.repeat(owner << BITS, np.diff(first)) | runs, return_counts=True)
+                yield pa.RecordBatch.from_arrays([names.dictionary.take(pa.array(found >> BITS)), pa.array(found & (1 << BITS) - 1), pa.array(n)],
+                                                 ["lang", "run", "n"])
 
     return documents.select("text", "lang").mapInArrow(count, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n"))
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wqflow.llm.labelled import id_remainder, labelled_sample
-from wqflow.llm.words import find_words, small_batches, text_bytes, window_hashes
+from wqflow.llm.words import CHUNK_BYTES, find_words, small_batches, text_bytes, window_hashes
 from wqflow.sources.tables import read_table
 
 #: Score from which a document counts as good.
@@ -36,8 +36,12 @@ def style_features(texts: pa.Array) -> np.ndarray:
     """One row of style features per text: shares of byte classes, repetition, and lengths of words and texts."""
     data, offsets = text_bytes(texts)
     n, sizes = len(texts), np.diff(offsets)
-    owner = np.repeat(np.arange(n) * N_CLASSES, sizes)
-    classes = np.bincount(owner + CLASS[data], minlength=n * N_CLASSES).reshape(n, -1) / np.maximum(sizes, 1)[:, None]
+    classes = np.zeros(n * N_CLASSES)
+    for low in range(0, len(data), CHUNK_BYTES):
+        part = data[low:low + CHUNK_BYTES]
+        owner = np.repeat(np.arange(n) * N_CLASSES, np.diff(np.clip(offsets, low, low + len(part))))
+        classes += np.bincount(owner + CLASS[part], minlength=n * N_CLASSES)
+    classes = classes.reshape(n, -1) / np.maximum(sizes, 1)[:, None]
     words = find_words(texts, lower=True)
     counts, of = words.counts(), words.texts_of()
     some = np.maximum(counts, 1)

@@ -31,17 +31,18 @@ def gram_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """
     words = find_words(texts, lower=True, between=NOT_ALPHANUMERIC)
     of, hashes = words.texts_of(), words.hashes
-    owners, grams = [of], [mix(hashes)]
-    values = words.data.astype(np.uint64) + np.uint64(1)
+
+    def distinct(owner: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        return np.unique((owner << BITS) | (grams >> np.uint64(64 - BITS)).astype(np.int64))
+
+    keys = [distinct(of, mix(hashes))]
     for size in STEMS:
         long = words.end - words.start > size
-        owners.append(of[long])
-        grams.append(mix(slice_hashes(values, words.start[long], words.start[long] + size, BYTE_POWERS), 3))
+        keys.append(distinct(of[long], mix(slice_hashes(words.data, words.start[long], words.start[long] + size, BYTE_POWERS), 3)))
     for gap in (1, 2):
         together = of[gap:] == of[:-gap]
-        owners.append(of[gap:][together])
-        grams.append(mix(hashes[:-gap][together] * np.uint64(3) + hashes[gap:][together], gap))
-    keys = np.unique((np.concatenate(owners) << BITS) | (np.concatenate(grams) >> np.uint64(64 - BITS)).astype(np.int64))
+        keys.append(distinct(of[gap:][together], mix(hashes[:-gap][together] * np.uint64(3) + hashes[gap:][together], gap)))
+    keys = np.unique(np.concatenate(keys))
     return (keys & (2**BITS - 1)).astype(np.int32), np.searchsorted(keys, np.arange(len(texts) + 1) << BITS)
 
 

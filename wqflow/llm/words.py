@@ -21,20 +21,17 @@ LOWER[65:91] += 32
 #: Bytes of text, and texts, that are turned into arrays at a time; a longer text is taken alone.
 CHUNK_BYTES, CHUNK_TEXTS = 1 << 20, 4096
 
+#: Values that are summed up at a time to hash slices, so that long texts need no longer tables.
+SUM_VALUES = 1 << 18
+
 
 class Powers:
     """Powers of an odd multiplier and of its inverse modulo 2**64, for hashing any slice of a sequence."""
 
     def __init__(self, base: int):
         self.base, self.inverse = base, pow(base, -1, 1 << 64)
-        self.up = self.down = np.ones(1, np.uint64)
-
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, CHUNK_BYTES + 1)
-            self.up, self.down = (np.cumprod(np.concatenate(
-                [np.ones(1, np.uint64), np.full(size - 1, x, np.uint64)])) for x in (self.base, self.inverse))
-        return self.up, self.down
+        self.up, self.down = (np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(SUM_VALUES - 1, x, np.uint64)]))
+                              for x in (self.base, self.inverse))
 
 
 BYTE_POWERS = Powers(0x9E3779B97F4A7C15)
@@ -50,11 +47,22 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 def slice_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, powers: Powers) -> np.ndarray:
-    """Hashes of ``values[start:end]`` for many slices, from one running sum."""
-    up, down = powers.upto(len(values) + 1)
-    total = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:len(values)], out=total[1:])
-    return mix((total[end] - total[start]) * down[start])
+    """Hashes of ``values[start:end]`` for many slices, from one running sum; bytes count from 1."""
+    sums, shift = np.zeros(len(start), np.uint64), np.ones(len(start), np.uint64)
+    before = np.zeros(1, np.uint64)
+    for low in range(0, len(values) + 1, SUM_VALUES):
+        part = values[low:low + SUM_VALUES]
+        if part.dtype == np.uint8:
+            part = part.astype(np.uint64) + np.uint64(1)
+        scale, back = (np.uint64(pow(x, low, 1 << 64)) for x in (powers.base, powers.inverse))
+        total = np.concatenate([before, before + np.cumsum(part * powers.up[:len(part)]) * scale])
+        before = total[-1:]
+        whole = len(values) < SUM_VALUES
+        ends, starts = (slice(None) if whole else np.flatnonzero((x >= low) & (x < low + SUM_VALUES)) for x in (end, start))
+        sums[ends] += total[end[ends] - low]
+        sums[starts] -= total[start[starts] - low]
+        shift[starts] = powers.down[start[starts] - low] * back
+    return mix(sums * shift)
 
 
 class Words(NamedTuple):
@@ -97,7 +105,7 @@ def find_words(texts: pa.Array, lower: bool = False, between: np.ndarray = SPACE
     cut[offsets] = True
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    hashes = slice_hashes(data.astype(np.uint64) + np.uint64(1), start, end, BYTE_POWERS)
+    hashes = slice_hashes(data, start, end, BYTE_POWERS)
     return Words(hashes, np.searchsorted(start, offsets), start, end, data)
 
 
