@@ -222,3 +222,12 @@ def test_targets_follow_the_weights_also_beside_a_source_without_words(spark):
     assert {r.source: 10.0 * r.copies for r in got if r.source != "b"} == pytest.approx({s: t for s, t in targets.items() if s != "b"}, abs=10)
     blank = source_mixing.with_copies(documents(spark, [(1, None), (2, "")])).collect()
     assert [(r.copies, r.target) for r in blank] == [(0, 0.0), (0, 0.0)]
+
+
+def test_near_copies_of_a_page_keep_their_text(spark):
+    # A third of the site's pages are near copies: one made-up text in which a single word differs.
+    text = [f"line {i} of a text that was copied over and over, word {i} by word" for i in range(12)]
+    copies = {100 + i: "\n".join(["menu", *text[:i % 12], text[i % 12] + f" x{i}", *text[i % 12 + 1:]]) for i in range(40)}
+    texts = [(i, f"menu\nown {i}") for i in range(80)] + [*copies.items()]
+    got = {r.doc_id: r.text for r in site_lines.drop_site_lines(documents(spark, texts)).collect()}
+    assert got == {i: f"own {i}" for i in range(80)} | {i: t.removeprefix("menu\n") for i, t in copies.items()}

@@ -1,13 +1,15 @@
 """Removing boilerplate lines by how common they are within their site.
 
 A menu or a footer stands on a large share of one site's pages, and hardly anywhere else, so each line's page count is
-compared with the page count of its own site.
+compared with the page count of its own site.  Near copies of a page count once: the lines that they share are the
+text that was copied, not boilerplate.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from wqflow.llm.near_duplicates import near_duplicate_groups
 from wqflow.sources.sinks import store
 from wqflow.sources.tables import read_table
 
@@ -21,16 +23,29 @@ def line_key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def repeated_pages(documents: DataFrame, site: str = "source") -> DataFrame:
+    """Documents that have a near-duplicate with a smaller id on their own site: ``doc_id``."""
+    groups = store(documents.sparkSession, near_duplicate_groups(documents).where("not kept").select(
+        "doc_id", "component_id").distinct(), "near-copies")
+    members = groups.union(groups.select("component_id", "component_id").distinct()).join(
+        documents.select("doc_id", F.col(site).alias("site")), "doc_id")
+    first = members.groupBy(F.col("site").alias("of"), "component_id").agg(F.min("doc_id").alias("first_id"))
+    return members.join(first, (members["component_id"] == first["component_id"]) & F.col("site").eqNullSafe(F.col("of"))).where(
+        "doc_id > first_id").select("doc_id").distinct()
+
+
 def boilerplate_lines(documents: DataFrame, site: str = "source", ratio: float = RATIO,
                       least_pages: int = LEAST_PAGES) -> DataFrame:
     """Per site, the keys of the lines on more than ``ratio`` of its pages: ``site``, ``keys``.
 
-    Pages with the same lines count as one, in a line's pages and in the site's: copies of a text say nothing about
-    which of its lines are boilerplate.  A site's list holds at most (distinct lines per page) / ``ratio`` keys, however
+    Near-duplicates and pages with the same lines count as one, in a line's pages and in the site's: copies of a text say
+    nothing about which of its lines are boilerplate.  A site's list holds at most (distinct lines per page) / ``ratio`` keys, however
     many pages the site has.  A page counts once per line.  Pages without a site count as one site.
     """
     keys = F.array_distinct(F.filter(F.transform(F.split("text", "\n"), line_key), lambda key: key.isNotNull()))
-    pages = documents.select(F.col(site).alias("site"), keys.alias("page")).distinct()
+    copies = store(documents.sparkSession, repeated_pages(documents, site), "repeated-pages")
+    pages = documents.select("doc_id", F.col(site).alias("site"), keys.alias("page")).join(copies, "doc_id", "left_anti").select(
+        "site", "page").distinct()
     lines = pages.select("site", F.explode("page").alias("key")).groupBy("site", "key").agg(F.count("*").alias("pages"))
     totals = pages.groupBy(F.col("site").alias("own_site")).agg(F.count("*").alias("all_pages"))
     return (lines.where(F.col("pages") >= least_pages)
