@@ -30,6 +30,9 @@ from wqflow.sources.tables import read_table
 
 PASSAGE, GRAM = 50, 20
 
+#: What tells rows apart: the id, and a hash of the text in case that rows repeat an id.
+KEY = ["doc_id", "version"]
+
 
 def smallest_in_windows(values: np.ndarray, size: int) -> np.ndarray:
     """Minimum of every ``size`` neighbouring values."""
@@ -60,7 +63,7 @@ def as_lists(owner: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
 
 
 def anchors(documents: DataFrame, size: int) -> DataFrame:
-    """Per document its distinct ``anchors`` and a ``digest`` of all its words, null for fewer than ``size``."""
+    """Per document, told apart by ``KEY``, its distinct ``anchors`` and a ``digest`` of all its words, null for fewer than ``size``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -69,11 +72,11 @@ def anchors(documents: DataFrame, size: int) -> DataFrame:
             digests = [hashlib.md5(words.hashes[a:b].tobytes()).digest() if b - a >= size else None
                        for a, b in zip(words.first[:-1], words.first[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(digests, pa.binary()), as_lists(words.texts_of()[start], anchor, len(batch))],
-                ["doc_id", "digest", "anchors"])
+                [*map(batch.column, KEY), pa.array(digests, pa.binary()), as_lists(words.texts_of()[start], anchor, len(batch))],
+                [*KEY, "digest", "anchors"])
 
-    return documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(
-        run, "doc_id long, digest binary, anchors array<long>")
+    return documents.where("doc_id is not null").select(*KEY, "text").mapInArrow(
+        run, "doc_id long, version long, digest binary, anchors array<long>")
 
 
 def shared_by_documents(values: DataFrame, name: str) -> DataFrame:
@@ -95,11 +98,11 @@ def candidate_windows(documents: DataFrame, shared: DataFrame, size: int) -> Dat
             for text, known in enumerate(batch.column("shared")):
                 part = slice(first[text], first[text + 1])
                 chosen[part] = np.isin(anchor[part], known.values.to_numpy().view(np.uint64))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), as_lists(owner[chosen], hashes[chosen], len(batch))],
-                                             ["doc_id", "windows"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, KEY), as_lists(owner[chosen], hashes[chosen], len(batch))],
+                                             [*KEY, "windows"])
 
-    return documents.select("doc_id", "text").join(shared.hint("merge"), "doc_id").mapInArrow(
-        run, "doc_id long, windows array<long>")
+    return documents.select(*KEY, "text").join(shared.hint("merge"), KEY).mapInArrow(
+        run, "doc_id long, version long, windows array<long>")
 
 
 def covering(start: np.ndarray, size: int) -> list[int]:
@@ -151,19 +154,21 @@ def without_repeated_passages(documents: DataFrame, size: int = PASSAGE) -> Data
     id keeps its text and removes nothing from others; rows with the same id don't affect each other.
     """
     spark = documents.sparkSession
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("version"))
     found = store(spark, anchors(documents, size), "anchors")
-    copies = found.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("same_as"))
+    copies = store(spark, found.where("digest is not null").groupBy("digest").agg(
+        F.min("doc_id").alias("same_as"), F.max("doc_id").alias("last_id")).where("same_as < last_id").drop("last_id"), "copies")
     found = store(spark, found.join(copies, "digest", "left").select(
-        "doc_id", "anchors", F.when(F.col("same_as") < F.col("doc_id"), F.col("same_as")).alias("same_as")), "anchors")
-    originals = found.where("same_as is null").select("doc_id", "anchors")
-    shared = originals.select("doc_id", F.explode("anchors").alias("value")).join(
-        shared_by_documents(originals, "anchors"), "value").groupBy("doc_id").agg(F.collect_set("value").alias("shared"))
+        *KEY, "anchors", F.when(F.col("same_as") < F.col("doc_id"), F.col("same_as")).alias("same_as")), "anchors")
+    originals = found.where("same_as is null").select(*KEY, "anchors")
+    shared = originals.select(*KEY, F.explode("anchors").alias("value")).join(
+        shared_by_documents(originals, "anchors"), "value").groupBy(KEY).agg(F.collect_set("value").alias("shared"))
     windows = store(spark, candidate_windows(documents, shared, size), "windows")
-    confirmed = windows.select("doc_id", F.explode("windows").alias("value")).join(
-        shared_by_documents(windows, "windows"), "value").where("first_id < doc_id").groupBy("doc_id").agg(
+    confirmed = windows.select(*KEY, F.explode("windows").alias("value")).join(
+        shared_by_documents(windows, "windows"), "value").where("first_id < doc_id").groupBy(KEY).agg(
         F.collect_set(F.struct("value", "first_id")).alias("confirmed"))
-    confirmed = confirmed.select("doc_id", "confirmed.value", "confirmed.first_id", F.lit(None).cast("long").alias("same_as")).union(
-        found.where("same_as is not null").select("doc_id", F.lit(None), F.lit(None), "same_as").distinct())
+    confirmed = confirmed.select(*KEY, "confirmed.value", "confirmed.first_id", F.lit(None).cast("long").alias("same_as")).union(
+        found.where("same_as is not null").select(*KEY, F.lit(None), F.lit(None), "same_as").distinct())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -180,7 +185,7 @@ def without_repeated_passages(documents: DataFrame, size: int = PASSAGE) -> Data
                 [batch.column("doc_id"), pa.array(words.counts()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())],
                 ["doc_id", "n_words", "n_removed", "kept"])
 
-    return documents.select("doc_id", "text").join(confirmed.hint("merge"), "doc_id", "left").mapInArrow(
+    return documents.join(confirmed.hint("merge"), KEY, "left").mapInArrow(
         run, "doc_id long, n_words long, n_removed long, kept string")
 
 
