@@ -231,3 +231,18 @@ def test_near_copies_of_a_page_keep_their_text(spark):
     texts = [(i, f"menu\nown {i}") for i in range(80)] + [*copies.items()]
     got = {r.doc_id: r.text for r in site_lines.drop_site_lines(documents(spark, texts)).collect()}
     assert got == {i: f"own {i}" for i in range(80)} | {i: t.removeprefix("menu\n") for i, t in copies.items()}
+
+
+def test_rows_that_repeat_an_id_keep_their_own_passages(spark):
+    old, own = " ".join(f"old{i}" for i in range(60)), " ".join(f"own{i}" for i in range(60))
+    rows = documents(spark, [(1, old), (2, old), (2, own), (2, own), (3, f"{old} end"), (3, own)])
+    got = repeated_passages.without_repeated_passages(rows).collect()
+    assert sorted((r.doc_id, r.n_removed, r.kept) for r in got) == [
+        (1, 0, old), (2, 0, own), (2, 0, own), (2, 60, ""), (3, 60, ""), (3, 60, "end")]
+
+
+def test_short_benchmark_items_are_found_unchanged(spark):
+    items = spark.createDataFrame([(1, "Two Words"), (2, "one two three four five six seven"), (3, "word")], "item_id long, text string")
+    texts = [(1, "here are two words"), (2, "two other words"), (3, "x one two three four five six seven y"), (4, "one two three four six seven"), (5, "word")]
+    got = decontamination.benchmark_leaks(documents(spark, texts), items).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.n_words, r.distance) for r in got} == {(1, 1, 2, 2, 0), (3, 2, 1, 7, 0), (5, 3, 0, 1, 0)}

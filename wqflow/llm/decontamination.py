@@ -35,7 +35,7 @@ POSITIONS, AGREEMENT = 3, 0.4
 #: Random walks; each serves an equal share of the keys.  One walk may fall out of step for good, so many are taken.
 WALKS = 16
 
-#: Items with fewer words are too short to tell a leak from common speech.
+#: Items with fewer words are found only where they stand unchanged: an edit would make them common speech.
 LEAST_WORDS = 8
 
 #: Items that are sent to the tasks at a time, and windows that are embedded at a time.
@@ -119,6 +119,11 @@ class Items:
         self.lengths = np.zeros(len(self.pairs) + 1, np.uint64)
         np.bitwise_or.at(self.lengths, place, np.uint64(1) << (sizes[words.texts_of()[start]] % 64).astype(np.uint64))
         self.sizes = np.unique(sizes[sizes >= LEAST_WORDS])
+        #: Per length, the hashes of the short items and their numbers.
+        self.short = {}
+        for size in np.unique(sizes[(sizes > 0) & (sizes < LEAST_WORDS)]).tolist():
+            which = np.flatnonzero(sizes == size)
+            self.short[size] = slice_hashes(words.hashes, words.first[which], words.first[which] + size, WORD_POWERS), which
         members = np.flatnonzero(sizes >= LEAST_WORDS)
         keys = sampled_keys(words.hashes, words.first[members], sizes[members])
         order = np.argsort(keys.reshape(-1), kind="stable")
@@ -159,6 +164,14 @@ class Items:
                 yield divmod(x, len(self.words))
 
 
+    def unchanged(self, words: Words) -> Iterator[tuple[int, int, int]]:
+        """(first word, words, item) wherever a short item stands as it is."""
+        for size, (wanted, which) in self.short.items():
+            start, hashes = window_hashes(words, size)
+            for at in np.flatnonzero(np.isin(hashes, wanted)).tolist():
+                yield from ((int(start[at]), size, int(item)) for item in which[wanted == hashes[at]])
+
+
 def window_pairs(hashes: np.ndarray) -> np.ndarray:
     """Hashes of all neighbouring words, as ``window_hashes`` gives them for one text."""
     start = np.arange(max(0, len(hashes) - 1))
@@ -186,6 +199,9 @@ def found_items(texts: pa.Array, items: Items) -> list[tuple[int, int, int, int,
             if distance <= edits:
                 here = distance, low + at - first, length
                 best[text, item] = min(here, best.get((text, item), here))
+    for start, size, item in items.unchanged(words):
+        text = int(np.searchsorted(words.first, start, "right")) - 1
+        best.setdefault((text, item), (0, start - int(words.first[text]), size))
     return [(*pair, *place) for pair, place in sorted(best.items())]
 
 
@@ -195,7 +211,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``n_words`` is the length of the run found, which differs from the item's where words were inserted or deleted.
 
     One row per row of ``documents`` and item, for the place with the fewest edits.  Null or blank texts hold nothing,
-    and null, blank or very short items are found nowhere.  The benchmark is read in blocks of ``BLOCK`` items, with
+    and null or blank items are found nowhere.  Items of fewer than ``LEAST_WORDS`` words must stand unchanged.  The benchmark is read in blocks of ``BLOCK`` items, with
     one pass over the documents for each, so what a task holds is bounded whatever its size.
     """
     named = benchmark.select("item_id", "text").where("item_id is not null and text is not null").distinct()
