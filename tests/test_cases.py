@@ -342,3 +342,57 @@ def test_labels_of_names_that_differ_in_case():
     from wqflow.operators.matrices import distinct_labels
 
     assert distinct_labels(["Iron", "iron", "IRON"]) == {"Iron": "Iron", "iron": "iron (2)", "IRON": "IRON (3)"}
+
+
+def test_overlapping_periods_each_count_their_years(spark):
+    panel = spark.createDataFrame([("A", y, "TP", float(y)) for y in range(2000, 2006)],
+                                  "river string, water_year int, parameter string, load_kg double")
+    got = {r.period: r for r in ld.period_mean_se(panel, {"baseline": (2000, 2005), "study": (2003, 2005)}).collect()}
+    assert (got["baseline"].mean, got["baseline"].n_years) == (2002.5, 6)
+    assert (got["study"].mean, got["study"].n_years) == (2004.0, 3)
+    change = ld.change_by_basin(panel, (2000, 2005), (2003, 2005), value="load_kg").first()
+    assert change.change == 1.5
+    percent = ld.period_percent_change(panel, (2000, 2005), (2003, 2005)).first()
+    assert percent.pct == pytest.approx(1.5 / 2002.5 * 100)
+
+
+ESTIMATES = ("site_no string, parameter_cd string, yr_start int, yr_end int, estc double, likecup double, likecdown double")
+TRENDS = ("site string, parameter string, start_yr int, end_yr int, sen_slope double, mk_p double, n_months long")
+
+
+def test_compare_methods_links_station_and_gage(spark):
+    trends = spark.createDataFrame([
+        ("ST_WQX-AA-01", "Total Phosphorus", 1978, 2017, 0.5, 0.01, 60), ("ST_WQX-AA-01", "Total Phosphorus", 2008, 2017, 0.5, 0.2, 60),
+        ("ST_WQX-BB-02", "Total Phosphorus", 1978, 2017, -0.5, 0.15, 60), ("ST_WQX-BB-02", "Total Phosphorus", 2008, 2017, -0.5, 0.01, 50),
+        ("ST_WQX-CC-03", "Total Phosphorus", 1978, 2017, 0.5, 0.01, 60), ("ST_WQX-AA-01", "Lead", 1978, 2017, 0.5, 0.01, 60)], TRENDS)
+    estimates = spark.createDataFrame([
+        ("03000000", "00665", 1978, 2017, 1.0, 0.9, 0.1), ("03000000", "00665", 2008, 2017, 1.0, 0.2, 0.86),
+        ("03000001", "00665", 1978, 2017, 1.0, 0.9, None), ("03000001", "00665", 2008, 2017, None, None, None),
+        ("03000000", "00666", 1978, 2017, 1.0, 0.9, 0.9)], ESTIMATES)
+    sites = B.sites(spark, {}, {"station_code": "BB-02", "usgs_gage": "03000001"}, {"station_code": "CC-03", "usgs_gage": None})
+    codes = B.crosswalk(spark, (665, "Phosphorus", "Total", "mg/l"), (665, "Phosphorus", "Total", "ug/l"), (666, "Phosphorus", "Total", "mg/l"))
+    got = {(r.site[-2:], r.parameter_cd, r.start_yr): (r.seasonal, r.model, r.verdict)
+           for r in tr.compare_methods(trends, estimates, sites, codes).collect()}
+    assert got == {("01", "00665", 1978): (1, 1, "agree"), ("01", "00665", 2008): (0, -1, "model only"),
+                   ("02", "00665", 1978): (-1, 1, "oppose"), ("02", "00665", 2008): (0, 0, "none"),
+                   ("01", "00666", 1978): (1, 0, "seasonal only")}
+
+
+def test_joint_scale_divides_by_the_largest_significant_change(spark):
+    trends = spark.createDataFrame([("s1", "Total Phosphorus", 1978, 2017, 0.1, 0.01, 60), ("s2", "Total Phosphorus", 1978, 2017, 0.2, 0.5, 60),
+                                    ("s1", "Lead", 1978, 2017, 0.1, 0.01, 60)], TRENDS)
+    changes = trends.selectExpr("site", "parameter", "start_yr", "end_yr", "sen_slope * 40 AS change")
+    estimates = spark.createDataFrame([("g1", "00665", 1978, 2017, -2.0, 0.1, 0.9), ("g2", "00665", 2008, 2017, 16.0, 0.5, 0.5),
+                                       ("g1", "00631", 1978, 2017, 3.0, None, 0.5), ("g2", "00631", 1978, 2017, None, 0.9, None)], ESTIMATES)
+    codes = B.crosswalk(spark, (665, "Phosphorus", "Total", "mg/l"))
+    got = {(r.source, r.site, r.parameter_cd): (r.change, r.significant, r.scaled) for r in tr.joint_scale(trends, changes, estimates, codes).collect()}
+    assert got == {("seasonal", "s1", "00665"): (4.0, True, 1.0), ("seasonal", "s2", "00665"): (8.0, False, 2.0),
+                   ("model", "g1", "00665"): (-2.0, True, -0.5), ("model", "g2", "00665"): (16.0, False, 4.0),
+                   ("model", "g1", "00631"): (3.0, False, 0.0), ("model", "g2", "00631"): (None, True, None)}
+
+
+def test_conform_columns_keeps_every_row(spark):
+    wide = spark.createDataFrame([("g", 1.5, 2), ("h", None, 3)], "gage string, p00665 double, p09999 int")
+    got = mx.conform_columns(wide, [("gage", "string"), ("p00600", "double"), ("p00665", "double"), ("r00665", "string")])
+    assert got.dtypes == [("gage", "string"), ("p00600", "double"), ("p00665", "double"), ("r00665", "string")]
+    assert sorted(map(tuple, got.collect())) == [("g", None, 1.5, None), ("h", None, None, None)]

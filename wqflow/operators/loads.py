@@ -171,15 +171,13 @@ def period_mean_se(panel: DataFrame, periods=None, entity: str = "river", by="pa
                    year: str = "water_year", value: str = "load_kg") -> DataFrame:
     """Period mean, SE = population SD / sqrt(years on the axis, missing ones included), and 95% band.
 
-    ``by`` is one column name or several; the statistics are per entity, ``by`` and period.
+    ``by`` is one column name or several; the statistics are per entity, ``by`` and period.  Periods may overlap: a year
+    counts in each that contains it.
     """
     periods = periods or {"baseline": BASELINE, "study": STUDY}
     by = _names(by)
-    label = None
-    for name, (start, end) in periods.items():
-        cond = F.col(year).between(start, end)
-        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    tagged = panel.withColumn("period", label).filter(F.col("period").isNotNull())
+    within = [F.when(F.col(year).between(start, end), F.lit(name)) for name, (start, end) in periods.items()]
+    tagged = panel.withColumn("period", F.explode(F.array_compact(F.array(*within))))
     agg = tagged.groupBy(entity, *by, "period").agg(
         F.avg(value).alias("mean"), F.stddev_pop(value).alias("__sd"), F.count("*").alias("n_years"))
     se = F.col("__sd") / F.sqrt(F.col("n_years").cast("double"))

@@ -123,3 +123,25 @@ def to_wide(long_df: DataFrame, key, name: str, values: dict, names: list) -> Da
             col = f"{n}_{prefix}" if len(values) > 1 else n
             renames[col] = f"{prefix}{n}"
     return wide.withColumnsRenamed({k: v for k, v in renames.items() if k in wide.columns})
+
+
+def conform_columns(wide: DataFrame, stored: list[tuple[str, str]]) -> DataFrame:
+    """``wide`` with exactly the ``stored`` columns (name and type), in their order.
+
+    Columns that it lacks are NULL, and those that aren't stored are left out; every row stays.
+    """
+    return wide.select(*[(F.col(f"`{name}`") if name in wide.columns else F.lit(None)).cast(kind).alias(name) for name, kind in stored])
+
+
+def column_actions(long_df: DataFrame, key, name: str, prefix: str, stored: DataFrame) -> DataFrame:
+    """What ``conform_columns`` does with each column when a long matrix is spread and fitted to the ``stored`` columns.
+
+    ``key`` maps the key columns of the long matrix to their stored names.  Values are counted in the long form, so the
+    wide matrix isn't read again.
+    """
+    rows = long_df.select(*[F.col(old).alias(new) for old, new in key.items()]).distinct()
+    counts = rows.select([F.count(new).alias(new) for new in key.values()]).unpivot([], list(key.values()), "column_name", "n")
+    counts = counts.unionByName(long_df.groupBy(F.concat(F.lit(prefix), name).alias("column_name")).agg(F.count("value").alias("n")))
+    action = F.when(F.col("position").isNull(), "dropped").when(F.col("n").isNull(), "filled").otherwise("kept")
+    return stored.join(counts, "column_name", "full").select(
+        "column_name", action.alias("action"), "column_type", "position", F.coalesce("n", F.lit(0)).alias("n_values"))

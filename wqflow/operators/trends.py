@@ -16,7 +16,9 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wqflow.functions.values import erfc, sign_int
+from wqflow.functions.names import analysis_name
+from wqflow.functions.values import erfc, five_digit_code, sign_int
+from wqflow.sources.tables import STATION_PREFIX
 
 SERIES = ("site_id", "analysis_name")
 PERIOD = ("start_yr", "end_yr")
@@ -166,3 +168,53 @@ def concentration_change(trends: DataFrame, values: DataFrame, periods=DEFAULT_P
     out = t.join(span, ["site", "parameter", "start_yr", "end_yr"], "inner")
     return out.select("site", "parameter", "start_yr", "end_yr", "first_date", "last_date", "n_days",
                       (F.col("sen_slope") * F.datediff("last_date", "first_date") / 365.25).alias("change"))
+
+
+def analysis_codes(crosswalk: DataFrame) -> DataFrame:
+    """Which five-digit codes an analysis name stands for: ``parameter``, ``parameter_cd``."""
+    return crosswalk.select(analysis_name("characteristic_name", "sample_fraction").alias("parameter"),
+                            five_digit_code("parm_cd").alias("parameter_cd")).distinct()
+
+
+def _likely(column: str, least: float):
+    return F.coalesce(F.col(column) > least, F.lit(False))
+
+
+def compare_methods(trends: DataFrame, estimates: DataFrame, sites: DataFrame, crosswalk: DataFrame, alpha: float = 0.15,
+                    least: float = 0.85, prefix: str = STATION_PREFIX) -> DataFrame:
+    """Directions of the seasonal test and of the load model where both judge a station's analysis in a period.
+
+    A seasonal trend has a direction if its p-value is at most ``alpha``, a model trend if exactly one direction has a
+    likelihood over ``least``.  Station and gage are linked by the registry, analysis and code by the crosswalk.
+    """
+    seasonal = classify_sen_trends(trends, alpha).withColumn("seasonal", F.when(F.col("tier") == 1, F.col("direction")).otherwise(0))
+    gages = sites.select(F.concat(F.lit(prefix), "station_code").alias("site"), F.col("usgs_gage").alias("site_no"))
+    model = estimates.select("site_no", "parameter_cd", F.col("yr_start").alias("start_yr"), F.col("yr_end").alias("end_yr"),
+                             (_likely("likecup", least).cast("int") - _likely("likecdown", least).cast("int")).alias("model"))
+    pairs = seasonal.join(gages, "site").join(analysis_codes(crosswalk), "parameter").join(
+        model, ["site_no", "parameter_cd", "start_yr", "end_yr"])
+    s, m = F.col("seasonal"), F.col("model")
+    verdict = (F.when((s == 0) & (m == 0), "none").when(m == 0, "seasonal only").when(s == 0, "model only")
+               .when(s == m, "agree").otherwise("oppose"))
+    return pairs.select("site", "parameter", "parameter_cd", "start_yr", "end_yr", "seasonal", "model", verdict.alias("verdict"))
+
+
+def joint_scale(trends: DataFrame, changes: DataFrame, estimates: DataFrame, crosswalk: DataFrame, alpha: float = 0.15,
+                least: float = 0.85) -> DataFrame:
+    """Concentration changes of both methods, each over the largest significant one of its parameter.
+
+    ``changes`` are those of ``concentration_change``.  A change is 0 on the scale if its parameter has no significant
+    change other than 0.
+    """
+    model = estimates.select(
+        F.lit("model").alias("source"), F.col("site_no").alias("site"), F.lit("").alias("parameter"), "parameter_cd",
+        F.col("yr_start").alias("start_yr"), F.col("yr_end").alias("end_yr"), F.col("estc").alias("change"),
+        (_likely("likecup", least) | _likely("likecdown", least)).alias("significant"))
+    key = ["site", "parameter", *PERIOD]
+    seasonal = changes.join(trends.select(*key, "mk_p"), key).join(analysis_codes(crosswalk), "parameter").select(
+        F.lit("seasonal").alias("source"), "site", "parameter", "parameter_cd", *PERIOD, "change",
+        F.coalesce(F.col("mk_p") <= alpha, F.lit(False)).alias("significant"))
+    both = model.unionByName(seasonal)
+    largest = F.max(F.when(F.col("significant"), F.abs("change"))).over(Window.partitionBy("parameter_cd"))
+    scaled = F.when(F.col("change").isNotNull(), F.coalesce(F.try_divide("change", largest), F.lit(0.0)))
+    return both.withColumn("scaled", scaled)

@@ -120,7 +120,7 @@ def backfill_legacy(spark: SparkSession, data_dir: str, merge: str = "row") -> D
         rekeyed = scratch(_rekeyed(spark, data_dir).observe(staged, rows), "rekeyed")
         gaps = lg.legacy_gap_rows(rekeyed, modern).observe(gap, rows)
         legacy = scratch(lg.fill_legacy_nutrients(lg.pivot_legacy(gaps)), "filled")
-        merged = publish(spark, lg.merge_legacy_modern(legacy, modern, merge).observe(stored, rows), "model_input_merged")
+        merged = publish(spark, lg.merge_legacy_modern(legacy, modern, merge).observe(stored, rows), "model_input")
         overlap = lg.overlapping_site_days(legacy, modern).count()
     report("backfill_legacy", {"staged_legacy_rows": staged.get["rows"], "gap_rows": gap.get["rows"],
                                "overlapping_gage_days": overlap, "merged_rows": stored.get["rows"]})
@@ -130,3 +130,19 @@ def backfill_legacy(spark: SparkSession, data_dir: str, merge: str = "row") -> D
 def assess_model_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which gage and parameter series have enough samples, values and daily flow for the load model."""
     return ag.assess_series(model_input(spark, data_dir), T.read_daily_series(_t(spark, data_dir, "daily_flow")))
+
+
+def conform_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the archive's values to the columns of the model-input matrix, store them, and list each column's fate.
+
+    The column set is that of the whole model input, one column per parameter code, so it is small enough to plan with.
+    """
+    modern = store(spark, model_input(spark, data_dir), "model_input_modern")
+    columns = store(spark, mx.align_wide_schema(modern), "model_input_columns")
+    archive = store(spark, lg.pivot_legacy(lg.legacy_gap_rows(_rekeyed(spark, data_dir), modern)), "archive_values")
+    stored = [(r["column_name"], r["column_type"]) for r in columns.orderBy("position").collect()]
+    codes = [name[1:] for name, kind in stored if kind == "double"]
+    wide = archive.groupBy(F.col("gage_id").alias("gage"), F.col("start_date").alias("sample_date")).pivot("parm_cd", codes).agg(
+        F.first("value")).withColumnsRenamed({code: f"p{code}" for code in codes})
+    publish(spark, mx.conform_columns(wide, stored), "archive_matrix")
+    return mx.column_actions(archive, {"gage_id": "gage", "start_date": "sample_date"}, "parm_cd", "p", columns)

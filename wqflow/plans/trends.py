@@ -77,3 +77,17 @@ def concentration_change(spark: SparkSession, data_dir: str, alpha: float | None
     """Seasonal slope as the total change between the first and last sampled day of each period."""
     values = store(spark, daily_values(spark, data_dir), "daily_values")
     return tr.concentration_change(tr.trend_analysis(values), values, alpha=alpha)
+
+
+def compare_trend_methods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the seasonal trend test and the load model agree on the direction of a station's concentrations."""
+    return tr.compare_methods(trend_frame(spark, data_dir), *(T.read_table(spark, data_dir, name) for name in (
+        "model_estimates", "sites", "crosswalk")))
+
+
+def joint_trend_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Concentration changes of the load model and the seasonal test on one scale per parameter."""
+    values = store(spark, daily_values(spark, data_dir), "daily_values")
+    trends = store(spark, tr.trend_analysis(values), "trend_statistics")
+    return tr.joint_scale(trends, tr.concentration_change(trends, values), T.read_table(spark, data_dir, "model_estimates"),
+                          T.read_table(spark, data_dir, "crosswalk"))
