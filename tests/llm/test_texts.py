@@ -171,6 +171,19 @@ def test_fingerprints_estimate_likeness(spark):
     assert fingerprints.likeness(a, b) == 1 and (fingerprints.from_string(fingerprints.as_string(a)) == a).all()
 
 
+def test_fingerprints_merge_and_tell_containment():
+    rng = random.Random(6)
+    words = ["".join(rng.choice("abcdefghij") for _ in range(6)) for _ in range(60_000)]
+    part, whole, other = (" ".join(words[a:b]) for a, b in ((20_000, 20_800), (0, 50_000), (50_000, 60_000)))
+    a, b, c = map(fingerprints.sketch, (part, whole, other))
+    assert fingerprints.containment(a, b) > 0.97 and fingerprints.likeness(a, b) < 0.05 and fingerprints.containment(c, b) < 0.05
+    both = fingerprints.merged(b, c)
+    assert fingerprints.containment(c, both) == 1 and fingerprints.likeness(both, fingerprints.sketch(whole + other)) > 0.98
+    short, empty = fingerprints.sketch("a few words"), fingerprints.sketch("")
+    assert (fingerprints.merged(short, empty) == short).all() and fingerprints.containment(short, short) == 1
+    assert fingerprints.containment(empty, b) is None
+
+
 def test_personal_data_and_contexts(spark):
     # The addresses, numbers and badge ids are invented.
     text = "é mail a.b@x.example.com, ip 10.0.0.255 or 10.0.0.256; card 4111 1111 1111 1111 call +1 (555) 010-9999 end"

@@ -46,6 +46,22 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return common / (len(a) + len(b) - common) if len(a) or len(b) else 1.0
 
 
+def merged(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The fingerprint of two texts taken together, from theirs: all hashes up to where both are complete."""
+    top = min(completeness(a), completeness(b))
+    return np.union1d(a[a <= top], b[b <= top])
+
+
+def containment(part: np.ndarray, whole: np.ndarray) -> float | None:
+    """Estimated share of a text's shingles that another text has; None if no hash of the first can be judged.
+
+    The texts may differ in length by any factor.  The estimate rests on the hashes that both fingerprints would hold,
+    about one for each 32 bytes of the shorter text.
+    """
+    known = part[part <= min(completeness(part), completeness(whole))]
+    return len(np.intersect1d(known, whole, assume_unique=True)) / len(known) if len(known) else None
+
+
 def as_string(hashes: np.ndarray) -> str:
     return base64.b64encode(hashes.astype("<u8").tobytes()).decode()
 
@@ -82,8 +98,9 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
     """Fingerprint every text and an edited one, whose last third begins like the next document in descending id order.
 
     Returns ``doc_id``, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, and the likeness of the
-    text to the edited one, ``near_edited``, and to the next document, ``near_next``.  A null text is empty; rows that
-    repeat an id follow one another in the order of their texts.
+    text to the edited one, ``near_edited``, and to the next document, ``near_next``, and ``contained_next``, the share of
+    the text that the next document contains (null if unknown).  A null text is empty; rows that repeat an id follow one
+    another in the order of their texts.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,15 +115,16 @@ def fingerprint_edits(documents: DataFrame) -> DataFrame:
                     edited = before[:len(before) - n] + text[:n]
                     changed = sketch(edited)
                     rows.append((last_id, len(before), hashlib.sha256(edited.encode()).hexdigest(), as_string(hashes),
-                                 as_string(changed), likeness(hashes, changed), likeness(hashes, own)))
+                                 as_string(changed), likeness(hashes, changed), likeness(hashes, own), containment(hashes, own)))
                 last = None if borrowed else (segment, doc_id, text, own)
             yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in rows], kind) for i, kind in enumerate(
-                [pa.int64()] * 2 + [pa.string()] * 3 + [pa.float64()] * 2)], names)
+                [pa.int64()] * 2 + [pa.string()] * 3 + [pa.float64()] * 3)], names)
 
-    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    names = ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next",
+             "contained_next"]
     return in_id_order(documents).select("segment", "borrowed", "doc_id", "text").mapInArrow(
         run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
-             "near_edited double, near_next double")
+             "near_edited double, near_next double, contained_next double")
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
