@@ -177,7 +177,7 @@ def personal_data(documents: DataFrame) -> DataFrame:
 
 
 def documents_with_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data in all ``documents``: counts by kind, a digest of the spans of fixed form, and all spans."""
+    """Personal data in all ``documents``: counts by kind, a digest of the spans of fixed form, all spans and their number."""
     found = personal_data(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", *(f"n_{kind}" for kind in KINDS), F.sha2(F.col("base").cast("binary"), 256).alias("base_sha256"),
-                        "spans")
+                        "spans", F.regexp_count("spans", F.lit(":[0-9]+:")).cast("long").alias("n_spans"))
