@@ -107,8 +107,9 @@ def archive_annual_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     long = (T.read_annual_loads(T.read_table(spark, data_dir, "annual_loads"))
             .filter(F.col("measure") == "kg")
             .select("site_no", "year", "parameter_cd", "value", F.lit("kg").alias("unit")))
-    back = publish(spark, long, "annual_load_archive", partition_by="parameter_cd")
-    written, read = long.count(), back.count()
+    seen = Observation("annual_load_archive")
+    back = publish(spark, long.observe(seen, F.count("*").alias("rows")), "annual_load_archive", partition_by="parameter_cd")
+    written, read = seen.get["rows"], back.count()
     report("archive_annual_loads", {"written": written, "read_back": read})
     if written != read:
         raise RuntimeError(f"archive round trip lost rows: wrote {written}, read {read}")
