@@ -218,7 +218,8 @@ def placed_leaves(documents: DataFrame, seen: Column) -> DataFrame:
 
     Within a source, leaves are ordered by id; rows that repeat an id by their digest.  A null source comes first.
     """
-    digests = documents.select("source", "doc_id", leaf_digest().alias("digest"), leaf_digest(seen).alias("seen"))
+    digests = store(documents.sparkSession, documents.select(  # so that finding the ranges doesn't read the texts again
+        "source", "doc_id", leaf_digest().alias("digest"), leaf_digest(seen).alias("seen")), "digests")
     leaves = store(documents.sparkSession, numbered(digests, "source", "doc_id", "digest"), "leaves")
     trees = numbered(leaves.groupBy("source").agg(F.min("number").alias("first"), F.count("*").alias("size")), "first")
     trees = trees.select(F.col("source").alias("of"), "first", "size", F.col("number").alias("tree"))
