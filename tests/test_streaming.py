@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from wqflow.streaming.upsert import compact, read_current, run_upsert
+from wqflow.streaming.upsert import read_current, replaced_parts, run_upsert
 
 import builders as B
 
@@ -46,14 +46,19 @@ def test_upsert_survives_a_restart(spark):
     assert read_current(spark, f"{base}/store").count() == 4
 
 
-def test_compaction_keeps_the_current_table(spark):
-    base = tempfile.mkdtemp(prefix="wqflow-compact-")
-    schema = _exports(spark, f"{base}/exports")
-    run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema)
-    snapshot, through = compact(spark, f"{base}/store", f"{base}/base")
-    assert through == 3
-    after = read_current(spark, f"{base}/store", f"{base}/base", through)
-    assert sorted(map(tuple, after.collect())) == sorted(map(tuple, read_current(spark, f"{base}/store").collect()))
+def test_an_export_rewrites_only_the_parts_of_its_stations(spark):
+    base, t0 = tempfile.mkdtemp(prefix="wqflow-parts-"), dt.datetime(2001, 1, 1)
+    stations = [f"ST_WQX-{i:02d}" for i in range(40)]
+    for export, changed in (1, stations), (2, stations[:1]):
+        rows = [{"monitoring_location_identifier": s, "result_measure_value": str(export),
+                 "retrieved_at": t0 + dt.timedelta(days=export)} for s in changed]
+        B.wqp(spark, *rows).write.parquet(f"{base}/exports/export={export:03d}")
+    run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", B.wqp(spark, {}).schema.add("export", "integer"))
+    stored = read_current(spark, f"{base}/store")
+    assert stored.count() == 40
+    assert [r["monitoring_location_identifier"] for r in stored.where("result_measure_value = '2'").collect()] == stations[:1]
+    replaced = [r["path"] for r in replaced_parts(spark, f"{base}/store").collect()]
+    assert len(replaced) == 1 and spark.read.parquet(*replaced).where(f"monitoring_location_identifier = '{stations[0]}'").count() == 1
 
 
 def test_progress_records_the_last_applied_export(spark):

@@ -96,6 +96,18 @@ def align_wide_schema(model_input: DataFrame) -> DataFrame:
     return fixed.unionByName(cols)
 
 
+#: A matrix has at most this many names as columns.
+MOST_NAMES = 10_000
+
+
+def distinct_names(long_df: DataFrame, name: str, most: int = MOST_NAMES) -> list[str]:
+    """The names that a long matrix has, ascending, to be its columns when spread; more than ``most`` are an error."""
+    names = [r[0] for r in long_df.select(name).distinct().limit(most + 1).collect()]
+    if len(names) > most:
+        raise ValueError(f"{name} has more than {most} values, too many for the columns of a table")
+    return sorted(names)
+
+
 def distinct_labels(names: list[str]) -> dict[str, str]:
     """A column label per name: the name itself, numbered where an earlier name differs from it in case only."""
     labels, used = {}, set()

@@ -38,6 +38,27 @@ def correct_annual_loads(long_loads: DataFrame, blank_cells=(), iron_code: str =
     return long_loads.withColumn("value", value)
 
 
+def correct_load_columns(annual_table: DataFrame, blank_cells=(), iron_code: str = IRON,
+                         iron_factor: float = IRON_FACTOR) -> DataFrame:
+    """The corrections of ``correct_annual_loads`` on the wide annual-load table, whose load columns become doubles."""
+    listed = {}
+    for site, year, code in blank_cells:
+        listed.setdefault((site, int(year)), []).append(code)
+    table = annual_table
+    if listed:
+        cells = table.sparkSession.createDataFrame([(*key, codes) for key, codes in listed.items()],
+                                                   "site_no string, year int, __blank array<string>")
+        table = table.join(cells, ["site_no", "year"], "left")
+    corrected = {}
+    for column, code, measure in load_columns(annual_table.columns):
+        value = F.col(column).cast("double")
+        if measure in ("kg", "gse"):
+            value = value * iron_factor if code == iron_code else value
+            value = F.when(~F.coalesce(F.array_contains("__blank", code), F.lit(False)), value) if listed else value
+        corrected[column] = value
+    return table.withColumns(corrected).select(*annual_table.columns)
+
+
 def attach_annual_flow(long_loads: DataFrame, flow: DataFrame) -> DataFrame:
     """Annual mean flow (m3/s) per load row, keeping every load row."""
     f = flow.select(F.col("site_no").alias("__s"), F.col("water_year").alias("__y"),

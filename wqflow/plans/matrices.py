@@ -45,11 +45,13 @@ def build_matrices(spark: SparkSession, data_dir: str, quantile: float = 0.7) ->
     """
     values = store(spark, mx.pivot_values_flags(_t(spark, data_dir, "wqp_results"), quantile), "values_long")
     model = store(spark, model_input(spark, data_dir), "model_input_long")
-    names = sorted(r[0] for r in values.select("analysis_name").distinct().collect())
-    codes = sorted(r[0] for r in model.select("parm_cd").distinct().collect())
+    names = mx.distinct_names(values, "analysis_name")
+    codes = mx.distinct_names(model, "parm_cd")
     labels = mx.distinct_labels(names)
     names = [labels[n] for n in names]
-    publish(spark, mx.to_wide(values.replace(labels, subset="analysis_name"), ["site_id", "sample_date"], "analysis_name", {"v": "value", "f": "flag"}, names)
+    renamed = {name: label for name, label in labels.items() if label != name}
+    labelled = values.replace(renamed, subset="analysis_name") if renamed else values
+    publish(spark, mx.to_wide(labelled, ["site_id", "sample_date"], "analysis_name", {"v": "value", "f": "flag"}, names)
             .withColumnsRenamed({f"v{n}": n for n in names}),
             "values_flags_wide")
     publish(spark, mx.to_wide(model, ["gage", "sample_date"], "parm_cd", {"p": "value", "r": "remark"}, codes),

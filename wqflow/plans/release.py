@@ -39,10 +39,5 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def cut_release(spark: SparkSession, data_dir: str, blank_cells=(), first_year: int = 1976) -> DataFrame:
     """Correct, keep years from ``first_year``, rename, write the release CSV and return it read back."""
     table = _t(spark, data_dir, "annual_loads").filter(F.col("year") >= first_year)
-    long = rl.correct_annual_loads(T.read_annual_loads(table), blank_cells)
-    key = ["site_no", "year"]
-    wide = (long.withColumn("__c", F.concat(F.lit("p"), "parameter_cd", F.lit("_"), "measure"))
-            .groupBy(*key).pivot("__c", [c for c, _, _ in T.load_columns(table.columns)]).agg(F.first("value")))
-    wide = wide.join(table.select(*key, "mean_flow_cms"), key, "left")
-    release = rl.to_release(wide)
+    release = rl.to_release(rl.correct_load_columns(table, blank_cells))
     return publish(spark, release, "release_csv", fmt="csv", header="true")

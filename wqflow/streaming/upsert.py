@@ -1,29 +1,36 @@
-"""Upserting portal result exports into a stored results table with Structured Streaming.
+"""Merging portal result exports into a stored results table with Structured Streaming.
 
-Exports arrive in order of export time as numbered folders of Parquet files,
-``export=001`` and so on.  Each is applied as one
-stream of its own, in the order of the numbers: its rows are reduced to one per result key and appended as partition
-``batch_id=<n>`` of the stored table, then its last export time is entered in a small progress table.  A restart goes
-on with the first export that has no entry there.
+Exports arrive in order of export time as numbered folders of Parquet files, ``export=001`` and so on.  Each is applied
+as one stream of its own, in the order of the numbers.  The stored table has one row per result key and is split into
+parts by station.  An export is merged with the parts that hold its stations, and only these are written again, to a
+folder of their own.  An entry in the progress table then makes them the current ones, all at once, and says up to which
+export time the table goes.
 
-Nothing is ever deleted or rewritten.  If a run ends between the two writes, the export's stream is run again from its
-checkpoint and its rows may be appended twice; the resolution below treats such exact repeats as one row.
+A run that ends before the entry leaves the table as it was, and the export is merged again; after it, the export isn't
+pending any more.  So none is lost or applied twice, and readers never see half an export.  Files are never changed or
+deleted: ``replaced_parts`` lists what no longer belongs to the table.
 
-The current table is the winner per key over all batch partitions: the row with the latest export time, then the
-greatest value text (NULL lowest).  That choice is associative and commutative, so the result does not depend on how
-rows are split into exports, or on restarts.  Resolving is one aggregate with a map-side partial step; ``compact``
-folds all batches into a base snapshot when reads grow costly.
+The winner per key is the row with the latest export time, then the greatest value text (NULL lowest).  That choice
+doesn't depend on how rows are split into exports.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 RESULT_KEY = ("monitoring_location_identifier", "activity_identifier", "characteristic_name",
               "result_sample_fraction_text", "result_measure_unit_code")
 PAYLOAD = ("activity_start_date", "result_measure_value", "detection_limit_value", "retrieved_at")
+TABLE = (", ".join(f"{c} string" for c in RESULT_KEY) + ", activity_start_date date, result_measure_value string, "
+         "detection_limit_value double, retrieved_at timestamp_ntz")
+PROGRESS = "applied_through timestamp_ntz, rows long, export long, folder string, parts array<int>"
+
+#: Number of parts of a stored table.  It must stay the same for the life of the table.
+PARTS = 64
 
 
 def winner_order():
@@ -41,74 +48,72 @@ def current_rows(rows: DataFrame, key=RESULT_KEY) -> DataFrame:
             .select(*key, *[F.col(f"__w.{c}").alias(c) for c in cols]))
 
 
-def _append_batch(store_dir: str, export: int):
-    def append(batch: DataFrame, _: int) -> None:
-        # The last export time is observed while the batch is written, so the batch is read once.
-        seen = Observation(f"export_{export}")
-        observed = batch.observe(seen, F.max("retrieved_at").alias("applied_through"), F.count("*").alias("rows"))
-        reduced = current_rows(observed.select(*RESULT_KEY, *PAYLOAD)).withColumn("batch_id", F.lit(export))
-        reduced.write.mode("append").partitionBy("batch_id").parquet(f"{store_dir}/batches")
-        record_progress(batch.sparkSession, store_dir, export, seen.get)
-    return append
+def _merge_export(store_dir: str, export: int, parts: int):
+    part = F.pmod(F.hash("monitoring_location_identifier"), F.lit(parts))
+
+    def merge(batch: DataFrame, _: int) -> None:
+        spark = batch.sparkSession
+        seen = batch.agg(F.max("retrieved_at").alias("applied_through"), F.count("*").alias("rows"),
+                         F.collect_set(part).alias("parts")).first()
+        stored = _read_parts(spark, _versions(spark, store_dir).where(F.col("part").isin(seen["parts"])))
+        rows = stored.unionByName(batch.select(*stored.columns)).withColumn("part", part)
+        folder = f"export={export:03d}-{uuid.uuid4().hex}"
+        # Rebalancing gives each part few files, and splits the part of a station with very many results.
+        current_rows(rows, ("part", *RESULT_KEY)).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(
+            f"{store_dir}/table/{folder}")
+        record_progress(spark, store_dir, (seen["applied_through"], seen["rows"], export, folder, seen["parts"]))
+    return merge
+
+
+def record_progress(spark: SparkSession, store_dir: str, *entries: tuple) -> None:
+    """Enter exports as applied, which makes the parts that they have written the current ones."""
+    spark.createDataFrame(list(entries), PROGRESS).write.mode("append").parquet(f"{store_dir}/progress")
 
 
-def record_progress(spark: SparkSession, store_dir: str, export: int, seen: dict) -> None:
-    """Enter an export as applied, with its last export time and number of rows."""
-    spark.createDataFrame([(seen["applied_through"], seen["rows"], export)],
-                          "applied_through timestamp_ntz, rows long, batch_id long").write.mode("append").parquet(
-        f"{store_dir}/progress")
+def _versions(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Every version of every part, with its ``path`` and whether it is ``current``."""
+    newest = F.max("export").over(Window.partitionBy("part"))
+    return (spark.read.schema(PROGRESS).parquet(f"{store_dir}/progress").select("export", "folder", F.explode("parts").alias("part"))
+            .select("part", F.concat(F.lit(f"{store_dir}/table/"), "folder", F.lit("/part="), "part").alias("path"),
+                    (F.col("export") == newest).alias("current")))
+
+
+def _read_parts(spark: SparkSession, versions: DataFrame) -> DataFrame:
+    paths = [row["path"] for row in versions.where("current").select("path").collect()]  # at most one for each part
+    return spark.read.schema(TABLE).parquet(*paths) if paths else spark.createDataFrame([], TABLE)
 
 
 def pending_exports(spark: SparkSession, exports_dir: str, store_dir: str, schema) -> list[int]:
     """Numbers of the exports that the progress table doesn't list, in order."""
     arrived = spark.read.schema(schema).parquet(exports_dir).select("export").distinct()
-    # An empty frame in append mode makes the progress table exist before the first export is applied.
-    progress = "applied_through timestamp_ntz, rows long, batch_id long"
-    spark.createDataFrame([], progress).write.mode("append").parquet(f"{store_dir}/progress")
-    applied = spark.read.schema(progress).parquet(f"{store_dir}/progress").select(F.col("batch_id").alias("export"))
+    record_progress(spark, store_dir)  # no entry, but the table exists from now on
+    applied = spark.read.schema(PROGRESS).parquet(f"{store_dir}/progress").select("export")
     return [r["export"] for r in arrived.join(applied, "export", "left_anti").orderBy("export").collect()]
 
 
 def run_upsert(spark: SparkSession, exports_dir: str, store_dir: str, checkpoint_dir: str, schema,
-               most: int | None = None) -> int:
+               most: int | None = None, parts: int = PARTS) -> int:
     """Apply the exports not yet applied, at most ``most`` of them, in order; returns how many were applied."""
     exports = pending_exports(spark, exports_dir, store_dir, schema)[:most]
     columns = StructType([field for field in schema if field.name != "export"])
     for export in exports:
         stream = spark.readStream.schema(columns).parquet(f"{exports_dir}/export={export:03d}")
-        (stream.writeStream.foreachBatch(_append_batch(store_dir, export))
+        (stream.writeStream.foreachBatch(_merge_export(store_dir, export, parts))
          .option("checkpointLocation", f"{checkpoint_dir}/export={export:03d}")
          .trigger(availableNow=True).start().awaitTermination())
     return len(exports)
 
 
-def read_current(spark: SparkSession, store_dir: str, base_dir: str | None = None,
-                 after_batch: int | None = None) -> DataFrame:
-    """The current results table: one winner row per key.
-
-    Reads every batch, or, given a compacted ``base_dir``, the base plus only the
-    batches after ``after_batch`` (the last batch the base includes).
-    """
-    parts = spark.read.parquet(f"{store_dir}/batches")
-    if after_batch is not None:
-        parts = parts.filter(F.col("batch_id") > after_batch)
-    parts = parts.drop("batch_id")
-    if base_dir is not None:
-        parts = spark.read.parquet(base_dir).unionByName(parts)
-    return current_rows(parts)
-
+def read_current(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The stored results table as of the last applied export: one row per key."""
+    return _read_parts(spark, _versions(spark, store_dir))
 
-def compact(spark: SparkSession, store_dir: str, out_dir: str) -> tuple[DataFrame, int]:
-    """Write the resolved current table as a base snapshot in a new folder ``out_dir``.
 
-    Returns the snapshot and the last batch id it includes, for ``read_current``.
-    """
-    through = spark.read.parquet(f"{store_dir}/batches").agg(F.max("batch_id")).first()[0]
-    (current_rows(spark.read.parquet(f"{store_dir}/batches").filter(F.col("batch_id") <= through).drop("batch_id"))
-     .write.parquet(out_dir))
-    return spark.read.parquet(out_dir), through
+def replaced_parts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Folders (``path``) of parts that a later export has replaced; delete them once no job reads them any more."""
+    return _versions(spark, store_dir).where("not current").select("path")
 
 
 def applied_through(spark: SparkSession, store_dir: str):
     """The latest export time applied so far (from the progress table)."""
-    return spark.read.parquet(f"{store_dir}/progress").agg(F.max("applied_through")).first()[0]
+    return spark.read.schema(PROGRESS).parquet(f"{store_dir}/progress").agg(F.max("applied_through")).first()[0]
