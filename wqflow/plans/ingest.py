@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wqflow.functions.values import five_digit_code, parse_number
@@ -11,35 +11,35 @@ from wqflow.sources import tables as T
 from wqflow.sources.sinks import publish, report
 
 
-def _portal_typed(raw: DataFrame) -> DataFrame:
-    return raw.select(
+def _typed_columns() -> list[Column]:
+    """Columns of the typed results table."""
+    return [
         F.col("monitoring_location_identifier").alias("site_id"), F.col("organization_identifier").alias("org"),
         F.col("activity_identifier").alias("activity_id"), F.col("activity_start_date").alias("sample_date"),
         F.col("activity_start_time").alias("sample_time"), F.col("activity_start_time_zone").alias("tz"),
         F.col("activity_media_name").alias("media"), F.col("characteristic_name").alias("characteristic"),
         F.col("result_sample_fraction_text").alias("fraction"), F.col("result_measure_unit_code").alias("unit"),
         parse_number("result_measure_value").alias("result"), F.col("detection_limit_value").alias("detection_limit"),
-        "retrieved_at")
+        F.col("retrieved_at")]
 
 
 def ingest_wqp_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen portal results, store them typed, and quarantine rows whose value text is not a number.
 
-    Counts are observed while the tables are written, so reporting costs no extra pass.
+    Source and result are read and written once: ``wqp_results`` is stored with its quarantined rows as a partition of
+    their own, which has the reason and the value text.  Only the good rows are returned.
     """
-    read_obs, kept_obs, quarantined_obs = Observation("read"), Observation("kept"), Observation("quarantined")
-    raw = T.read_table(spark, data_dir, "wqp_results").observe(read_obs, F.count("*").alias("rows"))
-    screened = screen_wqp(raw)
-    good = value_text_is_numeric_or_empty()
-    quarantine = (screened.filter(~good).withColumn("reason", F.lit("value text is not a number"))
-                  .observe(quarantined_obs, F.count("*").alias("rows")))
-    publish(spark, quarantine, "wqp_quarantine")
-    typed = publish(spark, _portal_typed(screened.filter(good)).observe(kept_obs, F.count("*").alias("rows")),
-                    "wqp_results")
-    n_read, kept, quarantined = read_obs.get["rows"], kept_obs.get["rows"], quarantined_obs.get["rows"]
-    report("ingest_wqp_results", {"read": n_read, "screened_out": n_read - kept - quarantined,
-                                  "quarantined": quarantined, "kept": kept})
-    return typed
+    seen, stored = Observation("read"), Observation("stored")
+    rows = F.count("*").alias("rows")
+    screened = screen_wqp(T.read_table(spark, data_dir, "wqp_results").observe(seen, rows))
+    reason = F.when(~value_text_is_numeric_or_empty(), "value text is not a number").alias("quarantine_reason")
+    typed = screened.select(*_typed_columns(), F.col("result_measure_value").alias("value_text"), reason).observe(
+        stored, rows, F.count("quarantine_reason").alias("quarantined"))
+    table = publish(spark, typed, "wqp_results", partition_by="quarantine_reason")
+    n_read, n_stored, quarantined = seen.get["rows"], stored.get["rows"], stored.get["quarantined"]
+    report("ingest_wqp_results", {"read": n_read, "screened_out": n_read - n_stored,
+                                  "quarantined": quarantined, "kept": n_stored - quarantined})
+    return table.where("quarantine_reason is null").drop("value_text", "quarantine_reason")
 
 
 def ingest_nwis_samples(spark: SparkSession, data_dir: str) -> DataFrame:
