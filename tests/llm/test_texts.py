@@ -54,6 +54,21 @@ def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
         i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_comparisons_grow_with_a_group_of_near_copies(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    dealt, compare = [], near_duplicates.compare_blocks
+
+    def counted(documents, rows, *limits):
+        dealt.append(rows.count())
+        return compare(documents, rows, *limits)
+
+    monkeypatch.setattr(near_duplicates, "compare_blocks", counted)
+    for n in 300, 600:
+        texts = [(i, " ".join([*map(str, range(80)), f"x{i}"])) for i in range(n)]
+        assert {r.component_id for r in near_duplicates.near_duplicate_groups(documents(spark, texts), 3, 85).collect()} == {0}
+    assert len(dealt) == 2 and dealt[0] < 2 * 300 and dealt[1] < 2 * 600
+
+
 def test_near_duplicates_among_many_short_texts(spark):
     texts = documents(spark, [(i, f"short text {i // 2}") for i in range(5000)]).coalesce(1)
     got = near_duplicates.near_duplicate_groups(texts, 3, 85).collect()

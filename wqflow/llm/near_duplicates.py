@@ -10,8 +10,9 @@ form groups, and the document with the smallest id of each group is kept.
 2. Documents with equal sets count as one from here on, so large groups of copies cost one row each.
 3. Documents that agree in a whole band of coordinates are candidates.  ``BANDS`` and ``BAND_SIZE`` leave a pair at
    similarity 0.8 uncaught once in about 2,000 cases, and at 0.85 once in 5 million.
-4. Groups of candidates are compared on their full sets, in blocks of bounded size, and only the edges that
-   connect them are returned, never all pairs.
+4. Groups of candidates are compared on their full sets, in blocks of bounded size.  Each block first meets itself and a
+   few members that every block of the group meets, which joins a large group of near copies at a cost in proportion to
+   its size.  Then only the members left outside the group's largest part are compared with all others.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from wqflow.llm.components import connected_components
 from wqflow.llm.words import find_words, mix, slice_hashes, small_batches, window_hashes, WORD_POWERS
@@ -31,8 +32,11 @@ BANDS, BAND_SIZE = 40, 7
 BINS = BANDS * BAND_SIZE
 EMPTY = np.uint64(2**64 - 1)
 
-#: Documents of one candidate group that a task compares with one another, or with as many others.
-BLOCK = 400
+#: Documents of one candidate group that a task compares with one another, or with as many others, and their shingles.
+BLOCK, BLOCK_SHINGLES = 400, 2_000_000
+
+#: About this many members of a candidate group are compared with all others of the group first.
+HEADS = 8
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,17 +148,11 @@ def spanning_edges(links: np.ndarray, ids: np.ndarray) -> tuple[list[int], list[
     return a, b
 
 
-def confirmed_links(documents: DataFrame, groups: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Compare the full sets inside each candidate group; returns connecting edges ``a``, ``b``.
+def compare_blocks(documents: DataFrame, dealt: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Compare the full sets of the documents dealt (``doc_id``) to each ``component``, ``i``, ``j``.
 
-    A group of more than ``BLOCK`` documents is dealt into blocks, and every two blocks meet in a task of their own.
+    Returns edges ``a``, ``b`` that connect the same documents as all links found there.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    dealt = groups.join(sizes, "component").withColumn("block", block).select(
-        F.col("id").alias("doc_id"), "component", "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select("doc_id", "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
-
     def run(table: pa.Table) -> pa.Table:
         sets = [shingle_sets(batch.column("text"), shingle) for batch in small_batches(iter(
             table.combine_chunks().to_batches()))]
@@ -168,6 +166,43 @@ def confirmed_links(documents: DataFrame, groups: DataFrame, shingle: int, perce
         run, "a long, b long")
 
 
+def blocks_of(members: Column) -> Column:
+    """Number of blocks for the rows where ``members`` holds."""
+    return F.ceil(F.greatest(F.count_if(members) / BLOCK,
+                             F.coalesce(F.sum(F.when(members, F.col("n_shingles"))), F.lit(0)) / BLOCK_SHINGLES)).cast("int")
+
+
+def confirmed_groups(documents: DataFrame, candidates: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Groups of documents (``id``, ``component``) that links connect, within ``candidates`` (with ``n_shingles``)."""
+    spark, anyone = documents.sparkSession, F.lit(True)
+    sizes = candidates.groupBy("component").agg(F.count("*").alias("n"), blocks_of(anyone).alias("blocks"))
+    dealt = store(spark, candidates.join(sizes, "component"), "candidates")
+    head = (F.col("id") == F.col("component")) | (F.pmod(F.xxhash64("id", F.lit(1)), F.col("n")) < HEADS)
+    block = lambda blocks: F.pmod(F.xxhash64("id"), blocks).cast("int")
+    own = F.when(head, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block(F.col("blocks"))))
+    links = store(spark, compare_blocks(documents, dealt.select(F.col("id").alias("doc_id"), "component", F.explode(own).alias("i"))
+                                        .withColumn("j", F.col("i")), shingle, percent), "links")
+    found = connected_components(links)
+
+    # Groups of one block are done.  In others, what isn't in the largest part yet may still have links to any member.
+    part = F.coalesce("part", "id").alias("part")
+    members = dealt.where("blocks > 1").join(found.withColumnRenamed("component", "part"), "id", "left").select(
+        "id", "component", "n_shingles", part)
+    largest = members.groupBy("component", "part").agg(F.count("*").alias("n")).groupBy("component").agg(
+        F.max_by("part", F.struct("n", "part")).alias("largest"))
+    members = store(spark, members.join(largest, "component").withColumn("outside", F.col("part") != F.col("largest")), "members")
+    if members.where("outside").isEmpty():
+        return found
+    counts = members.groupBy("component").agg(blocks_of(F.col("outside")).alias("few"), blocks_of(~F.col("outside")).alias("most"))
+    met = members.join(counts.where("few > 0"), "component").withColumns({
+        "block": F.when(F.col("outside"), block(F.col("few"))).otherwise(F.col("few") + block(F.col("most"))),
+        "last": F.when(F.col("outside"), F.col("few") + F.col("most") - 1).otherwise(F.col("few") - 1)})
+    met = met.select(F.col("id").alias("doc_id"), "component", "block", F.explode(F.sequence(F.lit(0), "last")).alias("other"))
+    more = compare_blocks(documents, met.select("doc_id", "component", F.least("block", "other").alias("i"),
+                                                F.greatest("block", "other").alias("j")), shingle, percent)
+    return connected_components(links.union(more))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent`` hundredths.
 
@@ -181,8 +216,8 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     key = ["n_shingles", "set_1", "set_2"]
     named = all_sets.where("n_shingles > 0 and doc_id is not null")
     sets = store(spark, named.groupBy(*key).agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands")), "sets")
-    links = confirmed_links(documents, candidate_groups(sets.select("id", "bands")), shingle, percent)
-    found = sets.select("id", *key).join(connected_components(links), "id", "left").select(
+    candidates = candidate_groups(sets.select("id", "bands")).join(sets.select("id", "n_shingles"), "id")
+    found = sets.select("id", *key).join(confirmed_groups(documents, candidates, shingle, percent), "id", "left").select(
         *key, F.coalesce("component", "id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return all_sets.select("doc_id", *key).join(found, key, "left").select(
