@@ -58,9 +58,9 @@ def test_comparisons_grow_with_a_group_of_near_copies(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 20)
     dealt, compare = [], near_duplicates.compare_blocks
 
-    def counted(documents, rows, *limits):
+    def counted(rows, *limits):
         dealt.append(rows.count())
-        return compare(documents, rows, *limits)
+        return compare(rows, *limits)
 
     monkeypatch.setattr(near_duplicates, "compare_blocks", counted)
     for n in 300, 600:

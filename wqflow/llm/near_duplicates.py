@@ -148,8 +148,8 @@ def spanning_edges(links: np.ndarray, ids: np.ndarray) -> tuple[list[int], list[
     return a, b
 
 
-def compare_blocks(documents: DataFrame, dealt: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Compare the full sets of the documents dealt (``doc_id``) to each ``component``, ``i``, ``j``.
+def compare_blocks(dealt: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Compare the full sets of the documents (``doc_id``, ``text``) dealt to each ``component``, ``i``, ``j``.
 
     Returns edges ``a``, ``b`` that connect the same documents as all links found there.
     """
@@ -161,9 +161,7 @@ def compare_blocks(documents: DataFrame, dealt: DataFrame, shingle: int, percent
         a, b = spanning_edges(linked(shingles, first, percent), table.column("doc_id").to_numpy())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    # The groups grow with the corpus, so the join has the same plan at every size.
-    return documents.select("doc_id", "text").join(dealt.hint("merge"), "doc_id").groupBy("component", "i", "j").applyInArrow(
-        run, "a long, b long")
+    return dealt.select("doc_id", "text", "component", "i", "j").groupBy("component", "i", "j").applyInArrow(run, "a long, b long")
 
 
 def blocks_of(members: Column) -> Column:
@@ -180,8 +178,11 @@ def confirmed_groups(documents: DataFrame, candidates: DataFrame, shingle: int,
     head = (F.col("id") == F.col("component")) | (F.pmod(F.xxhash64("id", F.lit(1)), F.col("n")) < HEADS)
     block = lambda blocks: F.pmod(F.xxhash64("id"), blocks).cast("int")
     own = F.when(head, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(block(F.col("blocks"))))
-    links = store(spark, compare_blocks(documents, dealt.select(F.col("id").alias("doc_id"), "component", F.explode(own).alias("i"))
-                                        .withColumn("j", F.col("i")), shingle, percent), "links")
+    # The documents are shuffled once, for the texts of all candidates.  These grow with the corpus, so the join has the same
+    # plan at every size.
+    texts = store(spark, documents.select("doc_id", "text").join(
+        dealt.select(F.col("id").alias("doc_id"), "component", own.alias("own")).hint("merge"), "doc_id"), "texts")
+    links = store(spark, compare_blocks(texts.withColumn("i", F.explode("own")).withColumn("j", F.col("i")), shingle, percent), "links")
     found = connected_components(links)
 
     # Groups of one block are done.  In others, what isn't in the largest part yet may still have links to any member.
@@ -197,9 +198,9 @@ def confirmed_groups(documents: DataFrame, candidates: DataFrame, shingle: int,
     met = members.join(counts.where("few > 0"), "component").withColumns({
         "block": F.when(F.col("outside"), block(F.col("few"))).otherwise(F.col("few") + block(F.col("most"))),
         "last": F.when(F.col("outside"), F.col("few") + F.col("most") - 1).otherwise(F.col("few") - 1)})
-    met = met.select(F.col("id").alias("doc_id"), "component", "block", F.explode(F.sequence(F.lit(0), "last")).alias("other"))
-    more = compare_blocks(documents, met.select("doc_id", "component", F.least("block", "other").alias("i"),
-                                                F.greatest("block", "other").alias("j")), shingle, percent)
+    met = texts.select("doc_id", "text").join(met.select(F.col("id").alias("doc_id"), "component", "block", "last"), "doc_id").withColumn(
+        "other", F.explode(F.sequence(F.lit(0), "last")))
+    more = compare_blocks(met.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")}), shingle, percent)
     return connected_components(links.union(more))
 
 
