@@ -80,3 +80,20 @@ def test_busy_stations_can_be_split_when_site_info_is_attached(spark, data_root)
     from wqflow.plans.preparation import attach_site_info
 
     assert "RightOuter" not in explain(attach_site_info(spark, f"{data_root}/sf0.01"))
+
+
+def test_a_wide_matrix_is_built_from_its_entries(spark):
+    """Grouping holds the entries of each row, not a place for every column, and moves them once."""
+    from wqflow.operators.matrices import to_wide
+
+    long = spark.createDataFrame(
+        [("A", 1, "x", 1.0, True), ("A", 1, "y", 2.0, None), ("A", 1, "y", None, False), ("A", 2, "other", 3.0, True), ("B", 1, None, 4.0, True)],
+        "site string, day int, name string, value double, flag boolean")
+    wide = to_wide(long, ["site", "day"], "name", {"v": "value", "f": "flag"}, ["x", "y", "z"])
+    plan = wide._jdf.queryExecution().executedPlan().toString()
+    assert "pivotfirst" not in plan
+    assert plan.count("Exchange ") == 1
+    assert wide.columns == ["site", "day", "vx", "fx", "vy", "fy", "vz", "fz"]
+    none = (None,) * 6
+    assert sorted(tuple(r) for r in wide.collect()) == [
+        ("A", 1, 1.0, True, 2.0, False, None, None), ("A", 2, *none), ("B", 1, *none)]

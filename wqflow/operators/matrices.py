@@ -126,15 +126,16 @@ def to_wide(long_df: DataFrame, key, name: str, values: dict, names: list) -> Da
     ``values`` maps an output prefix to the long column it takes; ``names`` is the
     explicit column list (from ``align_wide_schema``), so no extra pass is needed.
     Absent names give NULL columns.
+
+    A row's entries are gathered first and spread when it is written.  So the memory needed
+    follows the entries present, not the number of rows times that of columns.
     """
-    aggs = [F.first(F.col(src), ignorenulls=True).alias(prefix) for prefix, src in values.items()]
-    wide = long_df.groupBy(*key).pivot(name, names).agg(*aggs)
-    renames = {}
-    for n in names:
-        for prefix in values:
-            col = f"{n}_{prefix}" if len(values) > 1 else n
-            renames[col] = f"{prefix}{n}"
-    return wide.withColumnsRenamed({k: v for k, v in renames.items() if k in wide.columns})
+    entry = F.struct(*[F.first(src, ignorenulls=True).alias(prefix) for prefix, src in values.items()])
+    # Distributed by row key once, which serves both groupings.
+    entries = long_df.repartition(*key).groupBy(*key, name).agg(entry.alias("__entry"))
+    named = F.when(F.col(name).isNotNull(), F.struct(name, "__entry"))
+    rows = entries.groupBy(*key).agg(F.map_from_entries(F.collect_list(named)).alias("__entries"))
+    return rows.select(*key, *[F.col("__entries")[n][prefix].alias(f"{prefix}{n}") for n in names for prefix in values])
 
 
 def conform_columns(wide: DataFrame, stored: list[tuple[str, str]]) -> DataFrame:

@@ -144,7 +144,7 @@ def conform_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = store(spark, lg.pivot_legacy(lg.legacy_gap_rows(_rekeyed(spark, data_dir), modern)), "archive_values")
     stored = [(r["column_name"], r["column_type"]) for r in columns.orderBy("position").collect()]
     codes = [name[1:] for name, kind in stored if kind == "double"]
-    wide = archive.groupBy(F.col("gage_id").alias("gage"), F.col("start_date").alias("sample_date")).pivot("parm_cd", codes).agg(
-        F.first("value")).withColumnsRenamed({code: f"p{code}" for code in codes})
+    days = archive.withColumnsRenamed({"gage_id": "gage", "start_date": "sample_date"})
+    wide = mx.to_wide(days, ["gage", "sample_date"], "parm_cd", {"p": "value"}, codes)
     publish(spark, mx.conform_columns(wide, stored), "archive_matrix")
     return mx.column_actions(archive, {"gage_id": "gage", "start_date": "sample_date"}, "parm_cd", "p", columns)
