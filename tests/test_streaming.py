@@ -101,3 +101,26 @@ def test_an_export_cut_off_before_its_entry_is_applied_again(spark, monkeypatch)
             run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema)
     assert run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema) == 4
     assert read_current(spark, f"{base}/store").count() == 4
+
+
+def test_merged_rows_move_once_and_busy_parts_can_be_sliced(spark, monkeypatch):
+    from wqflow.streaming import upsert
+
+    base, plans, kind = tempfile.mkdtemp(prefix="wqflow-moved-"), [], type(spark.range(1))
+    write = kind.write
+
+    def noted(df):
+        if {"part", "activity_identifier"} <= set(df.columns):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write.fget(df)
+
+    t0 = dt.datetime(2001, 1, 1)
+    for export in (1, 2):
+        rows = [{"activity_identifier": str(i), "result_measure_value": str(export), "retrieved_at": t0 + dt.timedelta(days=export)}
+                for i in range(100)]
+        B.wqp(spark, *rows).write.parquet(f"{base}/exports/export={export:03d}")
+    monkeypatch.setattr(upsert, "SLICE_ROWS", 20, raising=False)
+    monkeypatch.setattr(kind, "write", property(noted))
+    run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", B.wqp(spark, {}).schema.add("export", "integer"))
+    assert [plan.count("Exchange ") for plan in plans] == [1, 1]
+    assert [r["result_measure_value"] for r in read_current(spark, f"{base}/store").collect()] == ["2"] * 100

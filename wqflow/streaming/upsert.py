@@ -32,6 +32,9 @@ PROGRESS = "applied_through timestamp_ntz, rows long, export long, folder string
 #: Number of parts of a stored table.  It must stay the same for the life of the table.
 PARTS = 64
 
+#: A part with more rows than this is merged in several slices, so that tasks can share it.
+SLICE_ROWS = 1_000_000
+
 
 def winner_order():
     """Latest export first, then the greatest value text; NULL value text ranks lowest."""
@@ -58,8 +61,11 @@ def _merge_export(store_dir: str, export: int, parts: int):
         stored = _read_parts(spark, _versions(spark, store_dir).where(F.col("part").isin(seen["parts"])))
         rows = stored.unionByName(batch.select(*stored.columns)).withColumn("part", part)
         folder = f"export={export:03d}-{uuid.uuid4().hex}"
-        # Rebalancing gives each part few files, and splits the part of a station with very many results.
-        current_rows(rows, ("part", *RESULT_KEY)).hint("rebalance", F.col("part")).write.partitionBy("part").parquet(
+        largest = rows.groupBy("part").count().agg(F.max("count")).first()[0] or 0
+        piece = F.pmod(F.xxhash64(*RESULT_KEY), F.lit(largest // SLICE_ROWS + 1))
+        # Rows move once, before winners are chosen, and so lie by part already when they are written.
+        placed = rows.withColumn("slice", piece).repartition("part", "slice")
+        current_rows(placed, ("part", "slice", *RESULT_KEY)).drop("slice").write.partitionBy("part").parquet(
             f"{store_dir}/table/{folder}")
         record_progress(spark, store_dir, (seen["applied_through"], seen["rows"], export, folder, seen["parts"]))
     return merge
