@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+import builders as B
 from jobs import job
 
 JOBS = ["harmonise_frame", "pivot_model_input", "pivot_values_flags", "trend_analysis", "merge_legacy_modern",
@@ -97,3 +98,36 @@ def test_a_wide_matrix_is_built_from_its_entries(spark):
     none = (None,) * 6
     assert sorted(tuple(r) for r in wide.collect()) == [
         ("A", 1, 1.0, True, 2.0, False, None, None), ("A", 2, *none), ("B", 1, *none)]
+
+
+def test_nutrient_pairings_read_only_rows_that_they_may_use(spark, data_root, monkeypatch):
+    from wqflow.plans import preparation
+
+    plans, publish = [], preparation.publish
+
+    def noted(spark, df, name):
+        plans.append(explain(df))
+        return publish(spark, df, name)
+
+    monkeypatch.setattr(preparation, "publish", noted)
+    preparation.harmonise_observations(spark, f"{data_root}/sf0.001")
+    read = [line for line in plans[0].splitlines() if line.startswith("PartitionFilters") and "nutrient" in line]
+    assert [sum(f"= {name})" in line for line in read) for name in ("phosphorus", "nitrogen")] == [2, 2]
+
+
+def test_odd_rows_are_kept_once_and_paired_as_before(spark, data_root):
+    from wqflow.operators import observations as ob
+    from wqflow.plans import preparation
+
+    named = lambda name, fraction, value: {"characteristic_name": name, "result_sample_fraction_text": fraction,
+                                           "result_measure_value": value, "result_measure_unit_code": "mg/l as P"}
+    made_up = [named("Phosphorus", "Total", "3"), named("Phosphorus", "Total", "3"), named("Phosphorus", "Dissolved", "1"),
+               named("Phosphorus", None, "9"), named(None, "Total", "5"), named(ob.NO23_NAME, "Total", "2"),
+               named(ob.TKN_NAME, "Total", "4"), named(ob.TKN_NAME, None, None), named("Chloride", "Total", "7")]
+    union = ob.portal_to_observations(B.wqp(spark, *made_up))
+    once = preparation._deduped_by_nutrient(union)
+    assert sorted(map(str, once.select(*ob.OBS_COLUMNS).collect())) == sorted(
+        map(str, ob.dedupe_observations(union).select(*ob.OBS_COLUMNS).collect()))
+    derived = preparation.harmonise_frame(spark, f"{data_root}/sf0.001", once).where(F.col("source_rank") == ob.DERIVED)
+    assert sorted((r.characteristic, r.result or 0) for r in derived.collect()) == [
+        (ob.TN_NAME, 0), (ob.TN_NAME, 6), ("Phosphorus", 2)]
