@@ -4,8 +4,9 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
-from wqflow.streaming.upsert import read_current, replaced_parts, run_upsert
+from wqflow.streaming.upsert import PARTS, PROGRESS, read_current, replaced_parts, run_upsert
 
 import builders as B
 
@@ -57,6 +58,10 @@ def test_an_export_rewrites_only_the_parts_of_its_stations(spark):
     stored = read_current(spark, f"{base}/store")
     assert stored.count() == 40
     assert [r["monitoring_location_identifier"] for r in stored.where("result_measure_value = '2'").collect()] == stations[:1]
+    stored_rows = stored.groupBy(F.pmod(F.hash("monitoring_location_identifier"), F.lit(PARTS)).alias("part")).count()
+    noted = spark.read.schema(PROGRESS).parquet(f"{base}/store/progress").where("export = 1").select(
+        F.explode(F.map_from_arrays("parts", "part_rows")).alias("part", "count"))
+    assert sorted(noted.collect()) == sorted(stored_rows.collect())
     replaced = [r["path"] for r in replaced_parts(spark, f"{base}/store").collect()]
     assert len(replaced) == 1 and spark.read.parquet(*replaced).where(f"monitoring_location_identifier = '{stations[0]}'").count() == 1
 
@@ -124,3 +129,49 @@ def test_merged_rows_move_once_and_busy_parts_can_be_sliced(spark, monkeypatch):
     run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", B.wqp(spark, {}).schema.add("export", "integer"))
     assert [plan.count("Exchange ") for plan in plans] == [1, 1]
     assert [r["result_measure_value"] for r in read_current(spark, f"{base}/store").collect()] == ["2"] * 100
+
+
+def test_rows_are_not_read_again_to_find_exports_or_to_size_slices(spark, monkeypatch):
+    from wqflow.streaming import upsert
+
+    base, t0 = tempfile.mkdtemp(prefix="wqflow-read-"), dt.datetime(2001, 1, 1)
+    schema = B.wqp(spark, {}).schema.add("export", "integer")
+    exports = lambda: list(upsert.pending_exports(spark, f"{base}/exports", f"{base}/store", schema))
+    for export, n in (1, 30), (2, 0), (3, 20):  # the second one is a file without rows
+        B.wqp(spark, *[{"activity_identifier": str(i), "retrieved_at": t0 + dt.timedelta(days=export)} for i in range(n)] or [{}]).limit(
+            n).coalesce(1).write.parquet(f"{base}/exports/export={export:03d}")
+    assert exports() == [1, 3]
+    assert run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema, most=1) == 1
+    assert exports() == [3]
+
+    def counted(*_):
+        raise AssertionError("a part with a known number of rows was counted")
+
+    entries = spark.read.schema(upsert.PROGRESS).parquet(f"{base}/store/progress")
+    assert [r["part_rows"] for r in entries.collect()] == [[30]]
+    with monkeypatch.context() as patch:
+        patch.setattr(type(entries), "count", counted)
+        assert run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt", schema) == 1
+    assert sorted(r["part_rows"][0] for r in spark.read.schema(upsert.PROGRESS).parquet(
+        f"{base}/store/progress").collect()) == [30, 30]
+    assert read_current(spark, f"{base}/store").where(F.col("retrieved_at") == t0 + dt.timedelta(days=3)).count() == 20
+
+
+def test_a_table_without_counts_of_its_parts_is_merged_as_well(spark):
+    from wqflow.streaming import upsert
+
+    base = tempfile.mkdtemp(prefix="wqflow-older-")
+    schema = _exports(spark, f"{base}/exports")
+    run_upsert(spark, f"{base}/exports", f"{base}/new", f"{base}/ckpt", schema, most=2)
+    entries = spark.read.schema(upsert.PROGRESS).parquet(f"{base}/new/progress")
+    entries.drop("part_rows").write.parquet(f"{base}/store/progress")
+    for entry in entries.collect():
+        spark.read.parquet(f"{base}/new/table/{entry['folder']}").write.partitionBy("part").parquet(f"{base}/store/table/{entry['folder']}")
+    assert run_upsert(spark, f"{base}/exports", f"{base}/store", f"{base}/ckpt2", schema) == 2
+    assert read_current(spark, f"{base}/store").count() == 4
+
+
+def test_no_exports_yet_gives_an_empty_table(spark):
+    base = tempfile.mkdtemp(prefix="wqflow-none-")
+    assert run_upsert(spark, base, f"{base}/_store", f"{base}/_ckpt", B.wqp(spark, {}).schema.add("export", "integer")) == 0
+    assert read_current(spark, f"{base}/_store").count() == 0

@@ -17,8 +17,11 @@ doesn't depend on how rows are split into exports.
 from __future__ import annotations
 
 import uuid
+from collections import Counter
+from collections.abc import Iterator
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +30,7 @@ RESULT_KEY = ("monitoring_location_identifier", "activity_identifier", "characte
 PAYLOAD = ("activity_start_date", "result_measure_value", "detection_limit_value", "retrieved_at")
 TABLE = (", ".join(f"{c} string" for c in RESULT_KEY) + ", activity_start_date date, result_measure_value string, "
          "detection_limit_value double, retrieved_at timestamp_ntz")
-PROGRESS = "applied_through timestamp_ntz, rows long, export long, folder string, parts array<int>"
+PROGRESS = "applied_through timestamp_ntz, rows long, export long, folder string, parts array<int>, part_rows array<long>"
 
 #: Number of parts of a stored table.  It must stay the same for the life of the table.
 PARTS = 64
@@ -56,18 +59,27 @@ def _merge_export(store_dir: str, export: int, parts: int):
 
     def merge(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        seen = batch.agg(F.max("retrieved_at").alias("applied_through"), F.count("*").alias("rows"),
-                         F.collect_set(part).alias("parts")).first()
-        stored = _read_parts(spark, _versions(spark, store_dir).where(F.col("part").isin(seen["parts"])))
+        arrived = batch.groupBy(part.alias("part")).agg(F.max("retrieved_at").alias("latest"), F.count("*").alias("n"))
+        seen = arrived.agg(F.max("latest").alias("applied_through"), F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+                           F.map_from_entries(F.collect_list(F.struct("part", "n"))).alias("parts")).first()
+        touched = sorted(seen["parts"])
+        versions = _versions(spark, store_dir).where("current").where(F.col("part").isin(touched)).collect()
+        stored = _read_parts(spark, versions)
         rows = stored.unionByName(batch.select(*stored.columns)).withColumn("part", part)
         folder = f"export={export:03d}-{uuid.uuid4().hex}"
-        largest = rows.groupBy("part").count().agg(F.max("count")).first()[0] or 0
+        held = {v["part"]: _rows_held(spark, v) for v in versions}
+        largest = max((seen["parts"][p] + held.get(p, 0) for p in touched), default=0)
         piece = F.pmod(F.xxhash64(*RESULT_KEY), F.lit(largest // SLICE_ROWS + 1))
         # Rows move once, before winners are chosen, and so lie by part already when they are written.
         placed = rows.withColumn("slice", piece).repartition("part", "slice")
-        current_rows(placed, ("part", "slice", *RESULT_KEY)).drop("slice").write.partitionBy("part").parquet(
-            f"{store_dir}/table/{folder}")
-        record_progress(spark, store_dir, (seen["applied_through"], seen["rows"], export, folder, seen["parts"]))
+        # The next merge sizes its slices by the rows of each part, counted here: a bin for each part makes them exact.
+        written, by_part = Observation(), F.histogram_numeric(F.col("part").cast("double"), F.lit(max(parts, 2)))
+        current_rows(placed, ("part", "slice", *RESULT_KEY)).drop("slice").observe(written, by_part.alias("bins")).write.partitionBy(
+            "part").parquet(f"{store_dir}/table/{folder}")
+        n = Counter()
+        for center, count in written.get["bins"] or []:
+            n[round(center)] += round(count)
+        record_progress(spark, store_dir, (seen["applied_through"], seen["rows"], export, folder, touched, [n[p] for p in touched]))
     return merge
 
 
@@ -77,30 +89,42 @@ def record_progress(spark: SparkSession, store_dir: str, *entries: tuple) -> Non
 
 
 def _versions(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Every version of every part, with its ``path`` and whether it is ``current``."""
+    """Every version of every part, with its ``path``, its number of rows ``n`` and whether it is ``current``."""
     newest = F.max("export").over(Window.partitionBy("part"))
-    return (spark.read.schema(PROGRESS).parquet(f"{store_dir}/progress").select("export", "folder", F.explode("parts").alias("part"))
-            .select("part", F.concat(F.lit(f"{store_dir}/table/"), "folder", F.lit("/part="), "part").alias("path"),
-                    (F.col("export") == newest).alias("current")))
+    path = F.concat(F.lit(f"{store_dir}/table/"), "folder", F.lit("/part="), "part")
+    return (spark.read.schema(PROGRESS).parquet(f"{store_dir}/progress")
+            .select("export", "folder", "part_rows", F.posexplode("parts").alias("i", "part"))
+            .select("part", path.alias("path"), F.get("part_rows", "i").alias("n"), (F.col("export") == newest).alias("current")))
 
 
-def _read_parts(spark: SparkSession, versions: DataFrame) -> DataFrame:
-    paths = [row["path"] for row in versions.where("current").select("path").collect()]  # at most one for each part
+def _rows_held(spark: SparkSession, version: Row) -> int:
+    """Rows of a part.  Entries of tables from before the counts were kept have none, so such a part is counted."""
+    return spark.read.schema(TABLE).parquet(version["path"]).count() if version["n"] is None else version["n"]
+
+
+def _read_parts(spark: SparkSession, versions: list[Row]) -> DataFrame:
+    paths = [version["path"] for version in versions]  # at most one for each part
     return spark.read.schema(TABLE).parquet(*paths) if paths else spark.createDataFrame([], TABLE)
 
 
-def pending_exports(spark: SparkSession, exports_dir: str, store_dir: str, schema) -> list[int]:
-    """Numbers of the exports that the progress table doesn't list, in order."""
-    arrived = spark.read.schema(schema).parquet(exports_dir).select("export").distinct()
+def pending_exports(spark: SparkSession, exports_dir: str, store_dir: str, schema) -> Iterator[int]:
+    """Numbers of the exports with rows that the progress table doesn't list, in order.
+
+    Exports are found by their files, which aren't read.  Only the next one is opened, to see whether it has rows.
+    """
     record_progress(spark, store_dir)  # no entry, but the table exists from now on
-    applied = spark.read.schema(PROGRESS).parquet(f"{store_dir}/progress").select("export")
-    return [r["export"] for r in arrived.join(applied, "export", "left_anti").orderBy("export").collect()]
+    files = spark.read.format("binaryFile").load(exports_dir)
+    if "export" in files.columns:  # otherwise none has arrived
+        applied = spark.read.schema(PROGRESS).parquet(f"{store_dir}/progress").select("export")
+        for row in files.select("export").distinct().join(applied, "export", "left_anti").orderBy("export").collect():
+            if not spark.read.schema(schema).parquet(f"{exports_dir}/export={row['export']:03d}").isEmpty():
+                yield row["export"]
 
 
 def run_upsert(spark: SparkSession, exports_dir: str, store_dir: str, checkpoint_dir: str, schema,
                most: int | None = None, parts: int = PARTS) -> int:
     """Apply the exports not yet applied, at most ``most`` of them, in order; returns how many were applied."""
-    exports = pending_exports(spark, exports_dir, store_dir, schema)[:most]
+    exports = list(islice(pending_exports(spark, exports_dir, store_dir, schema), most))
     columns = StructType([field for field in schema if field.name != "export"])
     for export in exports:
         stream = spark.readStream.schema(columns).parquet(f"{exports_dir}/export={export:03d}")
@@ -112,7 +136,7 @@ def run_upsert(spark: SparkSession, exports_dir: str, store_dir: str, checkpoint
 
 def read_current(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored results table as of the last applied export: one row per key."""
-    return _read_parts(spark, _versions(spark, store_dir))
+    return _read_parts(spark, _versions(spark, store_dir).where("current").collect())
 
 
 def replaced_parts(spark: SparkSession, store_dir: str) -> DataFrame:
