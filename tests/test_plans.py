@@ -131,3 +131,19 @@ def test_odd_rows_are_kept_once_and_paired_as_before(spark, data_root):
     derived = preparation.harmonise_frame(spark, f"{data_root}/sf0.001", once).where(F.col("source_rank") == ob.DERIVED)
     assert sorted((r.characteristic, r.result or 0) for r in derived.collect()) == [
         (ob.TN_NAME, 0), (ob.TN_NAME, 6), ("Phosphorus", 2)]
+
+
+def test_trend_statistics_move_months_but_no_slopes(spark):
+    import datetime as dt
+
+    from wqflow.operators.trends import trend_analysis
+
+    days = [(site, name, dt.date(year, month, 1), float(year * month % 7)) for site in ("A", None) for name in ("x", None)
+            for year in (2009, 2010, 2011) for month in (1, 2)]
+    odd = [("A", "x", None, 5.0), ("A", "x", dt.date(2012, 1, 1), None), ("B", "x", None, None), ("C", "x", dt.date(1950, 1, 1), 1.0)]
+    trends = trend_analysis(spark.createDataFrame(days + odd, "site_id string, analysis_name string, sample_date date, value double"))
+    # Once to thin values to months, once to gather the months of each series.
+    assert trends._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 2
+    # Values are 0, 1, 2 in January and 0, 2, 4 in February.
+    got = {(r.site, r.parameter, r.start_yr): (r.sen_slope, r.mk_s, r.n_months) for r in trends.collect()}
+    assert got == {(site, name, start): (1.5, 6, 6) for site in ("A", None) for name in ("x", None) for start in (1978, 2008)}

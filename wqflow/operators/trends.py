compare_trend_methods: series are gathered as months, and slopes aren't shuffled

Symptom: compare_trend_methods shuffled 301 MB over 2.0 million portal results that take 50 MB on disk.
Evidence: Daily values were copied for each trend period before they were thinned to months, and all slopes of a series, many more than its values, were shuffled to find their median.
Fix: Values are thinned to months once for all periods, and the months of a series are brought together. Periods, tests and slopes are then worked out there without a further shuffle. The other trend queries use the same code.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1667 -> 1317 s, shuffle 3.22 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 64 -> 55 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 8188 -> 6340 s, shuffle 19.86 -> 14.36 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 3.36 GB, longest task 139 -> 103 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1746 -> 1223 s, shuffle 2.85 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 70 -> 53 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -53,17 +53,18 @@ def seasonal_statistics(monthly: DataFrame, keys) -> DataFrame:
     are collected (at most Y of them) and the within-month pairs, their slopes and
     signs, and the tie groups are formed with array functions -- no self-join.
     The series' slopes (at most 12 * Y * (Y - 1) / 2, bounded by the period length)
-    are then sorted once for the exact median.  The monthly series is read once.
+    are formed last, from the values gathered per series, and sorted once for the
+    exact median, so only values are moved and grouped.  The monthly series is read once.
     """
     keys = list(keys)
     per_month = monthly.groupBy(*keys, "month").agg(
         F.array_sort(F.collect_list(F.struct("year", "value"))).alias("pts"))
 
-    def later_slopes(p):
-        return F.transform(F.filter("pts", lambda q: q["year"] > p["year"]),
-                           lambda q: (q["value"] - p["value"]) / (q["year"] - p["year"]))
+    def month_slopes(pts):
+        return F.flatten(F.transform(pts, lambda p: F.transform(
+            F.filter(pts, lambda q: q["year"] > p["year"]),
+            lambda q: (q["value"] - p["value"]) / (q["year"] - p["year"]))))
 
-    slopes = F.flatten(F.transform("pts", later_slopes))
     vals = F.transform("pts", lambda p: p["value"])
     n = F.size("pts").cast("double")
 
@@ -73,14 +74,15 @@ def seasonal_statistics(monthly: DataFrame, keys) -> DataFrame:
 
     ties = F.aggregate(F.array_distinct(vals), F.lit(0.0), tie_term)
     month_rows = per_month.select(
-        *keys, slopes.alias("slopes"), F.size("pts").alias("m"),
+        *keys, "pts", F.size("pts").alias("m"),
         ((n * (n - 1) * (n * 2 + 5) - ties) / 18.0).alias("v"),
         F.array_max(F.transform(vals, lambda x: F.abs(x))).alias("a"))
-    month_rows = month_rows.withColumn(
-        "s", F.aggregate("slopes", F.lit(0).cast("long"), lambda acc, x: acc + F.signum(x).cast("long")))
     series = month_rows.groupBy(*keys).agg(
-        F.array_sort(F.flatten(F.collect_list("slopes"))).alias("__sl"), F.sum("s").cast("long").alias("mk_s"),
-        F.sum("v").alias("mk_var"), F.sum("m").cast("long").alias("n_months"), F.max("a").alias("max_abs_value"))
+        F.collect_list("pts").alias("__months"), F.sum("v").alias("mk_var"),
+        F.sum("m").cast("long").alias("n_months"), F.max("a").alias("max_abs_value"))
+    series = series.withColumn("__sl", F.array_sort(F.flatten(F.transform("__months", month_slopes))))
+    series = series.withColumn(
+        "mk_s", F.aggregate("__sl", F.lit(0).cast("long"), lambda acc, x: acc + F.signum(x).cast("long")))
     k = F.size("__sl")
     lo = F.element_at("__sl", ((k + 1) / 2).cast("int"))
     hi = F.element_at("__sl", (k / 2 + 1).cast("int"))
@@ -103,8 +105,14 @@ def seasonal_mann_kendall(monthly: DataFrame, keys) -> DataFrame:
 
 
 def period_monthly(values: DataFrame, periods=DEFAULT_PERIODS, series=SERIES) -> DataFrame:
-    """Monthly series per trend period."""
-    return monthly_first(period_rows(values, periods), series, PERIOD)
+    """Monthly series per trend period.
+
+    Periods consist of whole months, so values are thinned to months once for all periods.  A series has few months and
+    is kept together then: its periods and statistics need no further shuffle.
+    """
+    months = monthly_first(values, series).drop("n_months").repartition(*series)
+    rows = period_rows(months.withColumn("__start", F.make_date("year", "month", F.lit(1))), periods, "__start").drop("__start")
+    return rows.withColumn("n_months", F.count("*").over(Window.partitionBy(*series, *PERIOD)))
 
 
 def trend_analysis(values: DataFrame, periods=DEFAULT_PERIODS, series=SERIES) -> DataFrame:
